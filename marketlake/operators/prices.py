@@ -345,22 +345,23 @@ def volume_leaders(bars: DataFrame, stocks: DataFrame, n: int = 20) -> DataFrame
     )
 
 
-# Sanity rules for a stored bar: (issue, condition).  A comparison with NULL is not a breach.
-BAR_RULES = [
-    ("null_open", F.col("open").isNull()),
-    ("null_high_low", F.col("high").isNull() | F.col("low").isNull()),
-    ("null_close", F.col("close").isNull()),
-    ("zero_close", F.col("close") <= 0),
-    ("zero_volume", F.col("volume") <= 0),
-    ("high_below_low", F.col("high") < F.col("low")),
-    ("open_outside", (F.col("open") < F.col("low")) | (F.col("open") > F.col("high"))),
-    ("close_outside", (F.col("close") < F.col("low")) | (F.col("close") > F.col("high"))),
-]
+def bar_rules() -> list[tuple[str, Column]]:
+    """Sanity rules for a stored bar: (issue, condition).  A comparison with NULL is not a breach."""
+    return [
+        ("null_open", F.col("open").isNull()),
+        ("null_high_low", F.col("high").isNull() | F.col("low").isNull()),
+        ("null_close", F.col("close").isNull()),
+        ("zero_close", F.col("close") <= 0),
+        ("zero_volume", F.col("volume") <= 0),
+        ("high_below_low", F.col("high") < F.col("low")),
+        ("open_outside", (F.col("open") < F.col("low")) | (F.col("open") > F.col("high"))),
+        ("close_outside", (F.col("close") < F.col("low")) | (F.col("close") > F.col("high"))),
+    ]
 
 
 def bar_consistency_audit(bars: DataFrame) -> DataFrame:
     """One row per (bar, broken rule); a narrow per-row check with no shuffle."""
-    issues = F.array(*[F.when(cond, F.lit(name)) for name, cond in BAR_RULES])
+    issues = F.array(*[F.when(cond, F.lit(name)) for name, cond in bar_rules()])
     return (
         bars.select("stock_code", "trade_date", F.explode(issues).alias("issue"))
         .where(F.col("issue").isNotNull())
@@ -571,8 +572,8 @@ SELECT stock_code, trade_date, vol FROM s WHERE n >= 20
 
 STOCK_MONTHLY_BARS_SQL = """
 SELECT stock_code, CAST(date_trunc('month', trade_date) AS DATE) AS month,
-       arg_min(open, trade_date) AS open, max(high) AS high, min(low) AS low,
-       arg_max(close, trade_date) AS close, sum(volume) AS volume, count(*) AS bars
+       first(open ORDER BY trade_date) AS open, max(high) AS high, min(low) AS low,
+       last(close ORDER BY trade_date) AS close, sum(volume) AS volume, count(*) AS bars
 FROM price_bars WHERE close > 0 GROUP BY ALL
 """
 

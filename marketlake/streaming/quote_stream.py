@@ -1,3 +1,99 @@
-"""Placeholder replaced below."""
-def incremental_quote_stream(spark, root):
-    raise NotImplementedError
+"""Incremental daily-bar load from landed quote payloads (Structured Streaming).
+
+Payload files are read with a file ``readStream`` as they land; each
+micro-batch is parsed with the same rules as the batch load and merged into
+the bars table.  Late days are never discarded (there is no watermark): a
+payload for an old day merges like any other.
+
+Order independence: every stored bar remembers the arrival order
+``(landed_at, payload_id, position)`` of the row that set it, and a batch row
+replaces a stored bar only when it arrived later.  The final table therefore
+equals the batch load over all payloads, whatever the batch boundaries.
+Exactly once: progress is in the stream checkpoint and each batch commits one
+table version (see :mod:`marketlake.streaming.versions`), so a restart neither
+reloads nor skips a payload.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlake.operators import merge
+from marketlake.plans.loads import BAR_COLUMNS, BAR_KEYS, BAR_MEASURES, DEFAULT_LOAD_TIME, sector_prefix
+from marketlake.plans.store import new_run_dir
+from marketlake.sources import quotes
+from marketlake.streaming.versions import VersionedTable
+from marketlake.tables import read_table, schema_of
+
+ORDER = [f"__ord_{c}" for c in quotes.ORDER_COLUMNS]
+
+
+def apply_payload_batch(current: DataFrame, payloads: DataFrame, load_time=DEFAULT_LOAD_TIME) -> DataFrame:
+    """Merge one batch of landed payloads into bars that carry their arrival order."""
+    valid = quotes.valid_quotes(payloads)
+    rows = quotes.latest_per_key(valid, BAR_KEYS, BAR_MEASURES)
+    t_order = F.struct(*[merge.target_col(c) for c in ORDER])
+    b_order = F.struct(*[merge.batch_col(c) for c in ORDER])
+    later = merge.target_col(ORDER[0]).isNull() | (b_order > t_order)
+    return merge.merge_by_key(
+        current, rows, BAR_KEYS, BAR_MEASURES + ORDER,
+        insert_defaults={
+            "sector_code": sector_prefix(F.col("stock_code")),
+            "created_at": F.lit(load_time).cast("timestamp_ntz"),
+        },
+        replace_when=later,
+    )
+
+
+def with_arrival_columns(bars: DataFrame) -> DataFrame:
+    """Stored bars plus empty arrival-order columns (any landed row supersedes them)."""
+    types = {"__ord_landed_at": "timestamp_ntz", "__ord_payload_id": "bigint", "__ord_position": "int"}
+    return bars.select(*BAR_COLUMNS, *[F.lit(None).cast(types[c]).alias(c) for c in ORDER])
+
+
+def run_quote_stream(
+    spark: SparkSession,
+    source_dir: str,
+    base_bars: DataFrame,
+    table_root: str,
+    checkpoint: str,
+    *,
+    glob: str | None = None,
+    load_time=DEFAULT_LOAD_TIME,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Process every payload file available under ``source_dir`` and stop; returns the bars table."""
+    table = VersionedTable(spark, table_root)
+    if table.latest() is None:
+        table.commit(with_arrival_columns(base_bars), 0)
+    reader = spark.readStream.schema(schema_of("daily_payloads"))
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(source_dir).where(F.col("feed").isin(*quotes.QUOTE_FEEDS))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        if table.committed(version):
+            return
+        table.commit(apply_payload_batch(table.current(), batch, load_time), version)
+
+    query = (
+        stream.writeStream.foreachBatch(apply)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return table.current().select(*BAR_COLUMNS)
+
+
+def incremental_quote_stream(spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIME, out: str | None = None) -> DataFrame:
+    """Stream the landed quote payloads under ``root`` into the stored bars, then return the bars."""
+    run = out or new_run_dir(spark, "incremental_quote_stream")
+    return run_quote_stream(
+        spark, root, read_table(spark, root, "price_bars"), f"{run}/daily_kline", f"{run}/checkpoint",
+        glob="daily_payloads.parquet", load_time=load_time,
+    )

@@ -1,5 +1,139 @@
-"""Placeholder replaced below."""
-def trade_activity_sessions(spark, root):
-    raise NotImplementedError
-def intraday_minute_bars_stream(spark, root):
-    raise NotImplementedError
+"""Streaming jobs over executed trades: one-minute bars and activity sessions.
+
+Both read the trade files with a file ``readStream`` and drop repeated
+deliveries with streaming ``dropDuplicates`` on ``trade_id`` (state in the
+checkpoint).  No watermark is set, because no trade may be dropped for
+arriving late; the deduplication state therefore grows with the number of
+trades, which is the price of that guarantee (use the RocksDB state store
+provider on a cluster).
+
+* Minute bars: a streaming aggregation in update mode.  Every batch emits
+  the complete current bar of each minute it touched; the sink appends them
+  under the batch id and a reader keeps, per key, the row of the latest batch.
+* Sessions: new trades are appended to a trade store; only sessions within
+  one gap of the new trades can change, so those are recomputed from the
+  stored trades in their time range and replace the old ones.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlake.functions.cells import clean_cell
+from marketlake.operators import trades as trade_ops
+from marketlake.plans.store import new_run_dir
+from marketlake.streaming.versions import VersionedTable
+from marketlake.tables import schema_of
+
+MINUTE_BAR_COLUMNS = ["symbol", "minute_start", "open", "high", "low", "close", "volume", "trades"]
+SESSION_COLUMNS = ["symbol", "session_start", "session_end", "trades", "volume"]
+
+
+def _trade_stream(spark: SparkSession, source_dir: str, glob: str | None, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema_of("stock_trades"))
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    s = reader.parquet(source_dir)
+    return s.withColumn("symbol", clean_cell(F.col("symbol"))).dropDuplicates(["trade_id"])
+
+
+def _batch_written(spark: SparkSession, path: str, batch_id: int) -> bool:
+    try:
+        return spark.read.parquet(path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    except Exception:
+        return False
+
+
+def run_minute_bars(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, *, glob: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    trades = _trade_stream(spark, source_dir, glob, max_files_per_trigger).where(F.col("quantity").isNotNull())
+    bars = trade_ops.minute_bar_aggregate(trades)
+    updates = f"{out_dir}/updates"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch re-emits the same rows; its folder is written once.
+        if _batch_written(spark, updates, batch_id):
+            return
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("batch_id").parquet(updates)
+
+    q = (bars.writeStream.outputMode("update").foreachBatch(sink)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+    return minute_bar_table(spark, updates)
+
+
+def minute_bar_table(spark: SparkSession, updates: str) -> DataFrame:
+    """Current minute bars: per (symbol, minute_start), the row of the latest batch."""
+    u = spark.read.parquet(updates)
+    vals = F.struct(*[F.col(c) for c in MINUTE_BAR_COLUMNS[2:]])
+    return u.groupBy("symbol", "minute_start").agg(F.max_by(vals, "batch_id").alias("v")).select(
+        "symbol", "minute_start", "v.*"
+    )
+
+
+def intraday_minute_bars_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the trades under ``root`` into one-minute bars and return the final bars."""
+    run = out or new_run_dir(spark, "intraday_minute_bars_stream")
+    return run_minute_bars(spark, root, f"{run}/minute_bars", f"{run}/checkpoint", glob="stock_trades.parquet")
+
+
+def refresh_sessions(current: DataFrame | None, stored_trades: DataFrame, new_trades: DataFrame,
+                     gap: str = trade_ops.SESSION_GAP) -> DataFrame:
+    """Sessions after ``new_trades`` joined ``stored_trades`` (which already include them).
+
+    Only sessions of touched symbols lying within one gap of the new trades'
+    time span can change; trades in the combined span are re-sessionised and
+    replace those sessions, the rest are kept as they are.
+    """
+    gap_c = F.expr(gap)
+    span = new_trades.groupBy("symbol").agg(F.min("traded_at").alias("lo"), F.max("traded_at").alias("hi"))
+    if current is None:
+        affected = current_kept = None
+        bounds = span
+    else:
+        c = current.join(span, "symbol", "left")
+        hit = F.col("lo").isNotNull() & (F.col("session_end") >= F.col("lo") - gap_c) & (F.col("session_start") <= F.col("hi") + gap_c)
+        affected = c.where(hit).groupBy("symbol").agg(F.min("session_start").alias("a"), F.max("session_end").alias("b"))
+        current_kept = c.where(~F.coalesce(hit, F.lit(False))).select(*SESSION_COLUMNS)
+        bounds = span.join(affected, "symbol", "left").select(
+            "symbol", F.least("lo", "a").alias("lo"), F.greatest("hi", "b").alias("hi")
+        )
+    in_range = stored_trades.join(bounds, "symbol").where(F.col("traded_at").between(F.col("lo"), F.col("hi")))
+    fresh = trade_ops.activity_sessions(in_range.select("trade_id", "symbol", "traded_at", "quantity"), gap)
+    fresh = fresh.select(*SESSION_COLUMNS)
+    return fresh if current_kept is None else current_kept.unionByName(fresh)
+
+
+def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, *, glob: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    trades = _trade_stream(spark, source_dir, glob, max_files_per_trigger).select(
+        "trade_id", "symbol", "traded_at", "quantity"
+    )
+    store = f"{out_dir}/trades"
+    sessions = VersionedTable(spark, f"{out_dir}/sessions")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        if sessions.committed(version):
+            return
+        if not _batch_written(spark, store, batch_id):
+            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("batch_id").parquet(store)
+        stored = spark.read.parquet(store)
+        new = stored.where(F.col("batch_id") == batch_id)
+        sessions.commit(refresh_sessions(sessions.current(), stored, new), version)
+
+    q = trades.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
+    current = sessions.current()
+    if current is None:
+        return spark.createDataFrame([], "symbol string, session_start timestamp_ntz, session_end timestamp_ntz, trades bigint, volume bigint")
+    return current.select(*SESSION_COLUMNS)
+
+
+def trade_activity_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the trades under ``root`` into activity sessions and return the final sessions."""
+    run = out or new_run_dir(spark, "trade_activity_sessions")
+    return run_sessions(spark, root, f"{run}/sessions", f"{run}/checkpoint", glob="stock_trades.parquet")

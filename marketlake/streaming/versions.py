@@ -1,0 +1,58 @@
+"""Exactly-once table versions for micro-batch sinks.
+
+A ``foreachBatch`` sink may see a batch again after a failure.  Each batch
+writes its whole result into a fresh data folder and then appends one row
+(version, path) to a commit log; readers use the highest committed version.
+A replayed batch finds its version already committed and does nothing, and an
+interrupted attempt leaves only an uncommitted folder that no reader sees.
+Nothing is ever overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COMMIT_SCHEMA = "version bigint, path string"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log = f"{self.root}/_commits"
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log)
+        except AnalysisException:
+            return None
+
+    def latest(self):
+        commits = self._commits()
+        if commits is None:
+            return None
+        row = commits.orderBy(F.col("version").desc()).limit(1).collect()
+        return (row[0]["version"], row[0]["path"]) if row else None
+
+    def committed(self, version: int) -> bool:
+        commits = self._commits()
+        return commits is not None and commits.where(F.col("version") == version).limit(1).count() > 0
+
+    def current(self) -> DataFrame | None:
+        latest = self.latest()
+        return None if latest is None else self.spark.read.parquet(latest[1])
+
+    def commit(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> str:
+        if self.committed(version):
+            return self.latest()[1]
+        path = f"{self.root}/data/v{version:012d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        self.spark.createDataFrame([(version, path)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
+        return path
