@@ -315,11 +315,13 @@ def publish_daily_top50(spark: SparkSession, root: str, trade_date="2026-03-31",
 
 
 def refresh_rankings_after_corrections(spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIME,
-                                       out: str | None = None) -> DataFrame:
+                                       ranking_path: str | None = None, out: str | None = None) -> DataFrame:
     """Merge landed quotes into the bars, then recompute rankings from the earliest affected day.
 
-    The stored ranking (computed over the bars before the merge) keeps every
-    day before the earliest change; only later days are replaced.
+    The stored ranking (read from ``ranking_path``, or derived from the bars as
+    they stood before the merge) keeps every day before the earliest change;
+    only later days are replaced, and the new ranking table is written to the
+    run folder partitioned by day.
     """
     run = out or new_run_dir(spark, "refresh_rankings_after_corrections")
     stocks = read_table(spark, root, "listed_stocks")
@@ -327,12 +329,11 @@ def refresh_rankings_after_corrections(spark: SparkSession, root: str, load_time
     write_table(merge_quotes(before, read_table(spark, root, "daily_payloads"), load_time).select(*BAR_COLUMNS, _month()),
                 f"{run}/daily_kline", ["month"])
     after = spark.read.parquet(f"{run}/daily_kline").select(*BAR_COLUMNS)
-    write_table(movers.top50_history(before, stocks).repartition("trade_date"), f"{run}/daily_top50_before", ["trade_date"])
-    stored = spark.read.parquet(f"{run}/daily_top50_before").select(*RANK_COLUMNS)
-    refreshed = movers.refresh_rankings(before, after, stocks)
-    write_table(refreshed, f"{run}/refreshed")
+    write_table(movers.refresh_rankings(before, after, stocks), f"{run}/refreshed")
     refreshed = spark.read.parquet(f"{run}/refreshed").select(*RANK_COLUMNS)
     start = movers.changed_keys_start(before, after)
+    stored = (spark.read.schema(schema_of("daily_top50")).parquet(ranking_path) if ranking_path
+              else movers.top50_history(before, stocks)).select(*RANK_COLUMNS)
     kept = stored.where(F.coalesce(F.col("trade_date") < start, F.lit(True)))
     write_table(kept.unionByName(refreshed).repartition("trade_date"), f"{run}/daily_top50", ["trade_date"])
     return refreshed
