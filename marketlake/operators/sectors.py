@@ -202,28 +202,94 @@ def sector_relative_strength(changes: DataFrame, membership: DataFrame, sector_b
     )
 
 
-def sector_return_correlation(sector_bars: DataFrame, min_days: int = 3) -> DataFrame:
-    """Pearson correlation of daily change for every pair of sectors over common days.
+PAIR_MOMENTS_SCHEMA = (
+    "sector_a string, sector_b string, n long, sa double, sb double, saa double, sbb double, sab double, "
+    "min_a double, max_a double, min_b double, max_b double"
+)
+
 
-    The pairs are formed per day (a self-join on ``trade_date``); its size is
-    (sectors per day)^2 x days, bounded by the fixed sector dimension, never
-    by the number of stocks or bars.
+def _pair_moments(codes: list[str]):
+    """Per task: sums over the task's days for every sector pair, from a days x sectors matrix."""
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        k = len(codes)
+        acc = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.array([[np.nan if v is None else v for v in row] for row in pdf["x"]], dtype=float).reshape(-1, k)
+            m = ~np.isnan(x)
+            mf = m.astype(float)
+            x0 = np.where(m, x, 0.0)
+            both = m[:, :, None] & m[:, None, :]
+            xa = np.broadcast_to(x[:, :, None], both.shape)
+            xb = np.broadcast_to(x[:, None, :], both.shape)
+            part = {
+                "n": mf.T @ mf,
+                "sa": x0.T @ mf,
+                "sb": mf.T @ x0,
+                "saa": (x0 ** 2).T @ mf,
+                "sbb": mf.T @ (x0 ** 2),
+                "sab": x0.T @ x0,
+                "min_a": np.where(both, xa, np.inf).min(axis=0),
+                "max_a": np.where(both, xa, -np.inf).max(axis=0),
+                "min_b": np.where(both, xb, np.inf).min(axis=0),
+                "max_b": np.where(both, xb, -np.inf).max(axis=0),
+            }
+            if acc is None:
+                acc = part
+            else:
+                for key in ("n", "sa", "sb", "saa", "sbb", "sab"):
+                    acc[key] = acc[key] + part[key]
+                for key in ("min_a", "min_b"):
+                    acc[key] = np.minimum(acc[key], part[key])
+                for key in ("max_a", "max_b"):
+                    acc[key] = np.maximum(acc[key], part[key])
+        if acc is None:
+            return
+        ia, ib = np.triu_indices(k, 1)
+        keep = acc["n"][ia, ib] > 0
+        ia, ib = ia[keep], ib[keep]
+        out = {"sector_a": [codes[i] for i in ia], "sector_b": [codes[j] for j in ib], "n": acc["n"][ia, ib].astype("int64")}
+        for key in ("sa", "sb", "saa", "sbb", "sab", "min_a", "max_a", "min_b", "max_b"):
+            out[key] = acc[key][ia, ib]
+        yield pd.DataFrame(out)
+
+    return run
+
+
+def sector_return_correlation(sector_bars: DataFrame, sector_codes: list[str], min_days: int = 3) -> DataFrame:
+    """Pearson correlation of daily change for every pair of sectors over their common days.
+
+    Sector changes are pivoted to one row per day with one value per sector
+    (``sector_codes`` is the fixed sector dimension).  Each task turns its days
+    into per-pair sums (a Gram matrix computed with numpy), emitting one row
+    per sector pair per task; a grouped sum combines the tasks.  The work is
+    one pass over the days and no pair of data rows is ever formed.
     """
+    codes = sorted(set(sector_codes))
     s = sector_bars.where(F.col("change_pct").isNotNull()).select(
         "sector_code", "trade_date", F.col("change_pct").cast("double").alias("x")
     )
-    a = s.select(F.col("sector_code").alias("sector_a"), "trade_date", F.col("x").alias("xa"))
-    b = s.select(F.col("sector_code").alias("sector_b"), "trade_date", F.col("x").alias("xb"))
-    pairs = a.join(b, "trade_date").where(F.col("sector_a") < F.col("sector_b"))
-    agg = pairs.groupBy("sector_a", "sector_b").agg(
-        F.count(F.lit(1)).alias("n_days"),
-        F.corr("xa", "xb").alias("corr"),
-        F.stddev_pop("xa").alias("sa"),
-        F.stddev_pop("xb").alias("sb"),
+    wide = s.groupBy("trade_date").pivot("sector_code", codes).agg(F.first("x"))
+    days = wide.select(F.array(*[F.col(f"`{c}`") for c in codes]).alias("x"))
+    moments = days.mapInPandas(_pair_moments(codes), PAIR_MOMENTS_SCHEMA)
+    t = moments.groupBy("sector_a", "sector_b").agg(
+        F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in ("sa", "sb", "saa", "sbb", "sab")],
+        F.min("min_a").alias("min_a"), F.max("max_a").alias("max_a"),
+        F.min("min_b").alias("min_b"), F.max("max_b").alias("max_b"),
     )
-    return agg.where(F.col("n_days") >= min_days).select(
-        "sector_a", "sector_b", "n_days",
-        F.when((F.col("sa") > 0) & (F.col("sb") > 0), F.col("corr")).alias("corr"),
+    n = F.col("n").cast("double")
+    cov = n * F.col("sab") - F.col("sa") * F.col("sb")
+    var_a = n * F.col("saa") - F.col("sa") * F.col("sa")
+    var_b = n * F.col("sbb") - F.col("sb") * F.col("sb")
+    varying = (F.col("max_a") > F.col("min_a")) & (F.col("max_b") > F.col("min_b"))
+    return t.where(F.col("n") >= min_days).select(
+        "sector_a", "sector_b", F.col("n").alias("n_days"),
+        F.when(varying, cov / F.sqrt(var_a * var_b)).alias("corr"),
     )
 
 
@@ -286,6 +352,30 @@ REBUILD_SECTOR_HISTORY_SQL = _SECTOR_BARS_SQL.format(
     extra_industry="AND s.industry <> '存託憑證'", extra_bar="AND b.close > 0", extra_change=""
 )
 
+SECTOR_RETURN_CORRELATION_SQL = """
+WITH m AS (
+  SELECT s.stock_code, c.code AS sector_code FROM listed_stocks s JOIN sector_codes c ON s.industry = c.name
+  WHERE s.industry IS NOT NULL AND s.industry <> '' AND s.industry <> '存託憑證'
+), a AS (
+  SELECT m.sector_code, b.trade_date, sum(coalesce(b.close * b.volume, 0)) AS n, sum(b.volume) AS volume
+  FROM price_bars b JOIN m USING (stock_code) WHERE b.volume > 0 AND b.close > 0 GROUP BY ALL
+), r AS (
+  SELECT sector_code, trade_date,
+    sign(n) * ((2 * abs(CAST(n * 100 AS HUGEINT)) + volume) // (2 * volume)) AS close_c FROM a
+), c AS (
+  SELECT sector_code, trade_date, close_c - lag(close_c) OVER w AS ch, lag(close_c) OVER w AS pc
+  FROM r WINDOW w AS (PARTITION BY sector_code ORDER BY trade_date)
+), x AS (
+  SELECT sector_code, trade_date,
+         CAST(sign(ch) * sign(pc) * ((2 * abs(ch) * 10000 + abs(pc)) // (2 * abs(pc))) AS DOUBLE) / 100 AS x
+  FROM c WHERE pc IS NOT NULL AND pc <> 0
+)
+SELECT a.sector_code AS sector_a, b.sector_code AS sector_b, count(*) AS n_days,
+       CASE WHEN stddev_pop(a.x) > 0 AND stddev_pop(b.x) > 0 THEN corr(a.x, b.x) END AS corr
+FROM x a JOIN x b ON a.trade_date = b.trade_date AND a.sector_code < b.sector_code
+GROUP BY ALL HAVING count(*) >= 3
+"""
+
 SECTOR_VWAP_PREVIEW_SQL = """
 WITH a AS (
   SELECT s.industry, sum(coalesce(b.close * b.volume, 0)) AS n, sum(b.volume) AS volume,

@@ -233,7 +233,9 @@ def sector_relative_strength(spark: SparkSession, root: str) -> DataFrame:
 
 def sector_return_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of daily change for every pair of sectors."""
-    return sectors.sector_return_correlation(sector_history(spark, root))
+    # The sector dimension is a fixed, small table; its codes name the pivot columns.
+    codes = [r.code for r in _sectors(spark, root).select("code").distinct().collect()]
+    return sectors.sector_return_correlation(sector_history(spark, root), codes)
 
 
 # ---- feeds (read-only views) ----------------------------------------------

@@ -47,7 +47,7 @@ def usable_body(feed: Column, body: Column) -> Column:
     return (
         F.when(feed == TSE_FEED, (tse.stat == "OK") & (F.size(tse.tables) >= TSE_TABLE_INDEX + 1))
         .when(feed == TPEX_FEED, tpex.aaData.isNotNull())
-        .when(feed == INST_FEED, (inst.stat == "OK") & inst.data.isNotNull())
+        .when(feed == INST_FEED, inst.stat == "OK")
     )
 
 
@@ -198,7 +198,6 @@ SELECT feed, trade_date, count(*) AS landings,
                                AND coalesce(try(json_array_length(body, '$.tables')), 0) >= 9
     WHEN feed = 'TPEX_ALL' THEN try(json_type(body, '$.aaData')) = 'ARRAY'
     WHEN feed = 'INST_ALL' THEN try(json_extract_string(body, '$.stat')) = 'OK'
-                                AND try(json_type(body, '$.data')) = 'ARRAY'
   END) AS usable_landings,
   min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
   CAST(max(landed_at) AS DATE) > trade_date AS late
