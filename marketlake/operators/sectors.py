@@ -253,6 +253,8 @@ def _pair_moments(codes: list[str]):
         ia, ib = np.triu_indices(k, 1)
         keep = acc["n"][ia, ib] > 0
         ia, ib = ia[keep], ib[keep]
+        if len(ia) == 0:
+            return
         out = {"sector_a": [codes[i] for i in ia], "sector_b": [codes[j] for j in ib], "n": acc["n"][ia, ib].astype("int64")}
         for key in ("sa", "sb", "saa", "sbb", "sab", "min_a", "max_a", "min_b", "max_b"):
             out[key] = acc[key][ia, ib]
