@@ -57,6 +57,32 @@ def merge_by_key(
     return j.select(*out)
 
 
+def merge_touched_partitions(
+    target: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    update_cols: Sequence[str],
+    partition_of: Column,
+    insert_defaults: Mapping[str, Column] | None = None,
+    replace_when: Column | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Merge restricted to the partitions (e.g. months) the batch touches.
+
+    ``partition_of`` computes the partition value from the key columns.
+    Returns ``(merged_touched, untouched)``: only target rows in touched
+    partitions take part in the keyed join; the rest pass through an
+    anti-join against the small list of touched partitions, so the bulk of a
+    long history is neither shuffled nor rewritten.
+    """
+    part = "__partition"
+    touched = batch.select(partition_of.alias(part)).distinct()
+    t = target.withColumn(part, partition_of)
+    in_touched = t.join(touched, part, "left_semi").drop(part)
+    untouched = t.join(touched, part, "left_anti").drop(part)
+    merged = merge_by_key(in_touched, batch, keys, update_cols, insert_defaults, replace_when)
+    return merged, untouched
+
+
 def batch_col(name: str) -> Column:
     """Reference a batch column inside ``insert_defaults`` or ``replace_when``."""
     return F.col(f"__b_{name}")

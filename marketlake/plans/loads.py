@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import audits, merge, movers, sectors
 from marketlake.operators.prices import _date
-from marketlake.plans.store import append_table, new_run_dir, write_table
+from marketlake.plans.store import append_table, ensure_checkpoint_dir, new_run_dir, write_table
 from marketlake.sources import index_bars as idx
 from marketlake.sources import quarterly, quotes, revenue, statements
 from marketlake.tables import empty_table, read_table, schema_of
@@ -49,20 +49,14 @@ def sector_prefix(code):
 
 # ---- daily quotes -------------------------------------------------------
 
-def merge_quotes(target: DataFrame, payloads: DataFrame, load_time=DEFAULT_LOAD_TIME,
-                 parsed: DataFrame | None = None) -> DataFrame:
-    """Merge landed quote payloads into stored bars by (stock_code, trade_date).
-
-    The last valid row by (landed_at, payload_id, position) supplies the five
-    measures, NULLs included; matched rows keep sector_code and created_at;
-    new rows get the code prefix and ``load_time``.
-    """
+def _quote_merge_parts(target: DataFrame, payloads: DataFrame, load_time, parsed: DataFrame | None):
     valid = (parsed if parsed is not None else quotes.validate_quotes(quotes.quote_rows(payloads))).where(
         F.col("reason").isNull()
     )
     batch = quotes.latest_per_key(valid, BAR_KEYS, BAR_MEASURES).select(*BAR_KEYS, *BAR_MEASURES)
-    return merge.merge_by_key(
+    return merge.merge_touched_partitions(
         target.select(*BAR_COLUMNS), batch, BAR_KEYS, BAR_MEASURES,
+        partition_of=F.trunc("trade_date", "month"),
         insert_defaults={
             "sector_code": sector_prefix(F.col("stock_code")),
             "created_at": F.lit(load_time).cast("timestamp_ntz"),
@@ -70,8 +64,29 @@ def merge_quotes(target: DataFrame, payloads: DataFrame, load_time=DEFAULT_LOAD_
     )
 
 
-def load_daily_quotes(spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIME, out: str | None = None) -> DataFrame:
-    """Parse landed quote payloads, quarantine rejects, merge into the bars and log each payload."""
+def merge_quotes(target: DataFrame, payloads: DataFrame, load_time=DEFAULT_LOAD_TIME,
+                 parsed: DataFrame | None = None) -> DataFrame:
+    """Merge landed quote payloads into stored bars by (stock_code, trade_date).
+
+    The last valid row by (landed_at, payload_id, position) supplies the five
+    measures, NULLs included; matched rows keep sector_code and created_at;
+    new rows get the code prefix and ``load_time``.  Only the months the
+    payloads touch are joined; the rest of the history passes through.
+    """
+    merged, untouched = _quote_merge_parts(target, payloads, load_time, parsed)
+    return untouched.unionByName(merged)
+
+
+def load_daily_quotes(spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIME, out: str | None = None,
+                      table_path: str | None = None) -> DataFrame:
+    """Parse landed quote payloads, quarantine rejects, merge into the bars and log each payload.
+
+    Without ``table_path`` the merged table is written whole to the run
+    folder.  With ``table_path`` (a bars table partitioned by ``month``) the
+    merge happens in place: only the touched months are recomputed, cut from
+    their lineage with ``checkpoint()``, and written back with dynamic
+    partition overwrite, so untouched months are never rewritten.
+    """
     run = out or new_run_dir(spark, "load_daily_quotes")
     payloads = read_table(spark, root, "daily_payloads")
     # Parse once; rejects, the merge and the log all read the written rows.
@@ -83,11 +98,19 @@ def load_daily_quotes(spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIM
         ),
         f"{run}/quote_quarantine",
     )
-    merged = merge_quotes(read_table(spark, root, "price_bars"), payloads, load_time, parsed=parsed)
-    write_table(merged.select(*BAR_COLUMNS, _month()), f"{run}/daily_kline", ["month"])
     append_table(audits.load_log_rows(quotes.payload_valid_counts(payloads.where(F.col("feed").isin(*quotes.QUOTE_FEEDS))), load_time),
                  f"{run}/fetch_log")
-    return _read_back(spark, f"{run}/daily_kline", BAR_COLUMNS)
+    if table_path is None:
+        merged = merge_quotes(read_table(spark, root, "price_bars"), payloads, load_time, parsed=parsed)
+        write_table(merged.select(*BAR_COLUMNS, _month()), f"{run}/daily_kline", ["month"])
+        return _read_back(spark, f"{run}/daily_kline", BAR_COLUMNS)
+    ensure_checkpoint_dir(spark)
+    current = spark.read.parquet(table_path).select(*BAR_COLUMNS)
+    touched, _ = _quote_merge_parts(current, payloads, load_time, parsed)
+    touched = touched.select(*BAR_COLUMNS, _month()).checkpoint()
+    (touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(table_path))
+    return _read_back(spark, table_path, BAR_COLUMNS)
 
 
 def load_audit_log(spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIME, out: str | None = None) -> DataFrame:

@@ -36,14 +36,15 @@ def apply_payload_batch(current: DataFrame, payloads: DataFrame, load_time=DEFAU
     t_order = F.struct(*[merge.target_col(c) for c in ORDER])
     b_order = F.struct(*[merge.batch_col(c) for c in ORDER])
     later = merge.target_col(ORDER[0]).isNull() | (b_order > t_order)
-    return merge.merge_by_key(
-        current, rows, BAR_KEYS, BAR_MEASURES + ORDER,
+    merged, untouched = merge.merge_touched_partitions(
+        current, rows, BAR_KEYS, BAR_MEASURES + ORDER, F.trunc("trade_date", "month"),
         insert_defaults={
             "sector_code": sector_prefix(F.col("stock_code")),
             "created_at": F.lit(load_time).cast("timestamp_ntz"),
         },
         replace_when=later,
     )
+    return untouched.unionByName(merged)
 
 
 def with_arrival_columns(bars: DataFrame) -> DataFrame:

@@ -53,3 +53,19 @@ def test_minute_bars_and_sessions_stream_equal_batch(spark, sf001, tmp_path):
     sessions = trade_stream.run_sessions(spark, landing, str(tmp_path / "ss"), str(tmp_path / "cp_ss"), max_files_per_trigger=1)
     assert sorted(bars.collect()) == sorted(trade_ops.minute_bars(trades).select(*trade_stream.MINUTE_BAR_COLUMNS).collect())
     assert sorted(sessions.collect()) == sorted(trade_ops.activity_sessions(trades).select(*trade_stream.SESSION_COLUMNS).collect())
+
+
+def test_in_place_load_rewrites_only_touched_months(spark, sf01, tmp_path):
+    from marketlake.plans import loads
+
+    base = read_table(spark, sf01, "price_bars")
+    table = str(tmp_path / "bars")
+    base.select(*BAR_COLUMNS, F.date_format("trade_date", "yyyy-MM").alias("month")).write.partitionBy("month").parquet(table)
+    untouched_before = {p.name: sorted(x.name for x in p.iterdir()) for p in (tmp_path / "bars").iterdir()
+                        if p.name.startswith("month=2023")}
+    result = loads.load_daily_quotes(spark, sf01, out=str(tmp_path / "run"), table_path=table)
+    expected = merge_quotes(base, read_table(spark, sf01, "daily_payloads")).select(*BAR_COLUMNS)
+    assert sorted(result.collect()) == sorted(expected.collect())
+    untouched_after = {p.name: sorted(x.name for x in p.iterdir()) for p in (tmp_path / "bars").iterdir()
+                       if p.name.startswith("month=2023")}
+    assert untouched_before == untouched_after
