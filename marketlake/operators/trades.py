@@ -20,9 +20,20 @@ SESSION_GAP = "INTERVAL '5' MINUTE"
 SIDES = ("buy", "sell")
 
 
-def clean_trades(trades: DataFrame) -> DataFrame:
-    """Trimmed symbols and one row per trade_id (repeated deliveries are identical copies)."""
-    return trades.withColumn("symbol", clean_cell(F.col("symbol"))).dropDuplicates(["trade_id"])
+TRADE_COLUMNS = ["trade_id", "symbol", "traded_at", "price", "quantity", "side"]
+
+
+def clean_trades(trades: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Trimmed symbols and one row per trade_id.
+
+    Repeated deliveries are identical rows, so removing them is a ``distinct``
+    over the needed columns: a hash aggregate keyed by the whole row (spread
+    evenly by the unique trade id), with no sort and no per-column buffers.
+    """
+    cols = columns or TRADE_COLUMNS
+    if "trade_id" not in cols:
+        cols = ["trade_id", *cols]
+    return trades.withColumn("symbol", clean_cell(F.col("symbol"))).select(*cols).distinct()
 
 
 def _first_last(order: Column):
@@ -31,7 +42,7 @@ def _first_last(order: Column):
 
 def trade_daily_bars(trades: DataFrame) -> DataFrame:
     """Daily OHLC, volume, trade count and VWAP per symbol from executed trades."""
-    t = clean_trades(trades).where(F.col("quantity").isNotNull())
+    t = clean_trades(trades, ["symbol", "traded_at", "price", "quantity"]).where(F.col("quantity").isNotNull())
     order = F.struct("traded_at", "trade_id")
     first, last = _first_last(order)
     agg = t.groupBy("symbol", F.to_date("traded_at").alias("trade_date")).agg(
@@ -47,7 +58,7 @@ def trade_daily_bars(trades: DataFrame) -> DataFrame:
 
 def minute_bars(trades: DataFrame) -> DataFrame:
     """One-minute OHLCV bars per symbol (batch form of the streaming job)."""
-    t = clean_trades(trades).where(F.col("quantity").isNotNull())
+    t = clean_trades(trades, ["symbol", "traded_at", "price", "quantity"]).where(F.col("quantity").isNotNull())
     return minute_bar_aggregate(t)
 
 
@@ -63,7 +74,7 @@ def minute_bar_aggregate(t: DataFrame) -> DataFrame:
 def trade_side_imbalance(trades: DataFrame) -> DataFrame:
     """Buy and sell quantity per symbol and day with the order-flow imbalance."""
     side = F.lower(clean_cell(F.col("side")))
-    t = clean_trades(trades).withColumn("side_n", side).where(F.col("side_n").isin(*SIDES) & F.col("quantity").isNotNull())
+    t = clean_trades(trades, ["symbol", "traded_at", "quantity", "side"]).withColumn("side_n", side).where(F.col("side_n").isin(*SIDES) & F.col("quantity").isNotNull())
     agg = t.groupBy("symbol", F.to_date("traded_at").alias("trade_date")).agg(
         F.sum(F.when(F.col("side_n") == "buy", F.col("quantity")).otherwise(0)).cast("bigint").alias("buy_quantity"),
         F.sum(F.when(F.col("side_n") == "sell", F.col("quantity")).otherwise(0)).cast("bigint").alias("sell_quantity"),
@@ -81,7 +92,7 @@ def trade_bar_reconciliation(trades: DataFrame, bars: DataFrame) -> DataFrame:
     join with the bars moves one row per price level instead of one per trade.
     """
     levels = (
-        clean_trades(trades)
+        clean_trades(trades, ["symbol", "traded_at", "price"])
         .groupBy(F.col("symbol").alias("stock_code"), F.to_date("traded_at").alias("trade_date"), "price")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -105,7 +116,7 @@ def approx_distinct_symbols_per_day(trades: DataFrame, rsd: float = 0.01) -> Dat
 
 def approx_trade_size_quantiles(trades: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 99th-percentile trade quantity per symbol (mergeable sketches)."""
-    t = clean_trades(trades).where(F.col("quantity").isNotNull())
+    t = clean_trades(trades, ["symbol", "quantity"]).where(F.col("quantity").isNotNull())
     q = F.percentile_approx("quantity", [0.5, 0.99], accuracy)
     return t.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "symbol", "n", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p99")
@@ -119,7 +130,7 @@ def heavy_hitter_symbols(trades: DataFrame, threshold: float = 0.05) -> DataFram
     the grand total is a window over it rather than a second pass over trades.
     The shares reported are exact, which is within any approximation tolerance.
     """
-    counts = clean_trades(trades).groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
+    counts = clean_trades(trades, ["symbol"]).groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
     share = F.col("n") / F.sum("n").over(Window.partitionBy())
     return counts.select("symbol", share.alias("share")).where(F.col("share") >= threshold)
 
@@ -136,37 +147,42 @@ def activity_sessions(trades: DataFrame, gap: str = SESSION_GAP, bucket: str = "
     """Group each symbol's trades into sessions split by quiet gaps of at least ``gap``.
 
     Sessionisation is a prefix scan per symbol.  To keep a hot symbol from
-    landing in one task, the scan runs in two levels: within (symbol, hour)
-    buckets with ordinary windows, and across buckets over a small per-bucket
-    summary (one row per symbol-hour) that carries the previous trade time and
-    the latest session start forward.  The result is exact.
+    landing in one task, the scan runs in two levels.  Within (symbol, hour)
+    buckets, ordinary windows find each trade's predecessor and the latest
+    session start so far.  Across buckets, a small summary (one row per
+    symbol-hour: first and last trade, last start inside the bucket) carries
+    the previous trade time and the latest earlier session start forward.
+    The result is exact.
     """
-    t = clean_trades(trades).select(
-        "symbol", "traded_at", "quantity", F.date_trunc(bucket, "traded_at").alias("bucket")
-    )
     gap_c = F.expr(gap)
+    t = clean_trades(trades, ["symbol", "traded_at", "quantity"]).withColumn(
+        "bucket", F.date_trunc(bucket, "traded_at")
+    )
     in_bucket = Window.partitionBy("symbol", "bucket").orderBy("traded_at")
-    across = Window.partitionBy("symbol").orderBy("bucket")
-
     t1 = t.withColumn("prev_in", F.lag("traded_at").over(in_bucket))
-    last_in_bucket = t.groupBy("symbol", "bucket").agg(F.max("traded_at").alias("bucket_last"))
-    carry_prev = last_in_bucket.select(
-        "symbol", "bucket", F.lag("bucket_last").over(across).alias("prev_bucket_last")
+    inner_start = F.when(F.col("prev_in").isNotNull() & ((F.col("traded_at") - F.col("prev_in")) >= gap_c),
+                         F.col("traded_at"))
+
+    across = Window.partitionBy("symbol").orderBy("bucket")
+    summary = t1.groupBy("symbol", "bucket").agg(
+        F.min("traded_at").alias("first_ts"), F.max("traded_at").alias("last_ts"),
+        F.max(inner_start).alias("last_inner_start"),
     )
-    t2 = t1.join(carry_prev, ["symbol", "bucket"])
-    prev = F.coalesce("prev_in", "prev_bucket_last")
-    t2 = t2.withColumn(
-        "start_ts", F.when(prev.isNull() | ((F.col("traded_at") - prev) >= gap_c), F.col("traded_at"))
+    summary = summary.withColumn("prev_bucket_last", F.lag("last_ts").over(across))
+    first_is_start = F.col("prev_bucket_last").isNull() | ((F.col("first_ts") - F.col("prev_bucket_last")) >= gap_c)
+    summary = summary.withColumn("first_is_start", first_is_start).withColumn(
+        "bucket_last_start", F.coalesce("last_inner_start", F.when(F.col("first_is_start"), F.col("first_ts")))
     )
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    t3 = t2.withColumn("start_in", F.max("start_ts").over(running))
-    bucket_starts = t2.groupBy("symbol", "bucket").agg(F.max("start_ts").alias("bucket_start"))
-    carry_start = bucket_starts.select(
-        "symbol", "bucket",
-        F.max("bucket_start").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("carried_start"),
+    carry = summary.select(
+        "symbol", "bucket", "first_is_start",
+        F.max("bucket_last_start").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("carried_start"),
     )
-    t4 = t3.join(carry_start, ["symbol", "bucket"])
-    sessions = t4.withColumn("session_start", F.coalesce("start_in", "carried_start"))
+
+    t2 = t1.join(carry, ["symbol", "bucket"])
+    start_ts = F.when(F.col("prev_in").isNull(), F.when(F.col("first_is_start"), F.col("traded_at"))).otherwise(inner_start)
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    t3 = t2.withColumn("start_in", F.max(start_ts).over(running))
+    sessions = t3.withColumn("session_start", F.coalesce("start_in", "carried_start"))
     return sessions.groupBy("symbol", "session_start").agg(
         F.max("traded_at").alias("session_end"),
         F.count(F.lit(1)).alias("trades"),
