@@ -53,3 +53,10 @@ def test_windows_are_partitioned_by_stock(spark, sf001):
 def test_top_k_uses_group_limit(spark, sf001):
     text = plan(q.top50_history_rankings(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+def test_command_line_lists_every_job():
+    from marketlake import cli
+
+    names = set(cli.jobs())
+    assert {"daily_change", "load_daily_quotes", "incremental_quote_stream", "trade_activity_sessions"} <= names
