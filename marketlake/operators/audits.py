@@ -78,6 +78,34 @@ def load_log_rows(valid_counts: DataFrame, load_time) -> DataFrame:
     )
 
 
+def job_log_rows(spark, steps, load_time, start_date=None, end_date=None) -> DataFrame:
+    """One load-log row per job step: (table_name, status, error_message) with no feed tag.
+
+    ``steps`` is the short list of steps a job ran (a handful of rows).
+    """
+    from marketlake.tables import schema_of
+
+    rows = [(name, None, start_date, end_date, status, 0, error, load_time) for name, status, error in steps]
+    return spark.createDataFrame(rows, schema_of("fetch_log"))
+
+
+RANKING_CATEGORIES = ("gainer", "loser")
+RANKING_MAX_RANK = 50
+
+
+def ranking_violations(ranking: DataFrame) -> DataFrame:
+    """Checks of a stored top-50 ranking: duplicate (day, category, rank), rank outside 1-50, unknown category."""
+    dup = _duplicates(ranking, ["trade_date", "category", "rank"]).select(
+        F.lit("daily_top50").alias("table_name"), F.lit("duplicate_key").alias("rule"), "violations"
+    )
+    rules = _row_rules(ranking, "daily_top50", [
+        ("rank_out_of_range", ~F.col("rank").between(1, RANKING_MAX_RANK)),
+        ("unknown_category", ~F.col("category").isin(*RANKING_CATEGORIES)),
+        ("null_stock_code", F.col("stock_code").isNull()),
+    ])
+    return dup.unionByName(rules).select("table_name", "rule", F.col("violations").cast("bigint").alias("violations"))
+
+
 CONSTRAINT_VIOLATIONS_SQL = """
 SELECT 'listed_stocks' AS table_name, 'duplicate_key' AS rule,
        CAST(coalesce((SELECT sum(n - 1) FROM (SELECT count(*) AS n FROM listed_stocks GROUP BY stock_code)), 0) AS BIGINT) AS violations

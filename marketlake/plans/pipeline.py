@@ -105,9 +105,5 @@ def daily_pipeline(spark: SparkSession, root: str, dates: Iterable | None = None
 
     log_path = f"{run}/fetch_log"
     append_table(audits.load_log_rows(quotes.payload_valid_counts(payloads), load_time), log_path)
-    step_rows = spark.createDataFrame(
-        [(name, None, None, None, status, 0, error, load_time) for name, status, error in steps],
-        schema_of("fetch_log"),
-    )
-    append_table(step_rows, log_path)
+    append_table(audits.job_log_rows(spark, steps, load_time), log_path)
     return spark.read.schema(schema_of("fetch_log")).parquet(log_path)

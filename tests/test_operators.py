@@ -148,3 +148,19 @@ def test_sessions_and_duplicates(spark):
     df = spark.createDataFrame(rows, schema_of("stock_trades"))
     got = sorted((r.session_start.minute, r.session_end.minute, r.trades, r.volume) for r in trades.activity_sessions(df).collect())
     assert got == [(0, 4, 2, 200), (9, 13, 2, 100), (59, 1, 2, 200)]
+
+
+def test_rankings_pass_their_checks(spark, sf01):
+    from marketlake.operators import audits
+    from marketlake.tables import read_table
+
+    ranked = movers.top50_history(read_table(spark, sf01, "price_bars"), read_table(spark, sf01, "listed_stocks"))
+    assert {r.rule: r.violations for r in audits.ranking_violations(ranked).collect()} == {
+        "duplicate_key": 0, "rank_out_of_range": 0, "unknown_category": 0, "null_stock_code": 0,
+    }
+    bad = spark.createDataFrame([(D(2024, 1, 2), "gainer", 51, "1101"), (D(2024, 1, 2), "other", 1, None),
+                                 (D(2024, 1, 2), "other", 1, "1102")],
+                                "trade_date date, category string, rank int, stock_code string")
+    assert {r.rule: r.violations for r in audits.ranking_violations(bad).collect()} == {
+        "duplicate_key": 1, "rank_out_of_range": 1, "unknown_category": 2, "null_stock_code": 1,
+    }
