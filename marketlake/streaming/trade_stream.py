@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.cells import clean_cell
 from marketlake.operators import trades as trade_ops
 from marketlake.plans.store import new_run_dir
-from marketlake.streaming.versions import VersionedTable
+from marketlake.streaming.versions import AppendLog, VersionedTable
 from marketlake.tables import schema_of
 
 MINUTE_BAR_COLUMNS = ["symbol", "minute_start", "open", "high", "low", "close", "volume", "trades"]
@@ -40,24 +40,24 @@ def _trade_stream(spark: SparkSession, source_dir: str, glob: str | None, max_fi
     return s.withColumn("symbol", clean_cell(F.col("symbol"))).dropDuplicates(["trade_id"])
 
 
-def _batch_written(spark: SparkSession, path: str, batch_id: int) -> bool:
-    try:
-        return spark.read.parquet(path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
-    except Exception:
-        return False
+MINUTE_UPDATE_SCHEMA = (
+    "symbol string, minute_start timestamp_ntz, open decimal(10,2), high decimal(10,2), low decimal(10,2), "
+    "close decimal(10,2), volume bigint, trades bigint, batch_id bigint"
+)
+TRADE_STORE_SCHEMA = "trade_id bigint, symbol string, traded_at timestamp_ntz, quantity int, batch_id bigint"
 
 
 def run_minute_bars(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, *, glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     trades = _trade_stream(spark, source_dir, glob, max_files_per_trigger).where(F.col("quantity").isNotNull())
     bars = trade_ops.minute_bar_aggregate(trades)
-    updates = f"{out_dir}/updates"
+    updates = AppendLog(spark, f"{out_dir}/updates", MINUTE_UPDATE_SCHEMA)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch re-emits the same rows; its folder is written once.
-        if _batch_written(spark, updates, batch_id):
+        # A replayed batch re-emits the same rows; it is recorded once.
+        if updates.committed(batch_id):
             return
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("batch_id").parquet(updates)
+        updates.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     q = (bars.writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -65,9 +65,9 @@ def run_minute_bars(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
     return minute_bar_table(spark, updates)
 
 
-def minute_bar_table(spark: SparkSession, updates: str) -> DataFrame:
+def minute_bar_table(spark: SparkSession, updates: AppendLog) -> DataFrame:
     """Current minute bars: per (symbol, minute_start), the row of the latest batch."""
-    u = spark.read.parquet(updates)
+    u = updates.read()
     vals = F.struct(*[F.col(c) for c in MINUTE_BAR_COLUMNS[2:]])
     return u.groupBy("symbol", "minute_start").agg(F.max_by(vals, "batch_id").alias("v")).select(
         "symbol", "minute_start", "v.*"
@@ -112,16 +112,16 @@ def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint:
     trades = _trade_stream(spark, source_dir, glob, max_files_per_trigger).select(
         "trade_id", "symbol", "traded_at", "quantity"
     )
-    store = f"{out_dir}/trades"
+    store = AppendLog(spark, f"{out_dir}/trades", TRADE_STORE_SCHEMA)
     sessions = VersionedTable(spark, f"{out_dir}/sessions")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if sessions.committed(version):
             return
-        if not _batch_written(spark, store, batch_id):
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("batch_id").parquet(store)
-        stored = spark.read.parquet(store)
+        if not store.committed(batch_id):
+            store.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        stored = store.read()
         new = stored.where(F.col("batch_id") == batch_id)
         sessions.commit(refresh_sessions(sessions.current(), stored, new), version)
 

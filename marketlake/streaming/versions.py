@@ -56,3 +56,35 @@ class VersionedTable:
         writer.parquet(path)
         self.spark.createDataFrame([(version, path)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
         return path
+
+
+class AppendLog:
+    """An append-only table whose batches become visible only once committed.
+
+    Each batch writes a new folder and then records (version, path) in the
+    commit log; readers read the committed folders only.  A replayed batch
+    whose version is committed writes nothing; an interrupted attempt leaves an
+    unrecorded folder that readers never see.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.log = VersionedTable(spark, root)
+
+    def committed(self, version: int) -> bool:
+        return self.log.committed(version)
+
+    def paths(self) -> list[str]:
+        commits = self.log._commits()
+        return [] if commits is None else [r["path"] for r in commits.select("path").collect()]
+
+    def read(self) -> DataFrame:
+        paths = self.paths()
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def append(self, df: DataFrame, version: int) -> None:
+        self.log.commit(df, version)
