@@ -22,12 +22,20 @@ def warehouse_root(spark: SparkSession) -> str:
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     if configured:
         return configured.rstrip("/")
-    checkpoint = spark.sparkContext.getCheckpointDir()
+    checkpoint = _checkpoint_dir(spark)
     if checkpoint:
         return checkpoint.rstrip("/") + "/marketlake"
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/marketlake"
 
 
+def _checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext (remote clients) expose only the setting.
+        return spark.conf.get("spark.checkpoint.dir", None)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint directory; set under the warehouse only when unset."""
     sc = spark.sparkContext

@@ -56,28 +56,35 @@ def _named(name: str):
 
 
 def validate_quarterly(lines: DataFrame) -> DataFrame:
-    """Typed rows of both kinds with a reject ``reason`` (bad_code, bad_year, bad_number) or NULL."""
-    code = _named(H_CODE)
-    year_raw = _named(H_YEAR)
-    revenue_m, revenue_m_bad = parse_decimal(_named(H_REVENUE_MILLIONS), "decimal(20,2)")
-    margins = {col: parse_decimal(_named(h), "decimal(10,2)", strip_commas=False) for col, h in MARGIN_HEADERS}
-    eps, eps_bad = parse_decimal(_named(H_EPS), "decimal(10,2)", strip_commas=False)
-    _, revenue_abs_bad = parse_decimal(_named(H_REVENUE), "decimal(20,2)")
+    """Typed rows of both kinds with a reject ``reason`` (bad_code, bad_year, bad_number) or NULL.
+
+    Each named cell is looked up and cleaned once into its own column, then parsed.
+    """
+    named = {"code": H_CODE, "year": H_YEAR, "quarter": H_QUARTER, "name": H_NAME,
+             "revenue_m": H_REVENUE_MILLIONS, "revenue_abs": H_REVENUE, "eps": H_EPS,
+             **{col: h for col, h in MARGIN_HEADERS}}
+    cleaned = lines.select(
+        "file_id", "kind", "landed_at", "line_no", *[_named(h).alias(f"c_{k}") for k, h in named.items()]
+    )
+    revenue_m, revenue_m_bad = parse_decimal(F.col("c_revenue_m"), "decimal(20,2)")
+    margins = {col: parse_decimal(F.col(f"c_{col}"), "decimal(10,2)", strip_commas=False) for col, _ in MARGIN_HEADERS}
+    eps, eps_bad = parse_decimal(F.col("c_eps"), "decimal(10,2)", strip_commas=False)
+    _, revenue_abs_bad = parse_decimal(F.col("c_revenue_abs"), "decimal(20,2)")
     margins_bad = revenue_m_bad
     for _, b in margins.values():
         margins_bad = margins_bad | b
     bad = F.when(F.col("kind") == "margins", margins_bad).otherwise(eps_bad | revenue_abs_bad)
     reason = (
-        F.when(~is_stock_code(code), "bad_code")
-        .when(~F.coalesce(year_raw.rlike(INTEGER_PATTERN), F.lit(False)), "bad_year")
+        F.when(~is_stock_code(F.col("c_code")), "bad_code")
+        .when(~F.coalesce(F.col("c_year").rlike(INTEGER_PATTERN), F.lit(False)), "bad_year")
         .when(bad, "bad_number")
     )
-    return lines.select(
+    return cleaned.select(
         "file_id", "kind", "landed_at", "line_no",
-        code.alias("stock_code"),
-        (year_raw.try_cast("int") + ROC_OFFSET).alias("year"),
-        F.concat(F.lit("Q"), _named(H_QUARTER)).alias("quarter"),
-        _named(H_NAME).alias("stock_name"),
+        F.col("c_code").alias("stock_code"),
+        (F.col("c_year").try_cast("int") + ROC_OFFSET).alias("year"),
+        F.concat(F.lit("Q"), F.col("c_quarter")).alias("quarter"),
+        F.col("c_name").alias("stock_name"),
         revenue_m.alias("revenue"),
         *[v.alias(c) for c, (v, _) in margins.items()],
         eps.alias("eps"),

@@ -71,32 +71,40 @@ def _cell(feed_col: Column, name: str) -> Column:
     )
 
 
+QUOTE_FIELDS = ("code", "name", "volume", "open", "high", "low", "close")
+
+
 def validate_quotes(rows: DataFrame) -> DataFrame:
     """Typed quote rows with ``reason`` = the first rule that drops the row (NULL when kept).
 
     Reasons in order: short_row, bad_code, bad_number, no_close, no_volume.
+    Each cell is cleaned once into its own column and parsed from there.
     """
     feed = F.col("feed")
+    cleaned = rows.select(
+        "payload_id", "feed", "trade_date", "landed_at", "position",
+        F.size("cells").alias("n_cells"),
+        F.get(F.col("cells"), 0).alias("raw_code"),
+        *[clean_cell(_cell(feed, f)).alias(f"c_{f}") for f in QUOTE_FIELDS],
+    )
     min_cells = F.when(feed == TSE_FEED, TSE_MIN_CELLS).otherwise(TPEX_MIN_CELLS)
-    code = clean_cell(_cell(feed, "code"))
-    prices = {p: parse_decimal(clean_cell(_cell(feed, p)), "decimal(10,2)") for p in ("open", "high", "low", "close")}
-    volume, volume_bad = parse_long(clean_cell(_cell(feed, "volume")), missing_as_zero=True)
+    prices = {p: parse_decimal(F.col(f"c_{p}"), "decimal(10,2)") for p in ("open", "high", "low", "close")}
+    volume, volume_bad = parse_long(F.col("c_volume"), missing_as_zero=True)
     any_bad = volume_bad
     for _, bad in prices.values():
         any_bad = any_bad | bad
     close = prices["close"][0]
     reason = (
-        F.when(F.size("cells") < min_cells, "short_row")
-        .when(~is_stock_code(code), "bad_code")
+        F.when(F.col("n_cells") < min_cells, "short_row")
+        .when(~is_stock_code(F.col("c_code")), "bad_code")
         .when(any_bad, "bad_number")
         .when(close.isNull() | (close == 0), "no_close")
         .when(volume <= 0, "no_volume")
     )
-    return rows.select(
-        "payload_id", "feed", "trade_date", "landed_at", "position",
-        F.get(F.col("cells"), 0).alias("raw_code"),
-        code.alias("stock_code"),
-        clean_cell(_cell(feed, "name")).alias("stock_name"),
+    return cleaned.select(
+        "payload_id", "feed", "trade_date", "landed_at", "position", "raw_code",
+        F.col("c_code").alias("stock_code"),
+        F.col("c_name").alias("stock_name"),
         *[prices[p][0].alias(p) for p in ("open", "high", "low", "close")],
         volume.alias("volume"),
         reason.alias("reason"),
@@ -139,23 +147,24 @@ def inst_rows(payloads: DataFrame) -> DataFrame:
     inst = F.from_json("body", INST_BODY)
     rows = F.when(inst.stat == "OK", inst.data)
     exploded = p.select("payload_id", "feed", "trade_date", "landed_at", F.posexplode(rows).alias("position", "cells"))
-    code = clean_cell(F.get(F.col("cells"), INST_CELLS["code"]))
+    cleaned = exploded.select(
+        "payload_id", "feed", "trade_date", "landed_at", "position", F.size("cells").alias("n_cells"),
+        *[clean_cell(F.get(F.col("cells"), pos)).alias(f"c_{name}") for name, pos in INST_CELLS.items()],
+    )
     parsed = {
-        name: parse_long(clean_cell(F.get(F.col("cells"), pos)), missing_as_zero=True)
-        for name, pos in INST_CELLS.items()
-        if name != "code"
+        name: parse_long(F.col(f"c_{name}"), missing_as_zero=True) for name in INST_CELLS if name != "code"
     }
     any_bad = F.lit(False)
     for _, bad in parsed.values():
         any_bad = any_bad | bad
     reason = (
-        F.when(F.size("cells") < INST_MIN_CELLS, "short_row")
-        .when(~is_stock_code(code), "bad_code")
+        F.when(F.col("n_cells") < INST_MIN_CELLS, "short_row")
+        .when(~is_stock_code(F.col("c_code")), "bad_code")
         .when(any_bad, "bad_number")
     )
-    return exploded.select(
+    return cleaned.select(
         "payload_id", "feed", "trade_date", "landed_at", "position",
-        code.alias("stock_code"), *[v.alias(n) for n, (v, _) in parsed.items()], reason.alias("reason"),
+        F.col("c_code").alias("stock_code"), *[v.alias(n) for n, (v, _) in parsed.items()], reason.alias("reason"),
     )
 
 
