@@ -39,27 +39,38 @@ INST_MIN_CELLS = 19
 ORDER_COLUMNS = ("landed_at", "payload_id", "position")
 
 
-def usable_body(feed: Column, body: Column) -> Column:
-    """Whether a landed body can be read at all (before any row checks)."""
-    tse = F.from_json(body, TSE_BODY)
-    tpex = F.from_json(body, TPEX_BODY)
-    inst = F.from_json(body, INST_BODY)
+def parse_bodies(payloads: DataFrame) -> DataFrame:
+    """Decode each body once with its feed's explicit schema (other feeds' columns stay NULL)."""
+    feed = F.col("feed")
+    return payloads.select(
+        *[c for c in payloads.columns if c != "body"],
+        F.when(feed == TSE_FEED, F.from_json("body", TSE_BODY)).alias("tse"),
+        F.when(feed == TPEX_FEED, F.from_json("body", TPEX_BODY)).alias("tpex"),
+        F.when(feed == INST_FEED, F.from_json("body", INST_BODY)).alias("inst"),
+    )
+
+
+def _tse_usable() -> Column:
+    tse = F.col("tse")
+    return (tse.stat == "OK") & (F.size(tse.tables) >= TSE_TABLE_INDEX + 1)
+
+
+def usable_body() -> Column:
+    """Whether a decoded body can be read at all (before any row checks); needs ``parse_bodies``."""
+    feed = F.col("feed")
     return (
-        F.when(feed == TSE_FEED, (tse.stat == "OK") & (F.size(tse.tables) >= TSE_TABLE_INDEX + 1))
-        .when(feed == TPEX_FEED, tpex.aaData.isNotNull())
-        .when(feed == INST_FEED, inst.stat == "OK")
+        F.when(feed == TSE_FEED, _tse_usable())
+        .when(feed == TPEX_FEED, F.col("tpex.aaData").isNotNull())
+        .when(feed == INST_FEED, F.col("inst.stat") == "OK")
     )
 
 
 def quote_rows(payloads: DataFrame) -> DataFrame:
     """Every quote row of every usable quote body, with its position and raw cells."""
-    p = payloads.where(F.col("feed").isin(*QUOTE_FEEDS))
-    tse = F.from_json("body", TSE_BODY)
-    tpex = F.from_json("body", TPEX_BODY)
+    p = parse_bodies(payloads.where(F.col("feed").isin(*QUOTE_FEEDS)))
     rows = F.when(
-        (F.col("feed") == TSE_FEED) & (tse.stat == "OK") & (F.size(tse.tables) >= TSE_TABLE_INDEX + 1),
-        F.get(tse.tables, TSE_TABLE_INDEX).data,
-    ).when(F.col("feed") == TPEX_FEED, tpex.aaData)
+        (F.col("feed") == TSE_FEED) & _tse_usable(), F.get(F.col("tse.tables"), TSE_TABLE_INDEX).data
+    ).when(F.col("feed") == TPEX_FEED, F.col("tpex.aaData"))
     return p.select(
         "payload_id", "feed", "trade_date", "landed_at", F.posexplode(rows).alias("position", "cells")
     )
@@ -143,9 +154,8 @@ def quote_batch(payloads: DataFrame) -> DataFrame:
 
 def inst_rows(payloads: DataFrame) -> DataFrame:
     """Flow rows of usable INST_ALL bodies with typed values and a reject reason."""
-    p = payloads.where(F.col("feed") == INST_FEED)
-    inst = F.from_json("body", INST_BODY)
-    rows = F.when(inst.stat == "OK", inst.data)
+    p = parse_bodies(payloads.where(F.col("feed") == INST_FEED))
+    rows = F.when(F.col("inst.stat") == "OK", F.col("inst.data"))
     exploded = p.select("payload_id", "feed", "trade_date", "landed_at", F.posexplode(rows).alias("position", "cells"))
     cleaned = exploded.select(
         "payload_id", "feed", "trade_date", "landed_at", "position", F.size("cells").alias("n_cells"),
@@ -181,8 +191,8 @@ def flow_batch(payloads: DataFrame) -> DataFrame:
 
 def landing_summary(payloads: DataFrame) -> DataFrame:
     """Per (feed, trade_date): landings, usable landings, first and last landing, lateness."""
-    usable = F.coalesce(usable_body(F.col("feed"), F.col("body")), F.lit(False))
-    return payloads.groupBy("feed", "trade_date").agg(
+    usable = F.coalesce(usable_body(), F.lit(False))
+    return parse_bodies(payloads).groupBy("feed", "trade_date").agg(
         F.count(F.lit(1)).alias("landings"),
         F.count_if(usable).alias("usable_landings"),
         F.min("landed_at").alias("first_landed_at"),

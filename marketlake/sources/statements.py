@@ -29,9 +29,9 @@ OK_STATUS = 200
 
 def statement_items(payloads: DataFrame) -> DataFrame:
     """Long rows (request, stock, position, date, type, value) of status-200 payloads."""
-    body = F.from_json("body", STATEMENT_BODY)
-    items = F.when(body.status == OK_STATUS, body.data)
-    return payloads.select(
+    decoded = payloads.select("request_id", "stock_code", "requested_at", F.from_json("body", STATEMENT_BODY).alias("doc"))
+    items = F.when(F.col("doc.status") == OK_STATUS, F.col("doc.data"))
+    return decoded.select(
         "request_id", "stock_code", "requested_at", F.posexplode(items).alias("pos", "item")
     ).select(
         "request_id", "stock_code", "requested_at", "pos",
