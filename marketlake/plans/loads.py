@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import audits, merge, movers, sectors
 from marketlake.operators.prices import _date
-from marketlake.plans.store import append_table, ensure_checkpoint_dir, new_run_dir, write_table
+from marketlake.plans.store import append_table, ensure_checkpoint_dir, new_run_dir, spread_for_write, write_table
 from marketlake.sources import index_bars as idx
 from marketlake.sources import quarterly, quotes, revenue, statements
 from marketlake.tables import empty_table, read_table, schema_of
@@ -310,7 +310,7 @@ def top50_history(spark: SparkSession, root: str, out: str | None = None) -> Dat
     run = out or new_run_dir(spark, "top50_history")
     ranked = movers.top50_history(read_table(spark, root, "price_bars"), read_table(spark, root, "listed_stocks"))
     # One file per day: the ranking holds at most 100 rows per day.
-    write_table(ranked.repartition("trade_date"), f"{run}/daily_top50", ["trade_date"])
+    write_table(ranked.transform(lambda d: spread_for_write(d, "trade_date")), f"{run}/daily_top50", ["trade_date"])
     return _read_back(spark, f"{run}/daily_top50", RANK_COLUMNS)
 
 
@@ -333,7 +333,7 @@ def publish_daily_top50(spark: SparkSession, root: str, trade_date="2026-03-31",
         "category", F.explode(F.array(*[F.lit(c) for c in movers.CATEGORIES]))
     )
     replaced = merge.replace_slices(target, new, requested, ["trade_date", "category"])
-    write_table(replaced.repartition("trade_date"), f"{run}/daily_top50", ["trade_date"])
+    write_table(replaced.transform(lambda d: spread_for_write(d, "trade_date")), f"{run}/daily_top50", ["trade_date"])
     return new
 
 
@@ -358,5 +358,5 @@ def refresh_rankings_after_corrections(spark: SparkSession, root: str, load_time
     stored = (spark.read.schema(schema_of("daily_top50")).parquet(ranking_path) if ranking_path
               else movers.top50_history(before, stocks)).select(*RANK_COLUMNS)
     kept = stored.where(F.coalesce(F.col("trade_date") < start, F.lit(True)))
-    write_table(kept.unionByName(refreshed).repartition("trade_date"), f"{run}/daily_top50", ["trade_date"])
+    write_table(kept.unionByName(refreshed).transform(lambda d: spread_for_write(d, "trade_date")), f"{run}/daily_top50", ["trade_date"])
     return refreshed

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import audits, merge, movers, sectors
 from marketlake.plans import loads
-from marketlake.plans.store import append_table, new_run_dir, write_table
+from marketlake.plans.store import append_table, new_run_dir, spread_for_write, write_table
 from marketlake.sources import index_bars as idx
 from marketlake.sources import quotes
 from marketlake.tables import empty_table, read_table, schema_of
@@ -90,7 +90,7 @@ def daily_pipeline(spark: SparkSession, root: str, dates: Iterable | None = None
         ranked = movers.top50_history(bars, read_table(spark, root, "listed_stocks")).join(days, "trade_date", "left_semi")
         slices = days.withColumn("category", F.explode(F.array(*[F.lit(c) for c in movers.CATEGORIES])))
         replaced = merge.replace_slices(empty_table(spark, "daily_top50"), ranked, slices, ["trade_date", "category"])
-        write_table(replaced.repartition("trade_date"), f"{run}/daily_top50", ["trade_date"])
+        write_table(replaced.transform(lambda d: spread_for_write(d, "trade_date")), f"{run}/daily_top50", ["trade_date"])
 
     def load_index():
         final, inserted = idx.load_index_bars(read_table(spark, root, "index_history"))

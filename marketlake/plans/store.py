@@ -51,6 +51,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{warehouse_root(spark)}/runs/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def spread_for_write(df: DataFrame, column: str) -> DataFrame:
+    """Hash-distribute rows on a partition column over the session's shuffle width.
+
+    With an explicit count the writers stay parallel; left to adaptive
+    coalescing, a small table with many partition folders would be written by
+    a single task, one folder after another.
+    """
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(width, column)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> str:
     writer = df.write.mode(mode)
     if partition_by:
