@@ -90,15 +90,33 @@ def changed_keys_start(before: DataFrame, after: DataFrame) -> Column:
     return changed.agg(F.min("trade_date")).scalar()
 
 
-def refresh_rankings(before: DataFrame, after: DataFrame, stocks: DataFrame, top_n: int = TOP_N) -> DataFrame:
+def earliest_batch_change(before: DataFrame, batch: DataFrame) -> Column:
+    """Earliest trade_date a merge of ``batch`` (one row per key) inserts or changes.
+
+    Only keys present in the batch can change, so the batch is compared with
+    the stored bars at its own keys; the rest of the history is not joined.
+    """
+    cols = ["open", "high", "low", "close", "volume"]
+    stored = before.select("stock_code", "trade_date", *[F.col(c).alias(f"b_{c}") for c in cols], F.lit(True).alias("in_b"))
+    j = batch.select("stock_code", "trade_date", *cols).join(stored, ["stock_code", "trade_date"], "left")
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"b_{c}"))
+    return j.where(F.col("in_b").isNull() | ~same).agg(F.min("trade_date")).scalar()
+
+
+def refresh_rankings(before: DataFrame, after: DataFrame, stocks: DataFrame, top_n: int = TOP_N,
+                     start: Column | None = None) -> DataFrame:
     """Rankings of every day on or after the earliest day a merge changed.
 
     A corrected day changes its own ranks and the next bar's previous close,
     so everything from the earliest change onward is recomputed; earlier days
     keep their stored ranking.  Only bars from the last valid close before the
-    earliest change are read by the window.
+    earliest change are read by the window.  ``start`` may be given (e.g. from
+    ``earliest_batch_change``); otherwise the two bar tables are compared.
     """
-    start = changed_keys_start(before, after)
+    if start is None:
+        start = changed_keys_start(before, after)
     valid = after.where(F.col("close") > 0)
     # Each stock's last valid bar before the start seeds the look-back.
     seed = (

@@ -352,9 +352,11 @@ def refresh_rankings_after_corrections(spark: SparkSession, root: str, load_time
     write_table(merge_quotes(before, read_table(spark, root, "daily_payloads"), load_time).select(*BAR_COLUMNS, _month()),
                 f"{run}/daily_kline", ["month"])
     after = spark.read.parquet(f"{run}/daily_kline").select(*BAR_COLUMNS)
-    write_table(movers.refresh_rankings(before, after, stocks), f"{run}/refreshed")
+    valid = quotes.validate_quotes(quotes.quote_rows(read_table(spark, root, "daily_payloads"))).where(F.col("reason").isNull())
+    batch = quotes.latest_per_key(valid, BAR_KEYS, BAR_MEASURES).select(*BAR_KEYS, *BAR_MEASURES)
+    start = movers.earliest_batch_change(before, batch)
+    write_table(movers.refresh_rankings(before, after, stocks, start=start), f"{run}/refreshed")
     refreshed = spark.read.parquet(f"{run}/refreshed").select(*RANK_COLUMNS)
-    start = movers.changed_keys_start(before, after)
     stored = (spark.read.schema(schema_of("daily_top50")).parquet(ranking_path) if ranking_path
               else movers.top50_history(before, stocks)).select(*RANK_COLUMNS)
     kept = stored.where(F.coalesce(F.col("trade_date") < start, F.lit(True)))

@@ -219,3 +219,18 @@ def test_sector_cleanup_migration(spark, folder):
     t = dt.datetime(2026, 5, 15)
     expected = [(r["code"], r["name"], t) for r in brute.rows(root, "sector_codes") if r["code"] not in ("10", "17", "98")]
     assert_same(loads.sector_cleanup_migration(spark, root, t).collect(), expected)
+
+
+def test_refresh_rankings_equal_full_history_from_first_change(spark, sf01):
+    from marketlake.operators import movers
+    from marketlake.plans.loads import merge_quotes
+    from marketlake.tables import read_table
+    from pyspark.sql import functions as F
+
+    bars = read_table(spark, sf01, "price_bars")
+    after = merge_quotes(bars, read_table(spark, sf01, "daily_payloads"))
+    start = spark.range(1).select(movers.changed_keys_start(bars, after).alias("d")).collect()[0].d
+    got = loads.refresh_rankings_after_corrections(spark, sf01).collect()
+    expected = movers.top50_history(after, read_table(spark, sf01, "listed_stocks")).where(F.col("trade_date") >= start)
+    assert got and min(r.trade_date for r in got) >= start
+    assert sorted(got) == sorted(expected.collect())

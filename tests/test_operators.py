@@ -79,6 +79,9 @@ def test_refresh_equals_full_recompute(spark):
     refreshed = movers.refresh_rankings(before, after, s).collect()
     full = movers.top50_history(after, s).where(F.col("trade_date") >= D(2024, 1, 5)).collect()
     assert sorted(refreshed) == sorted(full) and len(refreshed) > 0
+    batch = after.where(F.col("trade_date") == D(2024, 1, 5)).select("stock_code", "trade_date", "open", "high", "low", "close", "volume")
+    start = spark.range(1).select(movers.earliest_batch_change(before, batch).alias("d")).collect()[0].d
+    assert start == D(2024, 1, 5)
 
 
 def test_sector_vwap_null_price_and_monday(spark):
