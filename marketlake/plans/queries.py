@@ -261,6 +261,23 @@ def institutional_recent(spark: SparkSession, root: str, as_of=FEED_AS_OF) -> Da
     return flows.where(F.col("trade_date") >= F.date_sub(prices._date(as_of), 30))
 
 
+def institutional_flow_summary(spark: SparkSession, root: str, as_of=FEED_AS_OF, days: int = 30) -> DataFrame:
+    """Net institutional flows per stock summed over the ``days`` before ``as_of`` (inclusive).
+
+    One row per stock with flows in the window: the four net flows summed,
+    the number of flow days, and the latest day in the window.  The sums are
+    partial aggregates, so a heavily traded stock combines map-side.
+    """
+    as_of_c = prices._date(as_of)
+    window = F.col("trade_date").between(F.date_sub(as_of_c, days), as_of_c)
+    flows = institutional_flows(spark, root).where(window)
+    return flows.groupBy("stock_code").agg(
+        *[F.sum(c).alias(c) for c in quotes.FLOW_COLUMNS],
+        F.count(F.lit(1)).alias("flow_days"),
+        F.max("trade_date").alias("last_date"),
+    )
+
+
 def merged_daily_bars(spark: SparkSession, root: str, load_time=None) -> DataFrame:
     """Stored bars with the landed quote payloads merged in (not written)."""
     from marketlake.plans.loads import DEFAULT_LOAD_TIME, merge_quotes

@@ -234,3 +234,19 @@ def test_refresh_rankings_equal_full_history_from_first_change(spark, sf01):
     expected = movers.top50_history(after, read_table(spark, sf01, "listed_stocks")).where(F.col("trade_date") >= start)
     assert got and min(r.trade_date for r in got) >= start
     assert sorted(got) == sorted(expected.collect())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_institutional_flow_summary(spark, folder):
+    root = data_dir(folder)
+    lo, hi = dt.date(2026, 4, 15), dt.date(2026, 5, 15)
+    acc = {}
+    for code, day, *vals in brute.flows(root):
+        if lo <= day <= hi:
+            a = acc.setdefault(code, [0, 0, 0, 0, 0, day])
+            for i, v in enumerate(vals):
+                a[i] += v
+            a[4] += 1
+            a[5] = max(a[5], day)
+    expected = [(c, *a) for c, a in acc.items()]
+    assert_same(q.institutional_flow_summary(spark, root).collect(), expected)
