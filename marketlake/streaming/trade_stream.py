@@ -44,7 +44,9 @@ MINUTE_UPDATE_SCHEMA = (
     "symbol string, minute_start timestamp_ntz, open decimal(10,2), high decimal(10,2), low decimal(10,2), "
     "close decimal(10,2), volume bigint, trades bigint, batch_id bigint"
 )
-TRADE_STORE_SCHEMA = "trade_id bigint, symbol string, traded_at timestamp_ntz, quantity int, batch_id bigint"
+TRADE_STORE_SCHEMA = (
+    "trade_id bigint, symbol string, traded_at timestamp_ntz, quantity int, batch_id bigint, trade_month date"
+)
 
 
 def run_minute_bars(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, *, glob: str | None = None,
@@ -101,6 +103,12 @@ def refresh_sessions(current: DataFrame | None, stored_trades: DataFrame, new_tr
         bounds = span.join(affected, "symbol", "left").select(
             "symbol", F.least("lo", "a").alias("lo"), F.greatest("hi", "b").alias("hi")
         )
+    # The store is partitioned by month: the overall span of the bounds
+    # (two values from a table with one row per touched symbol) prunes the read.
+    span = bounds.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).collect()[0]
+    if span["lo"] is not None and "trade_month" in stored_trades.columns:
+        first_month = span["lo"].date().replace(day=1)
+        stored_trades = stored_trades.where(F.col("trade_month").between(first_month, span["hi"].date()))
     in_range = stored_trades.join(bounds, "symbol").where(F.col("traded_at").between(F.col("lo"), F.col("hi")))
     fresh = trade_ops.activity_sessions(in_range.select("trade_id", "symbol", "traded_at", "quantity"), gap)
     fresh = fresh.select(*SESSION_COLUMNS)
@@ -120,7 +128,10 @@ def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint:
         if sessions.committed(version):
             return
         if not store.committed(batch_id):
-            store.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+            rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
+                "trade_month", F.trunc("traded_at", "month")
+            )
+            store.append(rows, batch_id, partition_by=["trade_month"])
         stored = store.read()
         new = stored.where(F.col("batch_id") == batch_id)
         sessions.commit(refresh_sessions(sessions.current(), stored, new), version)

@@ -61,30 +61,42 @@ class VersionedTable:
 class AppendLog:
     """An append-only table whose batches become visible only once committed.
 
-    Each batch writes a new folder and then records (version, path) in the
-    commit log; readers read the committed folders only.  A replayed batch
-    whose version is committed writes nothing; an interrupted attempt leaves an
-    unrecorded folder that readers never see.
+    Every batch appends into one table folder under its own ``attempt``
+    partition (plus any data partitions), then records (version, attempt) in
+    the commit log.  Readers keep only committed attempts, which is a
+    partition filter.  A replayed batch whose version is committed writes
+    nothing; an interrupted attempt is never read.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.data = f"{self.root}/data"
         self.schema = schema
-        self.log = VersionedTable(spark, root)
+        self.log = f"{self.root}/_commits"
 
-    def committed(self, version: int) -> bool:
-        return self.log.committed(version)
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log)
+        except AnalysisException:
+            return None
 
-    def paths(self) -> list[str]:
-        commits = self.log._commits()
-        return [] if commits is None else [r["path"] for r in commits.select("path").collect()]
+    def committed(self, version: int) -> bool:
+        commits = self._commits()
+        return commits is not None and commits.where(F.col("version") == version).limit(1).count() > 0
 
     def read(self) -> DataFrame:
-        paths = self.paths()
-        if not paths:
+        commits = self._commits()
+        attempts = [] if commits is None else [r["path"] for r in commits.select("path").collect()]
+        if not attempts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        table = self.spark.read.schema(f"{self.schema}, attempt string").parquet(self.data)
+        return table.where(F.col("attempt").isin(attempts)).drop("attempt")
 
-    def append(self, df: DataFrame, version: int) -> None:
-        self.log.commit(df, version)
+    def append(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> None:
+        if self.committed(version):
+            return
+        attempt = f"{version:012d}-{uuid.uuid4().hex[:8]}"
+        (df.withColumn("attempt", F.lit(attempt)).write.mode("append")
+         .partitionBy(*(partition_by or []), "attempt").parquet(self.data))
+        self.spark.createDataFrame([(version, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
