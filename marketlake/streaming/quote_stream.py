@@ -23,20 +23,23 @@ from marketlake.operators import merge
 from marketlake.plans.loads import BAR_COLUMNS, BAR_KEYS, BAR_MEASURES, DEFAULT_LOAD_TIME, sector_prefix
 from marketlake.plans.store import new_run_dir
 from marketlake.sources import quotes
-from marketlake.streaming.versions import VersionedTable
+from marketlake.streaming.versions import PartitionVersions
 from marketlake.tables import read_table, schema_of
 
 ORDER = [f"__ord_{c}" for c in quotes.ORDER_COLUMNS]
 
 
 def apply_payload_batch(current: DataFrame, payloads: DataFrame, load_time=DEFAULT_LOAD_TIME) -> DataFrame:
-    """Merge one batch of landed payloads into bars that carry their arrival order."""
+    """Merge one batch of landed payloads into bars that carry their arrival order.
+
+    Returns the full new contents of the months the batch touches.
+    """
     valid = quotes.valid_quotes(payloads)
     rows = quotes.latest_per_key(valid, BAR_KEYS, BAR_MEASURES)
     t_order = F.struct(*[merge.target_col(c) for c in ORDER])
     b_order = F.struct(*[merge.batch_col(c) for c in ORDER])
     later = merge.target_col(ORDER[0]).isNull() | (b_order > t_order)
-    merged, untouched = merge.merge_touched_partitions(
+    merged, _ = merge.merge_touched_partitions(
         current, rows, BAR_KEYS, BAR_MEASURES + ORDER, F.trunc("trade_date", "month"),
         insert_defaults={
             "sector_code": sector_prefix(F.col("stock_code")),
@@ -44,7 +47,7 @@ def apply_payload_batch(current: DataFrame, payloads: DataFrame, load_time=DEFAU
         },
         replace_when=later,
     )
-    return untouched.unionByName(merged)
+    return merged
 
 
 def with_arrival_columns(bars: DataFrame) -> DataFrame:
@@ -53,6 +56,17 @@ def with_arrival_columns(bars: DataFrame) -> DataFrame:
     return bars.select(*BAR_COLUMNS, *[F.lit(None).cast(types[c]).alias(c) for c in ORDER])
 
 
+STORED_SCHEMA = (
+    "stock_code string, trade_date date, open decimal(10,2), high decimal(10,2), low decimal(10,2), "
+    "close decimal(10,2), volume bigint, sector_code string, created_at timestamp_ntz, "
+    "__ord_landed_at timestamp_ntz, __ord_payload_id bigint, __ord_position int, month string"
+)
+
+
+def _month(col: str = "trade_date"):
+    return F.date_format(F.col(col), "yyyy-MM")
+
+
 def run_quote_stream(
     spark: SparkSession,
     source_dir: str,
@@ -64,10 +78,16 @@ def run_quote_stream(
     load_time=DEFAULT_LOAD_TIME,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Process every payload file available under ``source_dir`` and stop; returns the bars table."""
-    table = VersionedTable(spark, table_root)
-    if table.latest() is None:
-        table.commit(with_arrival_columns(base_bars), 0)
+    """Process every payload file available under ``source_dir`` and stop; returns the bars table.
+
+    The bars table is partitioned by month; each micro-batch reads and
+    rewrites only the months its payloads touch.
+    """
+    table = PartitionVersions(spark, table_root, STORED_SCHEMA, "month")
+    if not table.has_versions():
+        base = with_arrival_columns(base_bars).withColumn("month", _month())
+        months = [r["month"] for r in base.select("month").distinct().collect()]
+        table.replace(base, 0, months)
     reader = spark.readStream.schema(schema_of("daily_payloads"))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -79,7 +99,13 @@ def run_quote_stream(
         version = batch_id + 1
         if table.committed(version):
             return
-        table.commit(apply_payload_batch(table.current(), batch, load_time), version)
+        # The months a batch touches are few (bounded by the days it covers).
+        months = [r["month"] for r in batch.select(_month().alias("month")).distinct().collect()]
+        if not months:
+            return  # no quote payloads in this batch: the table is unchanged
+        current = table.current(months).drop("month")
+        merged = apply_payload_batch(current, batch, load_time).withColumn("month", _month())
+        table.replace(merged, version, months)
 
     query = (
         stream.writeStream.foreachBatch(apply)

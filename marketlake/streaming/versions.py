@@ -100,3 +100,67 @@ class AppendLog:
         (df.withColumn("attempt", F.lit(attempt)).write.mode("append")
          .partitionBy(*(partition_by or []), "attempt").parquet(self.data))
         self.spark.createDataFrame([(version, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
+
+
+PARTITION_COMMIT_SCHEMA = "version bigint, attempt string, part string"
+
+
+class PartitionVersions:
+    """A partitioned table in which each batch replaces only the partitions it touches.
+
+    Every batch appends the full new contents of its touched partitions under
+    a fresh ``attempt`` partition, then records one commit row per touched
+    partition.  The current table takes, for each partition, the latest
+    committed attempt; untouched partitions are never rewritten, so a batch
+    costs in proportion to the partitions it touches.  Replays of a committed
+    version write nothing and interrupted attempts are never read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, partition_col: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.data = f"{self.root}/data"
+        self.log = f"{self.root}/_commits"
+        self.schema = schema
+        self.part = partition_col
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(PARTITION_COMMIT_SCHEMA).parquet(self.log)
+        except AnalysisException:
+            return None
+
+    def has_versions(self) -> bool:
+        return self._commits() is not None
+
+    def committed(self, version: int) -> bool:
+        commits = self._commits()
+        return commits is not None and commits.where(F.col("version") == version).limit(1).count() > 0
+
+    def current(self, parts: list[str] | None = None) -> DataFrame:
+        """The latest committed contents, optionally of some partitions only (pruned at the scan)."""
+        commits = self._commits()
+        if commits is None:
+            return self.spark.createDataFrame([], self.schema)
+        if parts is not None:
+            commits = commits.where(F.col("part").isin(parts))
+        latest = commits.groupBy("part").agg(F.max_by("attempt", "version").alias("attempt"))
+        attempts = [r["attempt"] for r in latest.select("attempt").distinct().collect()]
+        if not attempts:
+            return self.spark.createDataFrame([], self.schema)
+        table = self.spark.read.schema(f"{self.schema}, attempt string").parquet(self.data)
+        table = table.where(F.col("attempt").isin(attempts))
+        if parts is not None:
+            table = table.where(F.col(self.part).cast("string").isin(parts))
+        pick = latest.select(F.col("part").alias("__part"), F.col("attempt").alias("__attempt"))
+        chosen = table.join(pick, (F.col(self.part).cast("string") == F.col("__part")) & (F.col("attempt") == F.col("__attempt")))
+        return chosen.drop("__part", "__attempt", "attempt")
+
+    def replace(self, df: DataFrame, version: int, parts: list[str]) -> None:
+        """Write the new contents of ``parts`` (``df`` holds every row of them) as ``version``."""
+        if self.committed(version):
+            return
+        attempt = f"{version:012d}-{uuid.uuid4().hex[:8]}"
+        df.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(self.part, "attempt").parquet(self.data)
+        rows = [(version, attempt, p) for p in parts]
+        self.spark.createDataFrame(rows, PARTITION_COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
