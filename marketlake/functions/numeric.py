@@ -75,3 +75,20 @@ def round_half_away(x: Column, scale: int, *, precision: int = 10) -> Column:
 
 def nullif_zero(col: Column) -> Column:
     return F.when(col != 0, col)
+
+
+EPOCH = "1970-01-01 00:00:00"
+_ID_OFFSET = 2**63  # shifts any bigint id into [0, 2^64)
+_ID_SPAN = 10**20  # > 2^64, so the shifted id never reaches the timestamp digits
+
+
+def time_then_id_key(ts: Column, ident: Column) -> Column:
+    """An exact decimal(38,0) key ordering rows by (timestamp, id).
+
+    ``micros_since_epoch * 10^20 + (id + 2^63)``: the id part is always in
+    [0, 10^20), so comparing keys compares timestamps first and ids second.
+    A fixed-width key lets ``min_by`` / ``max_by`` run as hash aggregates.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts.cast("timestamp_ntz"))
+    shifted = ident.cast("decimal(38,0)") + F.lit(str(_ID_OFFSET)).cast("decimal(38,0)")
+    return (micros.cast("decimal(38,0)") * F.lit(str(_ID_SPAN)).cast("decimal(38,0)") + shifted).cast("decimal(38,0)")

@@ -81,9 +81,15 @@ def changes_on(bars: DataFrame, day: Column) -> DataFrame:
 
 
 def latest_price(bars: DataFrame) -> DataFrame:
-    """Each stock's most recent stored bar, whatever its prices."""
-    latest = F.max_by(F.struct(*BAR_COLUMNS[1:]), "trade_date").alias("bar")
-    return bars.groupBy("stock_code").agg(latest).select("stock_code", "bar.*")
+    """Each stock's most recent stored bar, whatever its prices.
+
+    One ``max_by`` per column over the (unique per stock) trade date keeps the
+    aggregation buffers fixed-width, so it runs as a hash aggregate.
+    """
+    cols = [F.max("trade_date").alias("trade_date")] + [
+        F.max_by(c, "trade_date").alias(c) for c in BAR_COLUMNS[2:]
+    ]
+    return bars.groupBy("stock_code").agg(*cols)
 
 
 def price_on_date(bars: DataFrame, dates: Iterable) -> DataFrame:
@@ -104,12 +110,10 @@ def price_range(bars: DataFrame, start_date, end_date) -> DataFrame:
 def price_asof(bars: DataFrame, as_of, days: int = 30, lookback_factor: int = 2) -> DataFrame:
     """Last bar on or before ``as_of - lookback_factor * days`` for every stock."""
     cutoff = F.date_sub(_date(as_of), lookback_factor * days)
-    bar = F.max_by(F.struct("trade_date", "close"), "trade_date").alias("bar")
     return (
         bars.where(F.col("trade_date") <= cutoff)
         .groupBy("stock_code")
-        .agg(bar)
-        .select("stock_code", "bar.trade_date", "bar.close")
+        .agg(F.max("trade_date").alias("trade_date"), F.max_by("close", "trade_date").alias("close"))
     )
 
 
@@ -122,21 +126,16 @@ def period_return(bars: DataFrame, as_of, days: int = 30, lookback_factor: int =
     """
     as_of_c = _date(as_of)
     cutoff = F.date_sub(as_of_c, lookback_factor * days)
-    bar = F.struct("trade_date", "close")
-    agg = (
+    before_cutoff = F.when(F.col("trade_date") <= cutoff, F.col("trade_date"))
+    out = (
         bars.where(F.col("trade_date") <= as_of_c)
         .groupBy("stock_code")
         .agg(
-            F.max_by(bar, "trade_date").alias("latest"),
-            F.max_by(bar, F.when(F.col("trade_date") <= cutoff, F.col("trade_date"))).alias("previous"),
+            F.max("trade_date").alias("latest_date"),
+            F.max_by("close", "trade_date").alias("latest_close"),
+            F.max(before_cutoff).alias("previous_date"),
+            F.max_by("close", before_cutoff).alias("previous_close"),
         )
-    )
-    out = agg.select(
-        "stock_code",
-        F.col("latest.trade_date").alias("latest_date"),
-        F.col("latest.close").alias("latest_close"),
-        F.col("previous.trade_date").alias("previous_date"),
-        F.col("previous.close").alias("previous_close"),
     ).where(
         F.col("previous_date").isNotNull()
         & F.col("latest_close").isNotNull()

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.cells import clean_cell
-from marketlake.functions.numeric import ratio_round
+from marketlake.functions.numeric import ratio_round, time_then_id_key
 
 SESSION_GAP = "INTERVAL '5' MINUTE"
 SIDES = ("buy", "sell")
@@ -36,15 +36,16 @@ def clean_trades(trades: DataFrame, columns: list[str] | None = None) -> DataFra
     return trades.withColumn("symbol", clean_cell(F.col("symbol"))).select(*cols).distinct()
 
 
-def _first_last(order: Column):
+def _first_last():
+    """Price of the earliest and latest trade, ties broken by trade id (hash-aggregable key)."""
+    order = time_then_id_key(F.col("traded_at"), F.col("trade_id"))
     return F.min_by("price", order), F.max_by("price", order)
 
 
 def trade_daily_bars(trades: DataFrame) -> DataFrame:
     """Daily OHLC, volume, trade count and VWAP per symbol from executed trades."""
     t = clean_trades(trades, ["symbol", "traded_at", "price", "quantity"]).where(F.col("quantity").isNotNull())
-    order = F.struct("traded_at", "trade_id")
-    first, last = _first_last(order)
+    first, last = _first_last()
     agg = t.groupBy("symbol", F.to_date("traded_at").alias("trade_date")).agg(
         first.alias("open"), F.max("price").alias("high"), F.min("price").alias("low"), last.alias("close"),
         F.sum("quantity").alias("volume"), F.count(F.lit(1)).alias("trades"),
@@ -63,8 +64,7 @@ def minute_bars(trades: DataFrame) -> DataFrame:
 
 
 def minute_bar_aggregate(t: DataFrame) -> DataFrame:
-    order = F.struct("traded_at", "trade_id")
-    first, last = _first_last(order)
+    first, last = _first_last()
     return t.groupBy("symbol", F.date_trunc("minute", "traded_at").cast("timestamp_ntz").alias("minute_start")).agg(
         first.alias("open"), F.max("price").alias("high"), F.min("price").alias("low"), last.alias("close"),
         F.sum("quantity").cast("bigint").alias("volume"), F.count(F.lit(1)).alias("trades"),

@@ -167,3 +167,19 @@ def test_rankings_pass_their_checks(spark, sf01):
     assert {r.rule: r.violations for r in audits.ranking_violations(bad).collect()} == {
         "duplicate_key": 1, "rank_out_of_range": 1, "unknown_category": 2, "null_stock_code": 1,
     }
+
+
+def test_time_then_id_key_orders_like_the_pair(spark):
+    from marketlake.functions.numeric import time_then_id_key
+
+    rows = [
+        (dt.datetime(1969, 12, 31, 23, 59, 59, 999999), 5),
+        (dt.datetime(2024, 1, 2, 9, 0), -(2**63)),
+        (dt.datetime(2024, 1, 2, 9, 0), -1),
+        (dt.datetime(2024, 1, 2, 9, 0), 2**63 - 1),
+        (dt.datetime(2024, 1, 2, 9, 0, 0, 1), -(2**63)),
+        (dt.datetime(2124, 6, 1), 0),
+    ]
+    df = spark.createDataFrame(rows, "ts timestamp_ntz, id long")
+    got = [(r.ts, r.id) for r in df.orderBy(time_then_id_key(F.col("ts"), F.col("id"))).collect()]
+    assert got == sorted(rows)
