@@ -1,18 +1,20 @@
 """Streaming jobs over executed trades: one-minute bars and activity sessions.
 
-Both read the trade files with a file ``readStream`` and drop repeated
-deliveries with streaming ``dropDuplicates`` on ``trade_id`` (state in the
-checkpoint).  No watermark is set, because no trade may be dropped for
-arriving late; the deduplication state therefore grows with the number of
-trades, which is the price of that guarantee (use the RocksDB state store
-provider on a cluster).
-
-* Minute bars: a streaming aggregation in update mode.  Every batch emits
-  the complete current bar of each minute it touched; the sink appends them
-  under the batch id and a reader keeps, per key, the row of the latest batch.
-* Sessions: new trades are appended to a trade store; only sessions within
-  one gap of the new trades can change, so those are recomputed from the
-  stored trades in their time range and replace the old ones.
+Both read the trade files with a file ``readStream``; no watermark is set,
+because no trade may be dropped for arriving late.
+
+* Minute bars: repeated deliveries are dropped with streaming
+  ``dropDuplicates`` on ``trade_id`` (state in the checkpoint, growing with
+  the number of trades; use the RocksDB state store provider on a cluster),
+  then a streaming aggregation in update mode emits the complete current bar
+  of each minute a batch touched.  The sink appends them under the batch id
+  and a reader keeps, per key, the row of the latest batch.
+* Sessions: the job keeps its own trade store partitioned by month and drops
+  repeated deliveries against it (a copy is an identical row, so it lies in
+  the same month as the original; the check reads only the batch's months).
+  Only sessions within one gap of the new trades can change, so those are
+  recomputed from the stored trades in their time range and replace the old
+  ones.
 """
 
 from __future__ import annotations
@@ -30,14 +32,18 @@ MINUTE_BAR_COLUMNS = ["symbol", "minute_start", "open", "high", "low", "close",
 SESSION_COLUMNS = ["symbol", "session_start", "session_end", "trades", "volume"]
 
 
-def _trade_stream(spark: SparkSession, source_dir: str, glob: str | None, max_files_per_trigger: int | None) -> DataFrame:
+def _raw_trade_stream(spark: SparkSession, source_dir: str, glob: str | None,
+                      max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema_of("stock_trades"))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    s = reader.parquet(source_dir)
-    return s.withColumn("symbol", clean_cell(F.col("symbol"))).dropDuplicates(["trade_id"])
+    return reader.parquet(source_dir).withColumn("symbol", clean_cell(F.col("symbol")))
+
+
+def _trade_stream(spark: SparkSession, source_dir: str, glob: str | None, max_files_per_trigger: int | None) -> DataFrame:
+    return _raw_trade_stream(spark, source_dir, glob, max_files_per_trigger).dropDuplicates(["trade_id"])
 
 
 MINUTE_UPDATE_SCHEMA = (
@@ -117,7 +123,7 @@ def refresh_sessions(current: DataFrame | None, stored_trades: DataFrame, new_tr
 
 def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, *, glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    trades = _trade_stream(spark, source_dir, glob, max_files_per_trigger).select(
+    trades = _raw_trade_stream(spark, source_dir, glob, max_files_per_trigger).select(
         "trade_id", "symbol", "traded_at", "quantity"
     )
     store = AppendLog(spark, f"{out_dir}/trades", TRADE_STORE_SCHEMA)
@@ -128,10 +134,14 @@ def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint:
         if sessions.committed(version):
             return
         if not store.committed(batch_id):
-            rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
-                "trade_month", F.trunc("traded_at", "month")
-            )
-            store.append(rows, batch_id, partition_by=["trade_month"])
+            # Repeated deliveries are identical rows, so a copy lies in the same month as
+            # its original: de-duplicate within the batch, then against the stored months.
+            rows = batch.distinct().withColumn("trade_month", F.trunc("traded_at", "month"))
+            months = [r["trade_month"] for r in rows.select("trade_month").distinct().collect()]
+            seen = store.read().where(F.col("trade_month").isin(months)).select("trade_id")
+            fresh = rows.join(seen, "trade_id", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            store.append(fresh.select(*[c.split()[0] for c in TRADE_STORE_SCHEMA.split(", ")]), batch_id,
+                         partition_by=["trade_month"])
         stored = store.read()
         new = stored.where(F.col("batch_id") == batch_id)
         sessions.commit(refresh_sessions(sessions.current(), stored, new), version)
