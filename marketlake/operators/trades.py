@@ -71,6 +71,27 @@ def minute_bar_aggregate(t: DataFrame) -> DataFrame:
     )
 
 
+def partial_minute_bars(t: DataFrame) -> DataFrame:
+    """Minute bars that keep their first and last ordering keys, so they can be combined later."""
+    key = time_then_id_key(F.col("traded_at"), F.col("trade_id"))
+    return t.groupBy("symbol", F.date_trunc("minute", "traded_at").cast("timestamp_ntz").alias("minute_start")).agg(
+        F.min(key).alias("first_key"), F.max(key).alias("last_key"),
+        F.min_by("price", key).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", key).alias("close"),
+        F.sum("quantity").cast("bigint").alias("volume"), F.count(F.lit(1)).alias("trades"),
+    )
+
+
+def combine_minute_bars(bars: DataFrame) -> DataFrame:
+    """Fold several partial bars of the same (symbol, minute) into one (an associative merge)."""
+    return bars.groupBy("symbol", "minute_start").agg(
+        F.min("first_key").alias("first_key"), F.max("last_key").alias("last_key"),
+        F.min_by("open", "first_key").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "last_key").alias("close"),
+        F.sum("volume").cast("bigint").alias("volume"), F.sum("trades").cast("bigint").alias("trades"),
+    )
+
+
 def trade_side_imbalance(trades: DataFrame) -> DataFrame:
     """Buy and sell quantity per symbol and day with the order-flow imbalance."""
     side = F.lower(clean_cell(F.col("side")))

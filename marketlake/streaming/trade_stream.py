@@ -1,20 +1,20 @@
 """Streaming jobs over executed trades: one-minute bars and activity sessions.
 
 Both read the trade files with a file ``readStream``; no watermark is set,
-because no trade may be dropped for arriving late.
-
-* Minute bars: repeated deliveries are dropped with streaming
-  ``dropDuplicates`` on ``trade_id`` (state in the checkpoint, growing with
-  the number of trades; use the RocksDB state store provider on a cluster),
-  then a streaming aggregation in update mode emits the complete current bar
-  of each minute a batch touched.  The sink appends them under the batch id
-  and a reader keeps, per key, the row of the latest batch.
-* Sessions: the job keeps its own trade store partitioned by month and drops
-  repeated deliveries against it (a copy is an identical row, so it lies in
-  the same month as the original; the check reads only the batch's months).
-  Only sessions within one gap of the new trades can change, so those are
-  recomputed from the stored trades in their time range and replace the old
-  ones.
+because no trade may be dropped for arriving late.  Neither keeps streaming
+state: each job keeps its own trade store partitioned by month and drops
+repeated deliveries against it (a copy is an identical row, so it lies in the
+same month as the original; the check reads only the batch's months).
+
+* Minute bars: each batch's new trades become partial bars that keep their
+  first and last ordering keys; they are folded into the stored bars of the
+  days they touch (an associative merge), and only those days are rewritten.
+* Sessions: only sessions within one gap of the new trades can change, so
+  those are recomputed from the stored trades in their time range and
+  replace the old ones.
+
+Every sink commits through a commit log, so a replayed batch writes nothing
+twice and an interrupted attempt is never read.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.cells import clean_cell
 from marketlake.operators import trades as trade_ops
 from marketlake.plans.store import new_run_dir
-from marketlake.streaming.versions import AppendLog, VersionedTable
+from marketlake.streaming.versions import AppendLog, PartitionVersions, VersionedTable
 from marketlake.tables import schema_of
 
 MINUTE_BAR_COLUMNS = ["symbol", "minute_start", "open", "high", "low", "close", "volume", "trades"]
@@ -42,44 +42,63 @@ def _raw_trade_stream(spark: SparkSession, source_dir: str, glob: str | None,
     return reader.parquet(source_dir).withColumn("symbol", clean_cell(F.col("symbol")))
 
 
-def _trade_stream(spark: SparkSession, source_dir: str, glob: str | None, max_files_per_trigger: int | None) -> DataFrame:
-    return _raw_trade_stream(spark, source_dir, glob, max_files_per_trigger).dropDuplicates(["trade_id"])
+TRADE_STORE_SCHEMA = (
+    "trade_id bigint, symbol string, traded_at timestamp_ntz, quantity int, batch_id bigint, trade_month date"
+)
 
 
-MINUTE_UPDATE_SCHEMA = (
-    "symbol string, minute_start timestamp_ntz, open decimal(10,2), high decimal(10,2), low decimal(10,2), "
-    "close decimal(10,2), volume bigint, trades bigint, batch_id bigint"
+MINUTE_STORED_SCHEMA = (
+    "symbol string, minute_start timestamp_ntz, first_key decimal(38,0), last_key decimal(38,0), "
+    "open decimal(10,2), high decimal(10,2), low decimal(10,2), close decimal(10,2), volume bigint, "
+    "trades bigint, day string"
 )
-TRADE_STORE_SCHEMA = (
-    "trade_id bigint, symbol string, traded_at timestamp_ntz, quantity int, batch_id bigint, trade_month date"
+TRADE_ROWS_SCHEMA = (
+    "trade_id bigint, symbol string, traded_at timestamp_ntz, price decimal(10,2), quantity int, "
+    "batch_id bigint, trade_month date"
 )
 
 
+def _store_new_trades(spark: SparkSession, store: AppendLog, batch: DataFrame, batch_id: int, columns: list[str]) -> DataFrame:
+    """Append the batch's first deliveries to the month-partitioned store; return them.
+
+    A repeated delivery is an identical row, so it lies in the same month as
+    its original: duplicates are removed within the batch and against the
+    stored rows of the batch's months only.
+    """
+    if not store.committed(batch_id):
+        rows = batch.distinct().withColumn("trade_month", F.trunc("traded_at", "month"))
+        months = [r["trade_month"] for r in rows.select("trade_month").distinct().collect()]
+        seen = store.read().where(F.col("trade_month").isin(months)).select("trade_id")
+        fresh = rows.join(seen, "trade_id", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        store.append(fresh.select(*columns), batch_id, partition_by=["trade_month"])
+    return store.read().where(F.col("batch_id") == batch_id)
+
+
 def run_minute_bars(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, *, glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    trades = _trade_stream(spark, source_dir, glob, max_files_per_trigger).where(F.col("quantity").isNotNull())
-    bars = trade_ops.minute_bar_aggregate(trades)
-    updates = AppendLog(spark, f"{out_dir}/updates", MINUTE_UPDATE_SCHEMA)
+    trades = _raw_trade_stream(spark, source_dir, glob, max_files_per_trigger).select(
+        "trade_id", "symbol", "traded_at", "price", "quantity"
+    )
+    store = AppendLog(spark, f"{out_dir}/trades", TRADE_ROWS_SCHEMA)
+    bars = PartitionVersions(spark, f"{out_dir}/bars", MINUTE_STORED_SCHEMA, "day")
+    store_cols = [c.split()[0] for c in TRADE_ROWS_SCHEMA.split(", ")]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch re-emits the same rows; it is recorded once.
-        if updates.committed(batch_id):
+        version = batch_id + 1
+        if bars.committed(version):
+            return
+        fresh = _store_new_trades(spark, store, batch, batch_id, store_cols).where(F.col("quantity").isNotNull())
+        partial = trade_ops.partial_minute_bars(fresh).withColumn("day", F.date_format("minute_start", "yyyy-MM-dd"))
+        days = [r["day"] for r in partial.select("day").distinct().collect()]
+        if not days:
             return
-        updates.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        existing = bars.current(days).drop("day")
+        merged = trade_ops.combine_minute_bars(existing.unionByName(partial.drop("day")))
+        bars.replace(merged.withColumn("day", F.date_format("minute_start", "yyyy-MM-dd")), version, days)
 
-    q = (bars.writeStream.outputMode("update").foreachBatch(sink)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q = trades.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
-    return minute_bar_table(spark, updates)
-
-
-def minute_bar_table(spark: SparkSession, updates: AppendLog) -> DataFrame:
-    """Current minute bars: per (symbol, minute_start), the row of the latest batch."""
-    u = updates.read()
-    vals = F.struct(*[F.col(c) for c in MINUTE_BAR_COLUMNS[2:]])
-    return u.groupBy("symbol", "minute_start").agg(F.max_by(vals, "batch_id").alias("v")).select(
-        "symbol", "minute_start", "v.*"
-    )
+    return bars.current().select(*MINUTE_BAR_COLUMNS)
 
 
 def intraday_minute_bars_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -133,17 +152,8 @@ def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint:
         version = batch_id + 1
         if sessions.committed(version):
             return
-        if not store.committed(batch_id):
-            # Repeated deliveries are identical rows, so a copy lies in the same month as
-            # its original: de-duplicate within the batch, then against the stored months.
-            rows = batch.distinct().withColumn("trade_month", F.trunc("traded_at", "month"))
-            months = [r["trade_month"] for r in rows.select("trade_month").distinct().collect()]
-            seen = store.read().where(F.col("trade_month").isin(months)).select("trade_id")
-            fresh = rows.join(seen, "trade_id", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            store.append(fresh.select(*[c.split()[0] for c in TRADE_STORE_SCHEMA.split(", ")]), batch_id,
-                         partition_by=["trade_month"])
+        new = _store_new_trades(spark, store, batch, batch_id, [c.split()[0] for c in TRADE_STORE_SCHEMA.split(", ")])
         stored = store.read()
-        new = stored.where(F.col("batch_id") == batch_id)
         sessions.commit(refresh_sessions(sessions.current(), stored, new), version)
 
     q = trades.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
