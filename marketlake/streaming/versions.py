@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.plans.store import spread_for_write
+
 COMMIT_SCHEMA = "version bigint, path string"
 
 
@@ -97,6 +99,8 @@ class AppendLog:
         if self.committed(version):
             return
         attempt = f"{version:012d}-{uuid.uuid4().hex[:8]}"
+        if partition_by:
+            df = spread_for_write(df, partition_by[0])
         (df.withColumn("attempt", F.lit(attempt)).write.mode("append")
          .partitionBy(*(partition_by or []), "attempt").parquet(self.data))
         self.spark.createDataFrame([(version, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
@@ -161,6 +165,7 @@ class PartitionVersions:
         if self.committed(version):
             return
         attempt = f"{version:012d}-{uuid.uuid4().hex[:8]}"
-        df.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(self.part, "attempt").parquet(self.data)
+        spread = spread_for_write(df, self.part)
+        spread.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(self.part, "attempt").parquet(self.data)
         rows = [(version, attempt, p) for p in parts]
         self.spark.createDataFrame(rows, PARTITION_COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
