@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import audits, merge, movers, sectors
 from marketlake.operators.prices import _date
-from marketlake.plans.store import append_table, ensure_checkpoint_dir, new_run_dir, spread_for_write, write_table
+from marketlake.plans.store import append_table, new_run_dir, spread_for_write, write_table
 from marketlake.sources import index_bars as idx
 from marketlake.sources import quarterly, quotes, revenue, statements
 from marketlake.tables import empty_table, read_table, schema_of
@@ -77,15 +77,28 @@ def merge_quotes(target: DataFrame, payloads: DataFrame, load_time=DEFAULT_LOAD_
     return untouched.unionByName(merged)
 
 
+BARS_TABLE_SCHEMA = (
+    "stock_code string, trade_date date, open decimal(10,2), high decimal(10,2), low decimal(10,2), "
+    "close decimal(10,2), volume bigint, sector_code string, created_at timestamp_ntz, month string"
+)
+
+
+def bars_table(spark: SparkSession, table_path: str):
+    """A month-partitioned bars table whose loads replace only the months they touch (never deleting)."""
+    from marketlake.streaming.versions import PartitionVersions
+
+    return PartitionVersions(spark, table_path, BARS_TABLE_SCHEMA, "month")
+
+
 def load_daily_quotes(spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIME, out: str | None = None,
-                      table_path: str | None = None) -> DataFrame:
+                      table_path: str | None = None, version: int | None = None) -> DataFrame:
     """Parse landed quote payloads, quarantine rejects, merge into the bars and log each payload.
 
     Without ``table_path`` the merged table is written whole to the run
-    folder.  With ``table_path`` (a bars table partitioned by ``month``) the
-    merge happens in place: only the touched months are recomputed, cut from
-    their lineage with ``checkpoint()``, and written back with dynamic
-    partition overwrite, so untouched months are never rewritten.
+    folder.  With ``table_path`` (a table kept by :func:`bars_table`) the merge
+    happens in place: only the touched months are recomputed and committed as
+    a new version of those months; untouched months are neither read in full
+    nor rewritten, and nothing is deleted.
     """
     run = out or new_run_dir(spark, "load_daily_quotes")
     payloads = read_table(spark, root, "daily_payloads")
@@ -104,13 +117,15 @@ def load_daily_quotes(spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIM
         merged = merge_quotes(read_table(spark, root, "price_bars"), payloads, load_time, parsed=parsed)
         write_table(merged.select(*BAR_COLUMNS, _month()), f"{run}/daily_kline", ["month"])
         return _read_back(spark, f"{run}/daily_kline", BAR_COLUMNS)
-    ensure_checkpoint_dir(spark)
-    current = spark.read.parquet(table_path).select(*BAR_COLUMNS)
-    touched, _ = _quote_merge_parts(current, payloads, load_time, parsed)
-    touched = touched.select(*BAR_COLUMNS, _month()).checkpoint()
-    (touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(table_path))
-    return _read_back(spark, table_path, BAR_COLUMNS)
+    table = bars_table(spark, table_path)
+    valid = parsed.where(F.col("reason").isNull())
+    months = [r["month"] for r in valid.select(_month()).distinct().collect()]
+    if months:
+        current = table.current(months).select(*BAR_COLUMNS)
+        touched, _ = _quote_merge_parts(current, payloads, load_time, parsed)
+        next_version = version if version is not None else int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
+        table.replace(touched.select(*BAR_COLUMNS, _month()), next_version, months)
+    return table.current().select(*BAR_COLUMNS)
 
 
 def load_audit_log(spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIME, out: str | None = None) -> DataFrame:
@@ -268,14 +283,14 @@ def daily_sector_bars(spark: SparkSession, root: str, out: str | None = None) ->
 
 def rebuild_sector_history(spark: SparkSession, root: str, out: str | None = None,
                            stocks: DataFrame | None = None, sector_codes: DataFrame | None = None) -> DataFrame:
-    """Rebuild the whole sector bar history and overwrite the sector bars table."""
+    """Rebuild the whole sector bar history as a freshly written sector bars table (replacing the old one)."""
     run = out or new_run_dir(spark, "rebuild_sector_history")
     bars = sectors.rebuild_sector_history(
         read_table(spark, root, "price_bars"),
         stocks if stocks is not None else read_table(spark, root, "listed_stocks"),
         sector_codes if sector_codes is not None else read_table(spark, root, "sector_codes"),
     )
-    write_table(bars.select("*", _month()), f"{run}/sector_kline", ["month"], mode="overwrite")
+    write_table(bars.select("*", _month()), f"{run}/sector_kline", ["month"])
     return _read_back(spark, f"{run}/sector_kline", SECTOR_COLUMNS)
 
 

@@ -59,16 +59,21 @@ def test_in_place_load_rewrites_only_touched_months(spark, sf01, tmp_path):
     from marketlake.plans import loads
 
     base = read_table(spark, sf01, "price_bars")
-    table = str(tmp_path / "bars")
-    base.select(*BAR_COLUMNS, F.date_format("trade_date", "yyyy-MM").alias("month")).write.partitionBy("month").parquet(table)
-    untouched_before = {p.name: sorted(x.name for x in p.iterdir()) for p in (tmp_path / "bars").iterdir()
-                        if p.name.startswith("month=2023")}
-    result = loads.load_daily_quotes(spark, sf01, out=str(tmp_path / "run"), table_path=table)
+    table_path = str(tmp_path / "bars")
+    table = loads.bars_table(spark, table_path)
+    seeded = base.select(*BAR_COLUMNS, F.date_format("trade_date", "yyyy-MM").alias("month"))
+    months = [r.month for r in seeded.select("month").distinct().collect()]
+    table.replace(seeded, 0, months)
+    data = tmp_path / "bars" / "data"
+    untouched_before = {p.name: sorted(x.name for x in p.iterdir()) for p in data.iterdir() if p.name.startswith("month=2023")}
+    result = loads.load_daily_quotes(spark, sf01, out=str(tmp_path / "run"), table_path=table_path, version=1)
     expected = merge_quotes(base, read_table(spark, sf01, "daily_payloads")).select(*BAR_COLUMNS)
     assert sorted(result.collect()) == sorted(expected.collect())
-    untouched_after = {p.name: sorted(x.name for x in p.iterdir()) for p in (tmp_path / "bars").iterdir()
-                       if p.name.startswith("month=2023")}
+    untouched_after = {p.name: sorted(x.name for x in p.iterdir()) for p in data.iterdir() if p.name.startswith("month=2023")}
     assert untouched_before == untouched_after
+    # Loading the same payloads again as the same version changes nothing.
+    again = loads.load_daily_quotes(spark, sf01, out=str(tmp_path / "run2"), table_path=table_path, version=1)
+    assert sorted(again.collect()) == sorted(expected.collect())
 
 
 def test_daily_pipeline_runs_every_step(spark, sf01, tmp_path):
