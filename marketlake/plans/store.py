@@ -36,16 +36,6 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
         return spark.conf.get("spark.checkpoint.dir", None)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory; set under the warehouse only when unset."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if not current:
-        sc.setCheckpointDir(warehouse_root(spark) + "/_checkpoints")
-        current = sc.getCheckpointDir()
-    return current
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{warehouse_root(spark)}/runs/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
