@@ -109,3 +109,25 @@ def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     for k in range(1, n):
         out = mix(out * _ODD + hashes[k : k + count])
     return out
+
+
+# Kinds of bytes that tell prose from tables, shouting and noise.
+SHAPES = ["capitals", "digits", "stops", "signs", "foreign", "spaces"]
+_KIND = np.full(256, len(SHAPES), np.uint8)
+_KIND[65:91] = 0
+_KIND[48:58] = 1
+_KIND[[ord(c) for c in ".,;:?'\"-()"]] = 2
+_KIND[[b for b in range(33, 127) if chr(b) not in ".,;:?'\"-()" and not chr(b).isalnum()]] = 3
+_KIND[128:] = 4
+_KIND[[9, 10, 11, 12, 13, 32]] = 5
+
+
+def byte_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each text the share of its bytes of each kind in ``SHAPES``, and its number of line feeds."""
+    data, at = text_bytes(texts)
+    kinds = _KIND.take(data)
+    counts = np.zeros((len(texts), len(SHAPES) + 1))
+    for i, (start, stop) in enumerate(zip(at[:-1], at[1:])):
+        counts[i] = np.bincount(kinds[start:stop], minlength=len(SHAPES) + 1)
+    feeds = np.searchsorted(np.flatnonzero(data == 10), at)
+    return counts[:, : len(SHAPES)] / np.maximum(np.diff(at), 1)[:, None], np.diff(feeds)
