@@ -1,8 +1,8 @@
 """Near-duplicate documents by exact Jaccard similarity of word n-gram sets.
 
 A grouped prefix join.  Every document's shingles are put in one global order,
-rarest first; two sets that are similar enough must share a shingle within a
-short prefix.  Documents with the same size and prefix form one group, so only
+rarest first; two sets that are similar enough must share ``COMMON`` shingles
+within a short prefix.  Documents with the same size and prefix form one group, so only
 group pairs are generated and filtered, and their members are expanded and
 compared exactly.
 
@@ -28,6 +28,8 @@ from marketlake.llm.words import ngrams, pieces, words
 
 CELL_BITS = 20
 PART_CELLS = 1 << 16
+COMMON = 3
+WANTED_BITS = 25
 PROFILE = "doc_id bigint, n_shingles bigint, set_id binary, group_id bigint, prefix array<int>"
 
 
@@ -90,7 +92,8 @@ def profiles(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 sizes, sets, groups, prefixes = [], [], [], []
                 for held in shingle_sets(piece.column("text"), size):
                     n = len(held)
-                    reach = n - (-(-percent * n // 100)) + 1 if n else 0
+                    least = -(-percent * n // 100)
+                    reach = n - least + min(COMMON, least)
                     order = np.argsort(popularity[(held >> np.uint64(64 - CELL_BITS)).astype(np.int64)], kind="stable")
                     prefix = held[order[:reach]]
                     sizes.append(n)
@@ -112,36 +115,58 @@ def profiles(documents: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _sets(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """The whole shingle sets of the documents in ``wanted(doc_id)``."""
+    """The whole shingle sets of the documents in ``wanted(doc_id)``, and of few others.
+
+    The ids go out as a bitmap of hashes, whose size is fixed, so that no text is moved.
+    """
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(1 << WANTED_BITS))
+    marks = wanted.select(cell.alias("cell")).groupBy(F.bitmap_bucket_number("cell").alias("bucket"))
+    marks = marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")).collect()
+    parts = {row.bucket: np.frombuffer(row.bits, np.uint8) for row in marks}
+    # Buckets count from 1, but cell 0 has a bucket of its own, 0 or 1.
+    width = 4096
+    bitmap = np.zeros(((1 << WANTED_BITS) // (8 * width) + 2, width), np.uint8)
+    for bucket, bits in parts.items():
+        bitmap[bucket] = bits
 
     def build(batches):
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            at = batch.column("at").to_numpy()
+            marked = bitmap[batch.column("bucket").to_numpy(), at >> 3] >> (at & 7).astype(np.uint8) & 1
+            for piece in pieces(batch.filter(pa.array(marked.astype(bool))), "text"):
                 held = list(shingle_sets(piece.column("text"), size))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([set_id(s) for s in held], pa.binary()), pa.array([s.view(np.int64) for s in held], pa.list_(pa.int64()))],
                     ["set_id", "shingles"],
                 )
 
-    texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text")
-    return stored(texts.mapInArrow(build, "set_id binary, shingles array<bigint>"), "shingles")
+    rows = documents.where("doc_id is not null").select("text", F.bitmap_bucket_number(cell).alias("bucket"), F.bitmap_bit_position(cell).alias("at"))
+    return stored(rows.mapInArrow(build, "set_id binary, shingles array<bigint>"), "shingles")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(documents: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of set ids whose sets are similar enough, compared in full."""
+    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    sets = _sets(documents, classes.join(ends, "set_id").select("doc_id"), size).join(ends, "set_id", "left_semi").dropDuplicates(["set_id"])
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
-    both = pairs.distinct().join(left, "a").join(right, "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - shared
-    return both.where(100 * shared >= percent * union).select("a", "b")
+    return stored(pairs.join(left, "a").join(right, "b").where(100 * shared >= percent * union).select("a", "b"), "links")
+
 
+def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
+    """Group pairs ``(g, h)`` that may hold a link, from one row ``(g, n, i, h, m, j)`` for each prefix shingle they share.
 
-def _may_link(a: str, b: str, percent: int):
-    """Whether sizes, and the positions of a first shared shingle, leave room for enough shared shingles."""
-    n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    room = F.least(n - F.col(f"{a}.pos"), m - F.col(f"{b}.pos"))
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * room >= percent * (n + m))
+    ``n, m`` are set sizes, ``i, j`` the shingle's places.  A link leaves room for enough
+    shared shingles after the first, and shares ``COMMON`` within the prefixes.
+    """
+    close = meetings.where(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
+    met = close.groupBy("g", "h").agg(F.count("*").alias("common"), F.min("i").alias("i"), F.min("j").alias("j"), F.min("n").alias("n"), F.min("m").alias("m"))
+    room = F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j"))
+    needed = F.least(F.lit(COMMON), F.ceil(percent * F.least("n", "m") / 100))
+    return met.where(((100 + percent) * room >= percent * (F.col("n") + F.col("m"))) & (F.col("common") >= needed)).select("g", "h")
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -161,49 +186,34 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         .agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("group_id").alias("group_id")),
         "classes",
     )
-    groups = classes.groupBy("group_id").agg(F.min("set_id").alias("head"), F.min("doc_id").alias("doc_id"), F.count("*").alias("members"))
+    groups = classes.groupBy("group_id").agg(F.min("set_id").alias("head"), F.min("doc_id").alias("doc_id"))
     prefixes = profile.select("doc_id", "group_id", "n_shingles", "prefix").join(groups.select("group_id", "doc_id"), ["group_id", "doc_id"], "left_semi")
     entries = prefixes.dropDuplicates(["group_id"]).select("group_id", "n_shingles", F.posexplode("prefix").alias("pos", "shingle"))
     leaders = entries.groupBy("shingle").agg(F.min(F.struct("pos", "n_shingles", "group_id")).alias("lead"), F.count("*").alias("groups")).where("groups > 1").drop("groups")
     shared = stored(entries.join(leaders, "shingle"), "entries")
 
-    members = classes.select("group_id", "set_id", "doc_id")
-    met = shared.select("group_id").distinct().union(groups.where("members > 1").select("group_id"))
-    sets = _sets(documents, members.join(met, "group_id", "left_semi").select("doc_id"), size)
-
     head = groups.select("group_id", "head")
-    to_lead = (
-        shared.select(F.struct("pos", "n_shingles", "group_id").alias("x"), F.col("lead").alias("y"))
-        .where(_may_link("x", "y", percent) & F.expr("x.group_id != y.group_id"))
-        .select(F.col("x.group_id").alias("group_id"), F.col("y.group_id").alias("to"))
-        .distinct()
+    to_lead = shared.where("group_id != lead.group_id").selectExpr(
+        "group_id g", "n_shingles n", "pos i", "lead.group_id h", "lead.n_shingles m", "lead.pos j"
     )
-    to_lead = to_lead.join(head, "group_id").select(F.col("head").alias("a"), F.col("to").alias("group_id")).join(head, "group_id").select("a", F.col("head").alias("b"))
-    in_group = members.join(head, "group_id").where("set_id != head").select(F.col("set_id").alias("a"), F.col("head").alias("b"))
-    links = stored(_linked(to_lead.union(in_group), sets, percent), "links")
+    to_lead = _candidates(to_lead, percent).join(head.toDF("g", "a"), "g").join(head.toDF("h", "b"), "h").select("a", "b")
+    in_group = classes.join(head, "group_id").where("set_id != head").select(F.col("set_id").alias("a"), F.col("head").alias("b"))
+    links = _linked(documents, classes, to_lead.union(in_group), size, percent)
     roots = components(links)
 
-    placed = stored(
-        members.join(met.distinct(), "group_id", "left_semi")
-        .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .select("group_id", "set_id", F.coalesce("root", "set_id").alias("root")),
-        "placed",
-    )
+    placed = classes.join(roots.toDF("set_id", "root"), "set_id", "left").select("group_id", "set_id", F.coalesce("root", "set_id").alias("root"))
+    placed = stored(placed, "placed")
     spread = placed.groupBy("group_id").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     entry = shared.join(spread, "group_id").select("shingle", "pos", "n_shingles", "group_id", "low", "high")
     mixed = entry.groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l != h").select("shingle")
     entry = entry.join(mixed, "shingle", "left_semi")
-    apart = F.expr("x.group_id < y.group_id and not (x.low = y.low and x.high = y.high and x.low = x.high)")
-    pairs = (
-        entry.alias("x").join(entry.alias("y"), F.expr("x.shingle = y.shingle") & apart & _may_link("x", "y", percent))
-        .select(F.col("x.group_id").alias("g"), F.col("y.group_id").alias("h"))
-        .union(spread.where("low != high").select("group_id", "group_id"))
-        .distinct()
-    )
-    left = placed.select(F.col("group_id").alias("g"), F.col("set_id").alias("a"), F.col("root").alias("root_a"))
-    right = placed.select(F.col("group_id").alias("h"), F.col("set_id").alias("b"), F.col("root").alias("root_b"))
-    open_pairs = pairs.join(left, "g").join(right, "h").where("root_a != root_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    late = stored(_linked(open_pairs, sets, percent), "links")
+    x, y = entry.toDF("shingle", "i", "n", "g", "low", "high"), entry.toDF("shingle", "j", "m", "h", "low_h", "high_h")
+    apart = F.expr("g < h and not (low = high and low_h = high_h and low = low_h)")
+    close = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+    apart_groups = _candidates(x.join(y, "shingle").where(apart & close), percent)
+    apart_groups = apart_groups.union(spread.where("low != high").select("group_id", "group_id"))
+    left, right = placed.toDF("g", "a", "root_a"), placed.toDF("h", "b", "root_b")
+    late = _linked(documents, classes, apart_groups.join(left, "g").join(right, "h").where("root_a != root_b").select("a", "b"), size, percent)
     if not late.isEmpty():
         roots = components(links.union(late))
 
