@@ -20,7 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from marketlake.llm.components import components
 from marketlake.llm.tables import stored
@@ -123,7 +123,6 @@ def _sets(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     marks = wanted.select(cell.alias("cell")).groupBy(F.bitmap_bucket_number("cell").alias("bucket"))
     marks = marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")).collect()
     parts = {row.bucket: np.frombuffer(row.bits, np.uint8) for row in marks}
-    # Buckets count from 1, but cell 0 has a bucket of its own, 0 or 1.
     width = 4096
     bitmap = np.zeros(((1 << WANTED_BITS) // (8 * width) + 2, width), np.uint8)
     for bucket, bits in parts.items():
@@ -156,17 +155,23 @@ def _linked(documents: DataFrame, classes: DataFrame, pairs: DataFrame, size: in
     return stored(pairs.join(left, "a").join(right, "b").where(100 * shared >= percent * union).select("a", "b"), "links")
 
 
+def _may_link(percent: int):
+    """Whether two groups that share a prefix shingle can be similar enough.
+
+    ``n, m`` are their set sizes, ``i, j`` the shingle's places and ``r, q`` how many
+    earlier ones could be shared at all.
+    """
+    room = F.least("r", "q") + F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j"))
+    return (100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & ((100 + percent) * room >= percent * (F.col("n") + F.col("m")))
+
+
 def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
-    """Group pairs ``(g, h)`` that may hold a link, from one row ``(g, n, i, h, m, j)`` for each prefix shingle they share.
+    """Group pairs ``(g, h)`` that may hold a link, from one row for each prefix shingle they share.
 
-    ``n, m`` are set sizes, ``i, j`` the shingle's places.  A link leaves room for enough
-    shared shingles after the first, and shares ``COMMON`` within the prefixes.
+    A link shares ``COMMON`` shingles within the prefixes, or all if the sets are smaller.
     """
-    close = meetings.where(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
-    met = close.groupBy("g", "h").agg(F.count("*").alias("common"), F.min("i").alias("i"), F.min("j").alias("j"), F.min("n").alias("n"), F.min("m").alias("m"))
-    room = F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j"))
-    needed = F.least(F.lit(COMMON), F.ceil(percent * F.least("n", "m") / 100))
-    return met.where(((100 + percent) * room >= percent * (F.col("n") + F.col("m"))) & (F.col("common") >= needed)).select("g", "h")
+    met = meetings.groupBy("g", "h").agg(F.count("*").alias("common"), F.min("n").alias("n"), F.min("m").alias("m"))
+    return met.where(F.col("common") >= F.least(F.lit(COMMON), F.ceil(percent * F.least("n", "m") / 100))).select("g", "h")
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -190,13 +195,15 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     prefixes = profile.select("doc_id", "group_id", "n_shingles", "prefix").join(groups.select("group_id", "doc_id"), ["group_id", "doc_id"], "left_semi")
     entries = prefixes.dropDuplicates(["group_id"]).select("group_id", "n_shingles", F.posexplode("prefix").alias("pos", "shingle"))
     leaders = entries.groupBy("shingle").agg(F.min(F.struct("pos", "n_shingles", "group_id")).alias("lead"), F.count("*").alias("groups")).where("groups > 1").drop("groups")
-    shared = stored(entries.join(leaders, "shingle"), "entries")
+    # ``before`` counts the shingles at lower places that any other group has in its prefix.
+    place = Window.partitionBy("group_id").orderBy("pos")
+    shared = stored(entries.join(leaders, "shingle").withColumn("before", F.row_number().over(place) - 1), "entries")
 
     head = groups.select("group_id", "head")
     to_lead = shared.where("group_id != lead.group_id").selectExpr(
-        "group_id g", "n_shingles n", "pos i", "lead.group_id h", "lead.n_shingles m", "lead.pos j"
+        "group_id g", "n_shingles n", "pos i", "before r", "lead.group_id h", "lead.n_shingles m", "lead.pos j", "before q"
     )
-    to_lead = _candidates(to_lead, percent).join(head.toDF("g", "a"), "g").join(head.toDF("h", "b"), "h").select("a", "b")
+    to_lead = _candidates(to_lead.where(_may_link(percent)), percent).join(head.toDF("g", "a"), "g").join(head.toDF("h", "b"), "h").select("a", "b")
     in_group = classes.join(head, "group_id").where("set_id != head").select(F.col("set_id").alias("a"), F.col("head").alias("b"))
     links = _linked(documents, classes, to_lead.union(in_group), size, percent)
     roots = components(links)
@@ -204,13 +211,12 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     placed = classes.join(roots.toDF("set_id", "root"), "set_id", "left").select("group_id", "set_id", F.coalesce("root", "set_id").alias("root"))
     placed = stored(placed, "placed")
     spread = placed.groupBy("group_id").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    entry = shared.join(spread, "group_id").select("shingle", "pos", "n_shingles", "group_id", "low", "high")
+    entry = shared.join(spread, "group_id").select("shingle", "pos", "before", "n_shingles", "group_id", "low", "high")
     mixed = entry.groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l != h").select("shingle")
     entry = entry.join(mixed, "shingle", "left_semi")
-    x, y = entry.toDF("shingle", "i", "n", "g", "low", "high"), entry.toDF("shingle", "j", "m", "h", "low_h", "high_h")
+    x, y = entry.toDF("shingle", "i", "r", "n", "g", "low", "high"), entry.toDF("shingle", "j", "q", "m", "h", "low_h", "high_h")
     apart = F.expr("g < h and not (low = high and low_h = high_h and low = low_h)")
-    close = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
-    apart_groups = _candidates(x.join(y, "shingle").where(apart & close), percent)
+    apart_groups = _candidates(x.join(y, "shingle").where(apart & _may_link(percent)), percent)
     apart_groups = apart_groups.union(spread.where("low != high").select("group_id", "group_id"))
     left, right = placed.toDF("g", "a", "root_a"), placed.toDF("h", "b", "root_b")
     late = _linked(documents, classes, apart_groups.join(left, "g").join(right, "h").where("root_a != root_b").select("a", "b"), size, percent)
