@@ -34,6 +34,9 @@ def jobs() -> dict:
 
 
 def _value(text: str):
+    """A number or date where the text is written as one; codes such as 0050 stay text."""
+    if text.isdigit() and text != str(int(text)):
+        return text
     for parse in (int, float):
         try:
             return parse(text)

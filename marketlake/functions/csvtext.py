@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 BOM = "﻿"  # UTF-8 byte-order mark as decoded text
 LINE_BREAK = r"\r\n|\r|\n"
-# One cell: a quoted string (with doubled quotes inside) or any run of non-commas,
-# preceded by the start of the line or a comma.
-CELL_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One cell after its comma: a quoted string (with doubled quotes inside) or any run of
+# non-commas.  Runs are possessive, so that a cell's length costs no stack.
+CELL_PATTERN = r',("[^"]*+"(?:"[^"]*+")*+|[^,]*+)'
 
 
 def body_lines(body: Column) -> Column:
@@ -25,4 +25,4 @@ def body_lines(body: Column) -> Column:
 
 def split_cells(line: Column) -> Column:
     """Raw cells of one CSV line (quotes still attached)."""
-    return F.regexp_extract_all(line, F.lit(CELL_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL_PATTERN), 1)

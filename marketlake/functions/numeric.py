@@ -48,13 +48,13 @@ def ratio_round(
 
     ``num`` and ``den`` are decimals (or integers) with at most ``num_scale`` and
     ``den_scale`` fractional digits.  The result is ``decimal(precision, out_scale)``
-    and NULL when either side is NULL or ``den`` is 0.
+    and NULL when either side is NULL, ``den`` is 0 or the ratio does not fit.
     """
     num, den = _c(num), _c(den)
     n = _units(num, num_scale) * F.lit(factor * 10 ** (den_scale + out_scale))
     d = _units(den, den_scale) * F.lit(10**num_scale)
     q = rounded_quotient(n, d)
-    return (q.cast("decimal(38,0)") / F.lit(10**out_scale)).cast(f"decimal({precision},{out_scale})")
+    return (q.cast("decimal(38,0)") / F.lit(10**out_scale)).try_cast(f"decimal({precision},{out_scale})")
 
 
 def pct_change(cur: Column, prev: Column, *, scale: int = 2, precision: int = 10) -> Column:

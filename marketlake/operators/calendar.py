@@ -147,7 +147,7 @@ def period_coverage(
         F.countDistinct("stock_code").alias("stocks")
     ).withColumn("period_type", F.lit("month"))
     q_month = (F.substring(F.col("quarter"), 2, 1).try_cast("int") - 1) * 3 + 1
-    quarter_counts = margin_rows.groupBy(
+    quarter_counts = margin_rows.where(F.col("quarter").rlike("^Q[1-4]$")).groupBy(
         F.make_date(F.col("year"), q_month, F.lit(1)).alias("period_start")
     ).agg(F.countDistinct("stock_code").alias("stocks")).withColumn("period_type", F.lit("quarter"))
     counts = day_counts.unionByName(month_counts).unionByName(quarter_counts)

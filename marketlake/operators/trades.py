@@ -121,7 +121,9 @@ def trade_bar_reconciliation(trades: DataFrame, bars: DataFrame) -> DataFrame:
     j = levels.join(b, ["stock_code", "trade_date"])
     outside = (F.col("price") < F.col("low")) | (F.col("price") > F.col("high"))
     p, lo, hi = (F.col(c).cast("double") for c in ("price", "low", "high"))
-    excess = F.when(F.col("price") > F.col("high"), (p - hi) / hi * 100).when(F.col("price") < F.col("low"), (lo - p) / lo * 100)
+    excess = F.when(F.col("price") > F.col("high"), F.try_divide(p - hi, hi) * 100).when(
+        F.col("price") < F.col("low"), F.try_divide(lo - p, lo) * 100
+    )
     return j.groupBy("stock_code", "trade_date").agg(
         F.sum("n").cast("bigint").alias("trades"),
         F.sum(F.when(outside, F.col("n")).otherwise(0)).cast("bigint").alias("outside"),
@@ -201,7 +203,8 @@ def activity_sessions(trades: DataFrame, gap: str = SESSION_GAP, bucket: str = "
 
     t2 = t1.join(carry, ["symbol", "bucket"])
     start_ts = F.when(F.col("prev_in").isNull(), F.when(F.col("first_is_start"), F.col("traded_at"))).otherwise(inner_start)
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # By range: trades at the same instant share one session start.
+    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     t3 = t2.withColumn("start_in", F.max(start_ts).over(running))
     sessions = t3.withColumn("session_start", F.coalesce("start_in", "carried_start"))
     return sessions.groupBy("symbol", "session_start").agg(

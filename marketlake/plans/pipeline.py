@@ -50,7 +50,7 @@ def daily_pipeline(spark: SparkSession, root: str, dates: Iterable | None = None
             steps.append((name, "ok", None))
         except Exception as exc:
             log.exception("daily_pipeline step %s failed", name)
-            steps.append((name, "failed", f"{type(exc).__name__}: {exc}"[:2000]))
+            steps.append((name, "failed", f"{type(exc).__name__}: {exc}"))
 
     bars_path = f"{run}/daily_kline"
 

@@ -24,7 +24,7 @@ from marketlake.plans.loads import BAR_COLUMNS, BAR_KEYS, BAR_MEASURES, DEFAULT_
 from marketlake.plans.store import new_run_dir
 from marketlake.sources import quotes
 from marketlake.streaming.versions import PartitionVersions
-from marketlake.tables import read_table, schema_of
+from marketlake.tables import read_table, schema_of, stream_path
 
 ORDER = [f"__ord_{c}" for c in quotes.ORDER_COLUMNS]
 
@@ -69,16 +69,15 @@ def _month(col: str = "trade_date"):
 
 def run_quote_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     base_bars: DataFrame,
     table_root: str,
     checkpoint: str,
     *,
-    glob: str | None = None,
     load_time=DEFAULT_LOAD_TIME,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Process every payload file available under ``source_dir`` and stop; returns the bars table.
+    """Process every payload file of ``source``, one file or a folder of them, and stop; returns the bars table.
 
     The bars table is partitioned by month; each micro-batch reads and
     rewrites only the months its payloads touch.
@@ -89,11 +88,9 @@ def run_quote_stream(
         months = [r["month"] for r in base.select("month").distinct().collect()]
         table.replace(base, 0, months)
     reader = spark.readStream.schema(schema_of("daily_payloads"))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir).where(F.col("feed").isin(*quotes.QUOTE_FEEDS))
+    stream = reader.parquet(source).where(F.col("feed").isin(*quotes.QUOTE_FEEDS))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -121,6 +118,6 @@ def incremental_quote_stream(spark: SparkSession, root: str, load_time=DEFAULT_L
     """Stream the landed quote payloads under ``root`` into the stored bars, then return the bars."""
     run = out or new_run_dir(spark, "incremental_quote_stream")
     return run_quote_stream(
-        spark, root, read_table(spark, root, "price_bars"), f"{run}/daily_kline", f"{run}/checkpoint",
-        glob="daily_payloads.parquet", load_time=load_time,
+        spark, stream_path(root, "daily_payloads"), read_table(spark, root, "price_bars"), f"{run}/daily_kline",
+        f"{run}/checkpoint", load_time=load_time,
     )

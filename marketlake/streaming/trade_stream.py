@@ -26,20 +26,18 @@ from marketlake.functions.cells import clean_cell
 from marketlake.operators import trades as trade_ops
 from marketlake.plans.store import new_run_dir
 from marketlake.streaming.versions import AppendLog, PartitionVersions, VersionedTable
-from marketlake.tables import schema_of
+from marketlake.tables import schema_of, stream_path
 
 MINUTE_BAR_COLUMNS = ["symbol", "minute_start", "open", "high", "low", "close", "volume", "trades"]
 SESSION_COLUMNS = ["symbol", "session_start", "session_end", "trades", "volume"]
 
 
-def _raw_trade_stream(spark: SparkSession, source_dir: str, glob: str | None,
-                      max_files_per_trigger: int | None) -> DataFrame:
+def _raw_trade_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Trades as their files arrive; ``source`` is one file or a folder of part files."""
     reader = spark.readStream.schema(schema_of("stock_trades"))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir).withColumn("symbol", clean_cell(F.col("symbol")))
+    return reader.parquet(source).withColumn("symbol", clean_cell(F.col("symbol")))
 
 
 TRADE_STORE_SCHEMA = (
@@ -74,9 +72,9 @@ def _store_new_trades(spark: SparkSession, store: AppendLog, batch: DataFrame, b
     return store.read().where(F.col("batch_id") == batch_id)
 
 
-def run_minute_bars(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, *, glob: str | None = None,
+def run_minute_bars(spark: SparkSession, source: str, out_dir: str, checkpoint: str, *,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    trades = _raw_trade_stream(spark, source_dir, glob, max_files_per_trigger).select(
+    trades = _raw_trade_stream(spark, source, max_files_per_trigger).select(
         "trade_id", "symbol", "traded_at", "price", "quantity"
     )
     store = AppendLog(spark, f"{out_dir}/trades", TRADE_ROWS_SCHEMA)
@@ -104,7 +102,7 @@ def run_minute_bars(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
 def intraday_minute_bars_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream the trades under ``root`` into one-minute bars and return the final bars."""
     run = out or new_run_dir(spark, "intraday_minute_bars_stream")
-    return run_minute_bars(spark, root, f"{run}/minute_bars", f"{run}/checkpoint", glob="stock_trades.parquet")
+    return run_minute_bars(spark, stream_path(root, "stock_trades"), f"{run}/minute_bars", f"{run}/checkpoint")
 
 
 def refresh_sessions(current: DataFrame | None, stored_trades: DataFrame, new_trades: DataFrame,
@@ -140,9 +138,9 @@ def refresh_sessions(current: DataFrame | None, stored_trades: DataFrame, new_tr
     return fresh if current_kept is None else current_kept.unionByName(fresh)
 
 
-def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, *, glob: str | None = None,
+def run_sessions(spark: SparkSession, source: str, out_dir: str, checkpoint: str, *,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    trades = _raw_trade_stream(spark, source_dir, glob, max_files_per_trigger).select(
+    trades = _raw_trade_stream(spark, source, max_files_per_trigger).select(
         "trade_id", "symbol", "traded_at", "quantity"
     )
     store = AppendLog(spark, f"{out_dir}/trades", TRADE_STORE_SCHEMA)
@@ -167,4 +165,4 @@ def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint:
 def trade_activity_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream the trades under ``root`` into activity sessions and return the final sessions."""
     run = out or new_run_dir(spark, "trade_activity_sessions")
-    return run_sessions(spark, root, f"{run}/sessions", f"{run}/checkpoint", glob="stock_trades.parquet")
+    return run_sessions(spark, stream_path(root, "stock_trades"), f"{run}/sessions", f"{run}/checkpoint")

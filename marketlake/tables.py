@@ -91,6 +91,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """A path that a file stream can read whether the table is one file or a folder of part files.
+
+    File streams refuse the plain path of a single file, but not a pattern that matches it.
+    """
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed or stored table under ``root`` with its declared schema."""
     return spark.read.schema(schema_of(name)).parquet(table_path(root, name))
