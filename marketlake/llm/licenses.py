@@ -62,6 +62,11 @@ PLAIN = np.arange(256, dtype=np.uint8)
 PLAIN[[b for b in range(128) if not chr(b).isalnum() and b != 10]] = 32
 
 
+def scale(words):
+    """What a passage's added weights are divided by; other words around a notice do not weaken it."""
+    return np.sqrt(np.clip(words, 1, 8))
+
+
 @dataclass
 class LicenseModel:
     """Weights per hashed feature and family, none being the last, and the temperature that calibrates them."""
@@ -71,7 +76,7 @@ class LicenseModel:
     temperature: float
 
     def chances(self, sums: np.ndarray, words: np.ndarray) -> np.ndarray:
-        logits = (sums / np.sqrt(np.maximum(words, 1))[:, None] + self.bias) / self.temperature
+        logits = (sums / scale(words)[:, None] + self.bias) / self.temperature
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
@@ -125,7 +130,7 @@ def fit(others: list[str], rounds: int = 300, rate: float = 2.0) -> LicenseModel
     matrix = np.zeros((len(rows), len(used)))
     for i, row in enumerate(rows):
         known = row[np.isin(row, used)]
-        np.add.at(matrix[i], np.searchsorted(used, known), 1 / np.sqrt(max(1, (len(row) + 1) // 2)))
+        np.add.at(matrix[i], np.searchsorted(used, known), 1 / scale((len(row) + 1) // 2))
     wanted = np.eye(len(FAMILIES) + 1)[labels]
     held = np.arange(len(rows)) % 5 == 0
     balance = np.where(np.array(labels) == len(FAMILIES), (~wanted[:, -1].astype(bool)).sum() / max(1, wanted[:, -1].sum()), 1.0)[:, None]
@@ -136,9 +141,9 @@ def fit(others: list[str], rounds: int = 300, rate: float = 2.0) -> LicenseModel
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
-    seen, target, scale = matrix[~held], wanted[~held], balance[~held]
+    seen, target, weight = matrix[~held], wanted[~held], balance[~held]
     for _ in range(rounds):
-        slope = (target - chances(seen)) * scale / scale.sum()
+        slope = (target - chances(seen)) * weight / weight.sum()
         weights += rate * len(FAMILIES) * (seen.T @ slope) - 1e-4 * weights
         bias += rate * slope.sum(axis=0)
     loss = lambda t: -(balance[held] * wanted[held] * np.log(chances(matrix[held], t) + 1e-12)).sum()
