@@ -153,14 +153,16 @@ def fit(others: list[str], rounds: int = 300, rate: float = 2.0) -> LicenseModel
 
 
 def train(documents: DataFrame, most_passages: int = 2000) -> LicenseModel:
-    """Train against passages of ``documents``: the first words of at most ``most_passages`` texts picked by hash.
+    """Train against passages of ``documents``: the first words of at most ``most_passages`` texts, one for each range of hashes.
 
     Texts with words used in notices may hold one and are left out of the training, not of the search.
     """
     said = F.lower(F.substring("text", 1, 300))
     rows = documents.select(said.alias("said")).where("said is not null and not said rlike 'licen|copyright|rights|permi|redistrib|spdx|unauthori'")
-    picked = rows.orderBy(F.xxhash64("said"), "said").limit(most_passages).collect()
-    return fit([row.said for row in picked])
+    hashed_text = F.xxhash64("said")
+    picked = rows.groupBy(F.pmod(hashed_text, F.lit(most_passages))).agg(F.min_by("said", hashed_text).alias("said")).collect()
+    # The order in which rows arrive must not change the model.
+    return fit(sorted(row.said for row in picked))
 
 
 TEMPLATES = [[set("".join(c.lower() if c.isalnum() else " " for c in n).split()) for n in notices] for notices in NOTICES.values()]
