@@ -65,6 +65,7 @@ def merge_touched_partitions(
     partition_of: Column,
     insert_defaults: Mapping[str, Column] | None = None,
     replace_when: Column | None = None,
+    touched: Sequence | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge restricted to the partitions (e.g. months) the batch touches.
 
@@ -72,8 +73,13 @@ def merge_touched_partitions(
     Returns ``(merged_touched, untouched)``: only target rows in touched
     partitions take part in the keyed join; the rest pass through an
     anti-join against the small list of touched partitions, so the bulk of a
-    long history is neither shuffled nor rewritten.
+    long history is neither shuffled nor rewritten.  A caller that knows the
+    touched partitions passes them as ``touched``; the target is then split by
+    a plain filter.
     """
+    if touched is not None:
+        hit = F.coalesce(partition_of.isin(list(touched)), F.lit(False))
+        return merge_by_key(target.where(hit), batch, keys, update_cols, insert_defaults, replace_when), target.where(~hit)
     part = "__partition"
     touched = batch.select(partition_of.alias(part)).distinct()
     t = target.withColumn(part, partition_of)

@@ -382,9 +382,9 @@ def stock_gap_audit(bars: DataFrame) -> DataFrame:
 
     Market days are numbered once; a stock's gap between two consecutive bars
     is then the difference of their numbers minus one, so no calendar is
-    expanded per stock.
+    expanded per stock.  The calendar has one row per day, so it is broadcast.
     """
-    indexed = bars.select("stock_code", "trade_date").join(market_days(bars), "trade_date")
+    indexed = bars.select("stock_code", "trade_date").join(F.broadcast(market_days(bars)), "trade_date")
     w = Window.partitionBy("stock_code").orderBy("trade_date")
     gaps = indexed.select(
         "stock_code", "trade_date", "day_index",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import pct_change, ratio_round
-from marketlake.operators.prices import _date
+from marketlake.operators.prices import DAILY_CHANGE_SQL, _date
 
 DEPOSITARY_RECEIPTS = "存託憑證"  # industry label of depositary receipts
 PURGED_SECTOR_CODES = ("10", "17", "98")  # sector codes removed by the cleanup migration
@@ -354,6 +354,20 @@ REBUILD_SECTOR_HISTORY_SQL = _SECTOR_BARS_SQL.format(
     extra_industry="AND s.industry <> '存託憑證'", extra_bar="AND b.close > 0", extra_change=""
 )
 
+SECTOR_DAILY_SQL = f"""
+SELECT b.sector_code, c.name AS sector_name, b.trade_date, b.open_price, b.high_price, b.low_price, b.close_price,
+       b.volume, b.amount, b.change_pct
+FROM ({REBUILD_SECTOR_HISTORY_SQL}) b LEFT JOIN sector_codes c ON c.code = b.sector_code
+"""
+
+SECTOR_RELATIVE_STRENGTH_SQL = f"""
+SELECT d.stock_code, d.trade_date, c.code AS sector_code, d.change_percent AS stock_change_pct,
+       b.change_pct AS sector_change_pct, round(d.change_percent - b.change_pct, 2) AS relative_pct
+FROM ({DAILY_CHANGE_SQL}) d JOIN listed_stocks s USING (stock_code) JOIN sector_codes c ON s.industry = c.name
+JOIN ({REBUILD_SECTOR_HISTORY_SQL}) b ON b.sector_code = c.code AND b.trade_date = d.trade_date
+WHERE s.industry <> ''
+"""
+
 SECTOR_RETURN_CORRELATION_SQL = """
 WITH m AS (
   SELECT s.stock_code, c.code AS sector_code FROM listed_stocks s JOIN sector_codes c ON s.industry = c.name

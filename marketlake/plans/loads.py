@@ -24,7 +24,8 @@ from marketlake.operators.prices import _date
 from marketlake.plans.store import append_table, new_run_dir, spread_for_write, write_table
 from marketlake.sources import index_bars as idx
 from marketlake.sources import quarterly, quotes, revenue, statements
-from marketlake.tables import empty_table, read_table, schema_of
+from marketlake.streaming.versions import PartitionVersions, VersionedTable
+from marketlake.tables import DERIVED_SCHEMAS, empty_table, read_table, schema_of
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +43,42 @@ def _read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
 
+def _new_version() -> int:
+    return int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
+
+
+def _merge_table(spark: SparkSession, name: str, batch: DataFrame, keys: list[str], updates: list[str], run: str,
+                 table_path: str | None, insert_defaults=None) -> DataFrame:
+    """Merge a batch into the stored table ``name`` and return the table.
+
+    ``table_path`` is where the table is kept from load to load; each load
+    commits a new version, of the touched months only if rows have a trade
+    date.  Without it the merge starts empty and writes to the run folder.
+    """
+    columns, monthly = schema_of(name).names, "trade_date" in schema_of(name).names
+
+    def merged_into(target: DataFrame) -> DataFrame:
+        merged = merge.merge_by_key(target.select(*columns), batch, keys, updates, insert_defaults)
+        return merged.select("*", _month()) if monthly else merged
+
+    if table_path is None:
+        write_table(merged_into(empty_table(spark, name)), f"{run}/{name}", ["month"] if monthly else None)
+        return _read_back(spark, f"{run}/{name}", columns)
+    write_table(batch, f"{run}/{name}_batch")
+    batch = spark.read.parquet(f"{run}/{name}_batch")
+    if monthly:
+        months_table = PartitionVersions(spark, table_path, f"{DERIVED_SCHEMAS[name]}, month string", "month")
+        batch = batch.where(F.col("trade_date").isNotNull())
+        months = [r["month"] for r in batch.select(_month()).distinct().collect()]
+        if months:
+            months_table.replace(merged_into(months_table.current(months)), _new_version(), months)
+        return months_table.current().select(*columns)
+    table = VersionedTable(spark, table_path)
+    current = table.current()
+    table.commit(merged_into(empty_table(spark, name) if current is None else current), _new_version())
+    return table.current().select(*columns)
+
+
 def sector_prefix(code):
     """First two characters of a code, or '00' when it is shorter."""
     return F.when(F.length(code) >= 2, F.substring(code, 1, 2)).otherwise(F.lit("00"))
@@ -54,9 +91,13 @@ def _quote_merge_parts(target: DataFrame, payloads: DataFrame, load_time, parsed
         F.col("reason").isNull()
     )
     batch = quotes.latest_per_key(valid, BAR_KEYS, BAR_MEASURES).select(*BAR_KEYS, *BAR_MEASURES)
+    # Written rows are cheap to read twice: find the touched months first (bounded by the calendar).
+    month = F.trunc("trade_date", "month")
+    touched = None if parsed is None else [r[0] for r in valid.select(month).distinct().collect() if r[0]]
     return merge.merge_touched_partitions(
         target.select(*BAR_COLUMNS), batch, BAR_KEYS, BAR_MEASURES,
-        partition_of=F.trunc("trade_date", "month"),
+        partition_of=month,
+        touched=touched,
         insert_defaults={
             "sector_code": sector_prefix(F.col("stock_code")),
             "created_at": F.lit(load_time).cast("timestamp_ntz"),
@@ -85,8 +126,6 @@ BARS_TABLE_SCHEMA = (
 
 def bars_table(spark: SparkSession, table_path: str):
     """A month-partitioned bars table whose loads replace only the months they touch (never deleting)."""
-    from marketlake.streaming.versions import PartitionVersions
-
     return PartitionVersions(spark, table_path, BARS_TABLE_SCHEMA, "month")
 
 
@@ -111,7 +150,7 @@ def load_daily_quotes(spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIM
         ),
         f"{run}/quote_quarantine",
     )
-    append_table(audits.load_log_rows(quotes.payload_valid_counts(payloads.where(F.col("feed").isin(*quotes.QUOTE_FEEDS))), load_time),
+    append_table(audits.load_log_rows(quotes.payload_valid_counts(payloads.where(F.col("feed").isin(*quotes.QUOTE_FEEDS)), parsed), load_time),
                  f"{run}/fetch_log")
     if table_path is None:
         merged = merge_quotes(read_table(spark, root, "price_bars"), payloads, load_time, parsed=parsed)
@@ -123,7 +162,7 @@ def load_daily_quotes(spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIM
     if months:
         current = table.current(months).select(*BAR_COLUMNS)
         touched, _ = _quote_merge_parts(current, payloads, load_time, parsed)
-        next_version = version if version is not None else int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
+        next_version = version if version is not None else _new_version()
         table.replace(touched.select(*BAR_COLUMNS, _month()), next_version, months)
     return table.current().select(*BAR_COLUMNS)
 
@@ -158,7 +197,7 @@ def register_new_stocks(spark: SparkSession, root: str, as_of="2026-05-15", out:
 
 # ---- institutional flows ------------------------------------------------
 
-def load_institutional_flows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def load_institutional_flows(spark: SparkSession, root: str, out: str | None = None, table_path: str | None = None) -> DataFrame:
     """Parse INST_ALL payloads, quarantine rejects and merge net flows into the flows table."""
     run = out or new_run_dir(spark, "load_institutional_flows")
     payloads = read_table(spark, root, "daily_payloads")
@@ -169,14 +208,12 @@ def load_institutional_flows(spark: SparkSession, root: str, out: str | None = N
     batch = quotes.latest_per_key(parsed.where(F.col("reason").isNull()), BAR_KEYS, quotes.FLOW_COLUMNS).select(
         *BAR_KEYS, *quotes.FLOW_COLUMNS
     )
-    merged = merge.merge_by_key(empty_table(spark, "institutional_investors"), batch, BAR_KEYS, quotes.FLOW_COLUMNS)
-    write_table(merged.select("*", _month()), f"{run}/institutional_investors", ["month"])
-    return _read_back(spark, f"{run}/institutional_investors", BAR_KEYS + quotes.FLOW_COLUMNS)
+    return _merge_table(spark, "institutional_investors", batch, BAR_KEYS, quotes.FLOW_COLUMNS, run, table_path)
 
 
 # ---- monthly revenue ----------------------------------------------------
 
-def load_monthly_revenue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def load_monthly_revenue(spark: SparkSession, root: str, out: str | None = None, table_path: str | None = None) -> DataFrame:
     """Parse listed-market revenue files, merge by (stock, month) and sync industries into the master."""
     run = out or new_run_dir(spark, "load_monthly_revenue")
     files = read_table(spark, root, "revenue_files").where(F.col("market") == "TSE")
@@ -187,8 +224,7 @@ def load_monthly_revenue(spark: SparkSession, root: str, out: str | None = None)
     valid = parsed.where(F.col("reason").isNull())
     keys = ["stock_code", "year_month"]
     batch = quotes.latest_per_key(valid, keys, revenue.REVENUE_COLUMNS[2:], revenue.FILE_ORDER).select(*revenue.REVENUE_COLUMNS)
-    merged = merge.merge_by_key(empty_table(spark, "monthly_revenue"), batch, keys, revenue.REVENUE_COLUMNS[2:])
-    write_table(merged, f"{run}/monthly_revenue")
+    stored = _merge_table(spark, "monthly_revenue", batch, keys, revenue.REVENUE_COLUMNS[2:], run, table_path)
 
     order = F.struct(*[F.col(c) for c in revenue.FILE_ORDER])
     feed = valid.where(F.col("industry") != "").groupBy("stock_code").agg(F.max_by("industry", order).alias("feed_industry"))
@@ -196,7 +232,7 @@ def load_monthly_revenue(spark: SparkSession, root: str, out: str | None = None)
     write_table(synced, f"{run}/listed_stocks")
     changed = spark.read.parquet(f"{run}/listed_stocks").where("changed").count()
     log.info("load_monthly_revenue: %d industries changed", changed)
-    return _read_back(spark, f"{run}/monthly_revenue", revenue.REVENUE_COLUMNS)
+    return stored.select(*revenue.REVENUE_COLUMNS)
 
 
 def sync_stock_industry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -212,29 +248,27 @@ def sync_stock_industry(spark: SparkSession, root: str, out: str | None = None)
 
 # ---- quarterly ----------------------------------------------------------
 
-def load_quarterly_filings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def load_quarterly_filings(spark: SparkSession, root: str, out: str | None = None, table_path: str | None = None) -> DataFrame:
     """Parse margin and EPS files, join per stock and quarter and merge into quarterly profit."""
     run = out or new_run_dir(spark, "load_quarterly_filings")
     files = read_table(spark, root, "quarterly_files")
     write_table(quarterly.quarterly_rejects(files), f"{run}/quarterly_quarantine")
     batch = quarterly.quarterly_filings(files)
     keys = ["stock_code", "year", "quarter"]
-    merged = merge.merge_by_key(empty_table(spark, "quarterly_profit"), batch, keys, quarterly.QUARTERLY_COLUMNS[3:])
-    write_table(merged, f"{run}/quarterly_profit")
-    return _read_back(spark, f"{run}/quarterly_profit", quarterly.QUARTERLY_COLUMNS)
+    stored = _merge_table(spark, "quarterly_profit", batch, keys, quarterly.QUARTERLY_COLUMNS[3:], run, table_path)
+    return stored.select(*quarterly.QUARTERLY_COLUMNS)
 
 
 def backfill_quarterly_statements(spark: SparkSession, root: str, revenue_scale: int = 1,
-                                  out: str | None = None) -> DataFrame:
+                                  out: str | None = None, table_path: str | None = None) -> DataFrame:
     """Statement payloads -> quarterly rows merged into quarterly profit, leaving stock_name alone."""
     run = out or new_run_dir(spark, "backfill_quarterly_statements")
     payloads = read_table(spark, root, "statement_payloads")
     rows = statements.statement_rows(payloads, revenue_scale)
     keys = ["stock_code", "year", "quarter"]
     updates = ["revenue", "gross_margin", "operating_margin", "pretax_margin", "aftertax_margin", "eps"]
-    merged = merge.merge_by_key(empty_table(spark, "quarterly_profit"), rows.drop("stock_name"), keys, updates)
-    write_table(merged, f"{run}/quarterly_profit")
-    result = _read_back(spark, f"{run}/quarterly_profit", quarterly.QUARTERLY_COLUMNS)
+    stored = _merge_table(spark, "quarterly_profit", rows.drop("stock_name"), keys, updates, run, table_path)
+    result = stored.select(*quarterly.QUARTERLY_COLUMNS)
     write_table(statements.statement_load_summary(payloads, result), f"{run}/load_summary")
     return result
 
@@ -266,19 +300,17 @@ SECTOR_COLUMNS = [
 ]
 
 
-def daily_sector_bars(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def daily_sector_bars(spark: SparkSession, root: str, out: str | None = None, table_path: str | None = None) -> DataFrame:
     """Volume-weighted sector bars per day merged into the (initially empty) sector bars."""
     run = out or new_run_dir(spark, "daily_sector_bars")
     batch = sectors.daily_sector_bars(
         read_table(spark, root, "price_bars"), read_table(spark, root, "listed_stocks"), read_table(spark, root, "sector_codes")
     )
-    merged = merge.merge_by_key(
-        empty_table(spark, "sector_kline"), batch, ["sector_code", "trade_date"],
-        ["open_price", "high_price", "low_price", "close_price", "volume", "change_pct"],
+    return _merge_table(
+        spark, "sector_kline", batch, ["sector_code", "trade_date"],
+        ["open_price", "high_price", "low_price", "close_price", "volume", "change_pct"], run, table_path,
         insert_defaults={"amount": merge.batch_col("amount"), "trades": merge.batch_col("trades")},
     )
-    write_table(merged.select("*", _month()), f"{run}/sector_kline", ["month"])
-    return _read_back(spark, f"{run}/sector_kline", SECTOR_COLUMNS)
 
 
 def rebuild_sector_history(spark: SparkSession, root: str, out: str | None = None,
@@ -364,11 +396,13 @@ def refresh_rankings_after_corrections(spark: SparkSession, root: str, load_time
     run = out or new_run_dir(spark, "refresh_rankings_after_corrections")
     stocks = read_table(spark, root, "listed_stocks")
     before = read_table(spark, root, "price_bars")
-    write_table(merge_quotes(before, read_table(spark, root, "daily_payloads"), load_time).select(*BAR_COLUMNS, _month()),
+    payloads = read_table(spark, root, "daily_payloads")
+    write_table(quotes.validate_quotes(quotes.quote_rows(payloads)), f"{run}/parsed_quotes")
+    parsed = spark.read.parquet(f"{run}/parsed_quotes")
+    write_table(merge_quotes(before, payloads, load_time, parsed).select(*BAR_COLUMNS, _month()),
                 f"{run}/daily_kline", ["month"])
     after = spark.read.parquet(f"{run}/daily_kline").select(*BAR_COLUMNS)
-    valid = quotes.validate_quotes(quotes.quote_rows(read_table(spark, root, "daily_payloads"))).where(F.col("reason").isNull())
-    batch = quotes.latest_per_key(valid, BAR_KEYS, BAR_MEASURES).select(*BAR_KEYS, *BAR_MEASURES)
+    batch = quotes.latest_per_key(parsed.where(F.col("reason").isNull()), BAR_KEYS, BAR_MEASURES).select(*BAR_KEYS, *BAR_MEASURES)
     start = movers.earliest_batch_change(before, batch)
     write_table(movers.refresh_rankings(before, after, stocks, start=start), f"{run}/refreshed")
     refreshed = spark.read.parquet(f"{run}/refreshed").select(*RANK_COLUMNS)

@@ -55,7 +55,9 @@ def daily_pipeline(spark: SparkSession, root: str, dates: Iterable | None = None
     bars_path = f"{run}/daily_kline"
 
     def load_bars():
-        merged = loads.merge_quotes(read_table(spark, root, "price_bars"), payloads, load_time)
+        write_table(quotes.validate_quotes(quotes.quote_rows(payloads)), f"{run}/parsed_quotes")
+        parsed = spark.read.parquet(f"{run}/parsed_quotes")
+        merged = loads.merge_quotes(read_table(spark, root, "price_bars"), payloads, load_time, parsed)
         write_table(merged.select(*loads.BAR_COLUMNS, F.date_format("trade_date", "yyyy-MM").alias("month")),
                     bars_path, ["month"])
 

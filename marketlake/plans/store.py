@@ -14,6 +14,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "spark.marketlake.warehouse"
 
@@ -41,14 +42,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{warehouse_root(spark)}/runs/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def spread_for_write(df: DataFrame, column: str) -> DataFrame:
+def spread_for_write(df: DataFrame, column: str, values: int | None = None) -> DataFrame:
     """Hash-distribute rows on a partition column over the session's shuffle width.
 
     With an explicit count the writers stay parallel; left to adaptive
     coalescing, a small table with many partition folders would be written by
-    a single task, one folder after another.
+    a single task, one folder after another.  ``values`` says how many values
+    the column has; where they are fewer than the writers, the rows of each
+    value are dealt over several, so that no task writes a whole month alone.
     """
     width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if values and values < width:
+        return df.repartition(width, F.col(column), F.pmod(F.xxhash64(*df.columns), F.lit(-(-width // values))))
     return df.repartition(width, column)
 
 

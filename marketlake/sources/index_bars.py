@@ -100,7 +100,8 @@ def stock_vs_index_change(changes: DataFrame, index_bars: DataFrame, symbol: str
     idx = index_daily_change(index_bars.where(F.col("symbol") == symbol)).select(
         "trade_date", F.col("change_pct").alias("index_change_pct")
     )
-    return changes.join(idx, "trade_date").select(
+    # One row per trading day, whatever the number of stocks.
+    return changes.join(F.broadcast(idx), "trade_date").select(
         "stock_code", "trade_date", "change_percent", "index_change_pct",
         (F.col("change_percent") - F.col("index_change_pct")).cast("decimal(10,2)").alias("excess_pct"),
     )

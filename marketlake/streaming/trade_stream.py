@@ -68,7 +68,7 @@ def _store_new_trades(spark: SparkSession, store: AppendLog, batch: DataFrame, b
         months = [r["trade_month"] for r in rows.select("trade_month").distinct().collect()]
         seen = store.read().where(F.col("trade_month").isin(months)).select("trade_id")
         fresh = rows.join(seen, "trade_id", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        store.append(fresh.select(*columns), batch_id, partition_by=["trade_month"])
+        store.append(fresh.select(*columns), batch_id, partition_by=["trade_month"], values=len(months))
     return store.read().where(F.col("batch_id") == batch_id)
 
 

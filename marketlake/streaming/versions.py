@@ -95,12 +95,13 @@ class AppendLog:
         table = self.spark.read.schema(f"{self.schema}, attempt string").parquet(self.data)
         return table.where(F.col("attempt").isin(attempts)).drop("attempt")
 
-    def append(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> None:
+    def append(self, df: DataFrame, version: int, partition_by: list[str] | None = None, values: int | None = None) -> None:
+        """Add a batch; ``values`` says how many values its first partition column has."""
         if self.committed(version):
             return
         attempt = f"{version:012d}-{uuid.uuid4().hex[:8]}"
         if partition_by:
-            df = spread_for_write(df, partition_by[0])
+            df = spread_for_write(df, partition_by[0], values)
         (df.withColumn("attempt", F.lit(attempt)).write.mode("append")
          .partitionBy(*(partition_by or []), "attempt").parquet(self.data))
         self.spark.createDataFrame([(version, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
@@ -165,7 +166,7 @@ class PartitionVersions:
         if self.committed(version):
             return
         attempt = f"{version:012d}-{uuid.uuid4().hex[:8]}"
-        spread = spread_for_write(df, self.part)
+        spread = spread_for_write(df, self.part, len(parts))
         spread.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(self.part, "attempt").parquet(self.data)
         rows = [(version, attempt, p) for p in parts]
         self.spark.createDataFrame(rows, PARTITION_COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)

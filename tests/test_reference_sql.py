@@ -45,6 +45,8 @@ CASES = {
     "distinct_industries": (q.distinct_industries, sectors.DISTINCT_INDUSTRIES_SQL, True),
     "daily_sector_bars": (loads.daily_sector_bars, sectors.DAILY_SECTOR_BARS_SQL, False),
     "rebuild_sector_history": (loads.rebuild_sector_history, sectors.REBUILD_SECTOR_HISTORY_SQL, False),
+    "sector_daily": (q.sector_daily, sectors.SECTOR_DAILY_SQL, False),
+    "sector_relative_strength": (q.sector_relative_strength, sectors.SECTOR_RELATIVE_STRENGTH_SQL, False),
     "sector_return_correlation": (q.sector_return_correlation, sectors.SECTOR_RETURN_CORRELATION_SQL, False),
     "sector_vwap_preview": (q.sector_vwap_preview, sectors.SECTOR_VWAP_PREVIEW_SQL, True),
     "trade_daily_bars": (q.trade_daily_bars, trades.TRADE_DAILY_BARS_SQL, False),
