@@ -126,6 +126,11 @@ class WordBpe:
         return " ".join([tokens[i] for i in ids if i in tokens])
 
 
+@lru_cache(1)
+def vocabulary(definition: str) -> WordBpe:
+    """The vocabulary with the words it remembers, kept by a Python worker from one task to the next."""
+    return WordBpe(definition)
+
 
 def encode(documents: DataFrame, definition: str) -> DataFrame:
     """Encode every whole ``text`` and decode the ids again.
@@ -135,7 +140,7 @@ def encode(documents: DataFrame, definition: str) -> DataFrame:
     """
 
     def run(batches):
-        bpe = WordBpe(definition)
+        bpe = vocabulary(definition)
         for batch in batches:
             for piece in pieces(batch, "text"):
                 ids = [bpe.encode(text) if text else [] for text in piece.column("text").to_pylist()]

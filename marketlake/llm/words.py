@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _SHIFT = np.uint64(32)
@@ -41,7 +41,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pieces(batch: pa.RecordBatch, column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows holding about ``size`` bytes of ``column``, or one longer text."""
+    """Cut a batch into runs of rows holding about ``size`` bytes of ``column``, or one longer text.
+
+    Python workers outlive their tasks, and Arrow keeps freed memory for itself; it goes back after each batch.
+    """
     if not batch.num_rows:
         return
     at = text_bytes(batch.column(column))[1]
@@ -50,6 +53,7 @@ def pieces(batch: pa.RecordBatch, column: str, size: int = PIECE_BYTES) -> Itera
         stop = max(start + 1, int(np.searchsorted(at, at[start] + size, "right")) - 1)
         yield batch.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
