@@ -86,7 +86,8 @@ def _taken(rows: DataFrame, weights: DataFrame, share: float, most: float, block
     known = rows.alias("d").join(sources.alias("s"), _same("d", "s", ["source"])).select("d.*", "source_size", "target", "blocks")
     known = known.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), split))
     shards = known.groupBy("source", "shard").agg(F.sum("size").alias("length"), F.max("blocks").alias("blocks"))
-    shards = apportion(shards, ["source"], "length", "blocks", ["shard"]).select("source", "shard", "length", "quota")
+    # Written, so that Spark knows its size and, while it is small, need not move the documents to meet it.
+    shards = stored(apportion(shards, ["source"], "length", "blocks", ["shard"]).select("source", "shard", "length", "quota"), "shards")
 
     known = known.alias("d").join(shards.alias("s"), _same("d", "s", ["source", "shard"])).select("d.*", "length", "quota")
     line = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
