@@ -127,14 +127,12 @@ def sync_stock_industry(stocks: DataFrame, feed_industry: DataFrame) -> DataFram
     """Copy a non-empty feed industry into the master where the stored one is NULL, empty or different.
 
     ``feed_industry`` has (stock_code, feed_industry); stocks absent from the
-    master are never inserted.  ``changed`` marks the rows actually replaced.
+    master are never inserted.  ``changed`` marks the rows actually replaced; further
+    columns of the master are kept.
     """
     j = stocks.join(feed_industry, "stock_code", "left")
     stored = F.col("industry")
     feed = F.col("feed_industry")
     change = feed.isNotNull() & (feed != "") & (stored.isNull() | (stored == "") | (stored != feed))
-    return j.select(
-        "stock_code", "stock_name", "market",
-        F.when(change, feed).otherwise(stored).alias("industry"),
-        "list_date", "created_at", change.alias("changed"),
-    )
+    industry = F.when(change, feed).otherwise(stored).alias("industry")
+    return j.select(*[industry if c == "industry" else c for c in stocks.columns], change.alias("changed"))

@@ -315,6 +315,27 @@ def rolling_volatility(bars: DataFrame, window: int = 20) -> DataFrame:
     ).where(F.col("n") >= window).drop("n")
 
 
+def price_reaction(bars: DataFrame, reports: DataFrame, days: int = 5) -> DataFrame:
+    """Price change from the last bar on or before each report to the ``days``-th bar after it.
+
+    ``reports`` has ``stock_code`` and ``report_date``; its other columns are kept.  Reports
+    before a stock's first valid close give no row; the reaction is NULL while too few bars follow.
+    """
+    in_order = Window.partitionBy("stock_code").orderBy("trade_date")
+    bar = F.struct(
+        F.col("trade_date").alias("base_date"), F.col("close").alias("base_close"),
+        F.lead("trade_date", days).over(in_order).alias("after_date"), F.lead("close", days).over(in_order).alias("after_close"),
+    )
+    priced = valid_closes(bars).select("stock_code", F.col("trade_date").alias("day"), bar.alias("bar"))
+    told = reports.select("stock_code", F.col("report_date").alias("day"), F.struct(*reports.columns).alias("report"))
+    # On the day itself the bar comes first.
+    line = Window.partitionBy("stock_code").orderBy("day", F.col("report").isNotNull())
+    both = priced.unionByName(told, allowMissingColumns=True).withColumn("bar", F.last("bar", ignorenulls=True).over(line))
+    return both.where("report is not null and report.report_date is not null and bar is not null").select(
+        "report.*", "bar.*", pct_change("bar.after_close", "bar.base_close", precision=20).alias("reaction_pct")
+    )
+
+
 def stock_monthly_bars(bars: DataFrame) -> DataFrame:
     """Calendar-month bars per stock from daily bars with a usable close."""
     return (

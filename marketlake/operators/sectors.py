@@ -202,6 +202,16 @@ def sector_relative_strength(changes: DataFrame, membership: DataFrame, sector_b
     )
 
 
+def sector_momentum_rank(sector_bars: DataFrame, sectors: DataFrame, window: int = 20) -> DataFrame:
+    """Rank each day's sectors by their return over the last ``window`` bars, best first, ties by code."""
+    past = F.lag("close_price", window).over(Window.partitionBy("sector_code").orderBy("trade_date"))
+    momentum = sector_bars.select("trade_date", "sector_code", pct_change("close_price", past, precision=20).alias("momentum_pct"))
+    best = Window.partitionBy("trade_date").orderBy(F.col("momentum_pct").desc(), "sector_code")
+    ranked = momentum.where("momentum_pct is not null").withColumn("rank", F.row_number().over(best))
+    names = sectors.select(F.col("code").alias("sector_code"), F.col("name").alias("sector_name"))
+    return ranked.join(names, "sector_code", "left").select("trade_date", "sector_code", "sector_name", "momentum_pct", "rank")
+
+
 PAIR_MOMENTS_SCHEMA = (
     "sector_a string, sector_b string, n long, sa double, sb double, saa double, sbb double, sab double, "
     "min_a double, max_a double, min_b double, max_b double"
@@ -368,6 +378,20 @@ JOIN ({REBUILD_SECTOR_HISTORY_SQL}) b ON b.sector_code = c.code AND b.trade_date
 WHERE s.industry <> ''
 """
 
+SECTOR_MOMENTUM_RANK_SQL = f"""
+WITH b AS (
+  SELECT sector_code, trade_date, CAST(round(close_price * 100) AS HUGEINT) AS now,
+         lag(CAST(round(close_price * 100) AS HUGEINT), 20) OVER (PARTITION BY sector_code ORDER BY trade_date) AS past
+  FROM ({REBUILD_SECTOR_HISTORY_SQL})
+), m AS (
+  SELECT *, CAST(sign(now - past) * ((2 * abs(now - past) * 10000 + past) // (2 * past)) AS DOUBLE) / 100 AS momentum_pct
+  FROM b WHERE past <> 0
+)
+SELECT trade_date, sector_code, c.name AS sector_name, momentum_pct,
+       row_number() OVER (PARTITION BY trade_date ORDER BY momentum_pct DESC, sector_code) AS rank
+FROM m LEFT JOIN sector_codes c ON c.code = sector_code
+"""
+
 SECTOR_RETURN_CORRELATION_SQL = """
 WITH m AS (
   SELECT s.stock_code, c.code AS sector_code FROM listed_stocks s JOIN sector_codes c ON s.industry = c.name

@@ -181,20 +181,52 @@ def load_audit_log(spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIME,
     return existing.unionByName(appended)
 
 
-def register_new_stocks(spark: SparkSession, root: str, as_of="2026-05-15", out: str | None = None) -> DataFrame:
-    """Append stocks seen in the quote feeds but missing from the master; existing ones never change."""
-    run = out or new_run_dir(spark, "register_new_stocks")
-    valid = quotes.valid_quotes(read_table(spark, root, "daily_payloads"))
+def _quoted_stocks(payloads: DataFrame) -> DataFrame:
+    """Name and market of every stock with a valid quote, from its first one."""
+    valid = quotes.valid_quotes(payloads)
     market = F.when(F.col("feed") == quotes.TSE_FEED, "TSE").otherwise("TPEX")
     order = F.struct(*[F.col(c) for c in quotes.ORDER_COLUMNS])
-    seen = valid.groupBy("stock_code").agg(
+    return valid.groupBy("stock_code").agg(
         F.min_by(F.struct(F.col("stock_name"), market.alias("market")), order).alias("v")
     ).select("stock_code", "v.stock_name", "v.market")
+
+
+def register_new_stocks(spark: SparkSession, root: str, as_of="2026-05-15", out: str | None = None) -> DataFrame:
+    """Append stocks seen in the quote feeds but missing from the master; existing ones never change."""
+    run = out or new_run_dir(spark, "register_new_stocks")
+    seen = _quoted_stocks(read_table(spark, root, "daily_payloads"))
     new = merge.register_new_stocks(read_table(spark, root, "listed_stocks"), seen, _date(as_of))
     append_table(new, f"{run}/listed_stocks_new")
     return _read_back(spark, f"{run}/listed_stocks_new", ["stock_code", "stock_name", "market", "list_date"])
 
 
+def refresh_stock_master(spark: SparkSession, root: str, as_of="2026-05-15", load_time=DEFAULT_LOAD_TIME,
+                         out: str | None = None, table_path: str | None = None) -> DataFrame:
+    """Add newly quoted stocks to the master, then fill industries from the revenue feed.
+
+    With ``table_path`` the master grows there from run to run, starting from the
+    ``listed_stocks`` below ``root``.  Returns the whole master; ``is_new`` and
+    ``industry_changed`` mark what this run did.
+    """
+    run = out or new_run_dir(spark, "refresh_stock_master")
+    kept = VersionedTable(spark, table_path) if table_path else None
+    master = kept.current() if kept else None
+    master = (read_table(spark, root, "listed_stocks") if master is None else master).select(*schema_of("listed_stocks").names)
+    new = merge.register_new_stocks(master, _quoted_stocks(read_table(spark, root, "daily_payloads")), _date(as_of)).select(
+        "stock_code", F.regexp_replace("stock_name", r"(?U)^\s+|\s+$", "").alias("stock_name"), "market",
+        F.lit(None).cast("string").alias("industry"), "list_date", F.lit(load_time).cast("timestamp_ntz").alias("created_at"),
+    )
+    grown = master.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    feed = revenue.feed_industries(read_table(spark, root, "revenue_files"), "TSE")
+    write_table(merge.sync_stock_industry(grown, feed).withColumnRenamed("changed", "industry_changed"), f"{run}/listed_stocks")
+    result = spark.read.parquet(f"{run}/listed_stocks")
+    if kept:
+        kept.commit(result.drop("is_new", "industry_changed"), _new_version())
+    added, changed = result.agg(F.count_if("is_new"), F.count_if("industry_changed")).first()
+    log.info("refresh_stock_master: %d stocks added, %d industries changed", added, changed)
+    return result
+
+
 # ---- institutional flows ------------------------------------------------
 
 def load_institutional_flows(spark: SparkSession, root: str, out: str | None = None, table_path: str | None = None) -> DataFrame:

@@ -231,6 +231,11 @@ def sector_relative_strength(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sector_momentum_rank(spark: SparkSession, root: str, window: int = 20) -> DataFrame:
+    """Sectors ranked on every day by their trailing return."""
+    return sectors.sector_momentum_rank(sector_history(spark, root), _sectors(spark, root), window)
+
+
 def sector_return_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of daily change for every pair of sectors."""
     # The sector dimension is a fixed, small table; its codes name the pivot columns.
@@ -323,6 +328,14 @@ def revenue_yoy_leaders(spark: SparkSession, root: str, n: int = 20) -> DataFram
     return revenue.revenue_yoy_leaders(monthly_revenue(spark, root), n)
 
 
+def revenue_vs_price_reaction(spark: SparkSession, root: str, days: int = 5) -> DataFrame:
+    """How each stock's price moved after its monthly revenue report, beside the growth it reported."""
+    reported = prices.price_reaction(_bars(spark, root), revenue.revenue_reports(read_table(spark, root, "revenue_files")), days)
+    return reported.select(
+        "stock_code", "year_month", "report_date", "revenue_yoy", "base_date", "base_close", "after_date", "after_close", "reaction_pct"
+    )
+
+
 def convert_roc_dates(spark: SparkSession, root: str) -> DataFrame:
     """Report dates of the revenue files as dates and ROC slash text."""
     return revenue.convert_roc_dates(read_table(spark, root, "revenue_files"))
@@ -384,6 +397,11 @@ def stock_vs_index_change(spark: SparkSession, root: str) -> DataFrame:
     return idx.stock_vs_index_change(prices.daily_change(_bars(spark, root)), index_history_bars(spark, root))
 
 
+def stock_market_beta(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each stock moves with the local index."""
+    return idx.stock_market_beta(stock_vs_index_change(spark, root))
+
+
 # ---- trades -------------------------------------------------------------
 
 def trade_daily_bars(spark: SparkSession, root: str) -> DataFrame:

@@ -95,6 +95,24 @@ def index_daily_change(index_bars: DataFrame) -> DataFrame:
     )
 
 
+def stock_market_beta(paired: DataFrame) -> DataFrame:
+    """Slope and correlation of each stock's daily changes against the index's, from at least two common days.
+
+    Takes the rows of :func:`stock_vs_index_change`.  The slope is NULL when the
+    index never moved differently, the correlation also when the stock did not.
+    """
+    x, y = F.col("index_change_pct").cast("double"), F.col("change_percent").cast("double")
+    together, spread_x, spread_y = F.covar_pop(x, y), F.stddev_pop(x), F.stddev_pop(y)
+    sums = paired.where(x.isNotNull() & y.isNotNull()).groupBy("stock_code").agg(
+        F.count("*").alias("days"), together.alias("together"), spread_x.alias("x"), spread_y.alias("y")
+    )
+    correlation = F.try_divide("together", F.col("x") * F.col("y"))
+    return sums.where("days >= 2").select(
+        "stock_code", "days", F.try_divide("together", F.col("x") * F.col("x")).alias("beta"),
+        F.when(correlation.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("correlation"),
+    )
+
+
 def stock_vs_index_change(changes: DataFrame, index_bars: DataFrame, symbol: str = LOCAL_INDEX) -> DataFrame:
     """Each stock's daily change beside the local index's change on the same day."""
     idx = index_daily_change(index_bars.where(F.col("symbol") == symbol)).select(

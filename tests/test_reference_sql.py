@@ -47,6 +47,7 @@ CASES = {
     "rebuild_sector_history": (loads.rebuild_sector_history, sectors.REBUILD_SECTOR_HISTORY_SQL, False),
     "sector_daily": (q.sector_daily, sectors.SECTOR_DAILY_SQL, False),
     "sector_relative_strength": (q.sector_relative_strength, sectors.SECTOR_RELATIVE_STRENGTH_SQL, False),
+    "sector_momentum_rank": (q.sector_momentum_rank, sectors.SECTOR_MOMENTUM_RANK_SQL, False),
     "sector_return_correlation": (q.sector_return_correlation, sectors.SECTOR_RETURN_CORRELATION_SQL, False),
     "sector_vwap_preview": (q.sector_vwap_preview, sectors.SECTOR_VWAP_PREVIEW_SQL, True),
     "trade_daily_bars": (q.trade_daily_bars, trades.TRADE_DAILY_BARS_SQL, False),
