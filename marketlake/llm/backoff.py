@@ -2,8 +2,8 @@
 
 The n-gram count table is partitioned by hash.  Documents are taken in blocks;
 each block's distinct n-grams are sent to the table's partitions with their
-counts, summed over all blocks, and the totals are joined back to the block that
-asked, where they are looked up for every word and added up per document.  A
+counts, summed over all blocks, and what the other blocks hold is joined back to the
+block that asked, where they are looked up for every word and added up per document.  A
 common n-gram is one row per block, however often it occurs.
 """
 
@@ -19,37 +19,51 @@ from marketlake.llm.mixing import word_count
 from marketlake.llm.words import mix, ngrams, words
 
 BLOCK_BYTES = 16 << 20
+BYTES = pa.list_(pa.binary())
+
+
+def packed(values: np.ndarray) -> list[bytes]:
+    """Whole numbers as eight byte strings, lowest bytes first, each compressed on its own; one of zeros is empty."""
+    places = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    return [pa.compress(place.tobytes(), "zstd", asbytes=True) if place.any() else b"" for place in places]
+
+
+def unpacked(places: list[bytes], count: int) -> np.ndarray:
+    """The ``count`` numbers that ``packed`` was given."""
+    values = np.zeros((count, 8), np.uint8)
+    for i, place in enumerate(places):
+        if place:
+            values[:, i] = np.frombuffer(pa.decompress(place, count, "zstd"), np.uint8)
+    return values.view("<u8").ravel()
 
 
 class BlockGrams:
-    """All n-grams of up to ``order`` words in a block of documents, as places in one sorted list of keys."""
+    """All n-grams of up to ``order`` words in a block of documents, as places in a list of keys, sorted for each length."""
 
     def __init__(self, texts: pa.Array, order: int):
         found = words(texts, lower=True)
         self.bounds, count = found.bounds, len(found.hashes)
-        first = np.repeat(found.bounds[:-1], np.diff(found.bounds))
-        self.usable, keys = [], []
+        since = np.arange(count) - np.repeat(found.bounds[:-1], np.diff(found.bounds))
+        self.usable, self.places, keys, counts, self.starts = [], [], [], [], [0]
         for n in range(1, order + 1):
             # Entry i is the n-gram that ends with word i.
-            usable = np.arange(count) - first >= n - 1
-            grams = np.zeros(count, np.uint64)
-            if count >= n:
-                grams[n - 1 :] = ngrams(found.hashes, n)
-            self.usable.append(usable)
-            keys.append(mix(grams + np.uint64(n)))
-        every = np.concatenate([k[u] for k, u in zip(keys, self.usable)])
-        self.keys, at, self.counts = np.unique(every, return_inverse=True, return_counts=True)
-        self.places, start = [], 0
-        for usable in self.usable:
+            usable = since >= n - 1
+            ends = np.flatnonzero(usable)
+            each, at, times = np.unique(ngrams(found.hashes, n)[ends - (n - 1)], return_inverse=True, return_counts=True)
             place = np.zeros(count, np.int64)
-            place[usable] = at[start : start + usable.sum()]
-            start += usable.sum()
+            place[ends] = at + self.starts[-1]
+            self.usable.append(usable)
             self.places.append(place)
+            keys.append(each)
+            counts.append(times)
+            self.starts.append(self.starts[-1] + len(each))
+        self.keys, self.counts = np.concatenate(keys), np.concatenate(counts)
 
     def parts(self, count: int) -> np.ndarray:
-        """Where each of ``count`` equal ranges of hashes starts among the keys, then the end."""
+        """Where each of ``count`` equal ranges of hashes starts among the keys of each length, then the end."""
         edges = np.array([(p << 64) // count for p in range(count)], np.uint64)
-        return np.append(np.searchsorted(self.keys, edges), len(self.keys))
+        found = [start + np.searchsorted(self.keys[start:stop], edges) for start, stop in zip(self.starts, self.starts[1:])]
+        return np.append(np.concatenate(found), len(self.keys))
 
     def scores(self, totals: np.ndarray, corpus_words: int, discount: float) -> np.ndarray:
         """Each document's log score, counting only what other documents hold."""
@@ -75,7 +89,7 @@ class BlockGrams:
         return out
 
 
-def score_documents(documents: DataFrame, order: int = 2, discount: float = 0.4) -> DataFrame:
+def score_documents(documents: DataFrame, order: int = 3, discount: float = 0.4) -> DataFrame:
     """Score how predictable each document's words are from all other documents.
 
     Takes ``doc_id`` and ``text``, other columns are ignored.  Words are runs of
@@ -94,32 +108,36 @@ def score_documents(documents: DataFrame, order: int = 2, discount: float = 0.4)
     def ask(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = BlockGrams(pa.Table.from_batches(batches)["text"].combine_chunks(), order)
         edges = grams.parts(blocks)
-        held = [p for p in range(blocks) if edges[p] < edges[p + 1]]
-        cut = lambda values: pa.array([values[edges[p] : edges[p + 1]].tobytes() for p in held], pa.binary())
+        held = np.flatnonzero(np.diff(edges))
+        # Sorted keys are close to each other: their steps take fewer bytes.
+        keys = [packed(np.diff(grams.keys[edges[p] : edges[p + 1]], prepend=np.uint64(0))) for p in held]
+        counts = [packed(grams.counts[edges[p] : edges[p + 1]]) for p in held]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(held, pa.int32()), pa.array([key[0].as_py()] * len(held), pa.int32()), cut(grams.keys), cut(grams.counts.astype(np.uint32))],
-            ["part", "block", "keys", "counts"],
+            [pa.array(held, pa.int32()), pa.array([key[0].as_py()] * len(held), pa.int32()), pa.array(np.diff(edges)[held], pa.int32()), pa.array(keys, BYTES), pa.array(counts, BYTES)],
+            ["part", "block", "size", "keys", "counts"],
         )
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = pa.Table.from_batches(batches)
-        keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in asked["keys"]]
-        counts = np.concatenate([np.frombuffer(c.as_buffer(), np.uint32) for c in asked["counts"]])
-        _, at = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(at, counts).astype(np.int64)[at]
-        split = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
+        sizes = asked["size"].to_pylist()
+        keys = np.concatenate([np.cumsum(unpacked(k.as_py(), n), dtype=np.uint64) for k, n in zip(asked["keys"], sizes)])
+        counts = np.concatenate([unpacked(c.as_py(), n) for c, n in zip(asked["counts"], sizes)]).astype(np.int64)
+        _, at = np.unique(keys, return_inverse=True)
+        others = np.bincount(at, counts).astype(np.int64)[at] - counts
+        split = [packed(o) for o in np.split(others, np.cumsum(sizes)[:-1])]
         yield pa.RecordBatch.from_arrays(
-            [asked["block"].combine_chunks(), asked["part"].combine_chunks(), pa.array([s.tobytes() for s in split], pa.binary())], ["block", "part", "totals"]
+            [*(asked[c].combine_chunks() for c in ("block", "part", "size")), pa.array(split, BYTES)], ["block", "part", "size", "others"]
         )
 
     def look_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
         grams = BlockGrams(texts["text"].combine_chunks(), order)
         answers = answers.sort_by("part")
-        totals = np.concatenate([np.frombuffer(t.as_buffer(), np.int64) for t in answers["totals"]] or [np.empty(0, np.int64)])
+        others = [unpacked(o.as_py(), n) for o, n in zip(answers["others"], answers["size"].to_pylist())]
+        totals = grams.counts + np.concatenate([np.empty(0, np.uint64), *others]).astype(np.int64)
         scores = grams.scores(totals, corpus_words, discount)
         return pa.table({"doc_id": texts["doc_id"], "n_words": np.diff(grams.bounds).astype(np.int64), "log_score": scores})
 
-    asked = blocked.groupBy("block").applyInArrow(ask, "part int, block int, keys binary, counts binary")
-    answers = asked.groupBy("part").applyInArrow(add, "block int, part int, totals binary")
+    asked = blocked.groupBy("block").applyInArrow(ask, "part int, block int, size int, keys array<binary>, counts array<binary>")
+    answers = asked.groupBy("part").applyInArrow(add, "block int, part int, size int, others array<binary>")
     scored = blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(look_up, "doc_id bigint, n_words bigint, log_score double")
     return scored.withColumn("perplexity", F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))))

@@ -78,5 +78,5 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
-    """How predictable every document is from all others, by word pairs."""
-    return backoff.score_documents(table(spark, root, "documents"), order=2)
+    """How predictable every document is from all others, by runs of up to three words."""
+    return backoff.score_documents(table(spark, root, "documents"), order=3)

@@ -10,7 +10,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.llm import backoff, bitsliced, bpe, fingerprints, htmltext, jaccard, licenses, mixing, quality, urls
+from marketlake.llm import backoff, bitsliced, bpe, fingerprints, htmltext, jaccard, licenses, mixing, quality, queries, urls
 
 DOCS = "doc_id bigint, text string, source string, size string"
 
@@ -138,19 +138,31 @@ def test_quality_on_held_out_rows(spark, sf01):
     assert sum((r.score >= 0.3) == r.quality for r in rows) >= 0.95 * len(rows)
 
 
-def test_backoff_equals_brute_force(documents, monkeypatch):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_backoff_equals_brute_force(documents, monkeypatch, order):
     monkeypatch.setattr(backoff, "BLOCK_BYTES", 50_000)
     texts = {r.doc_id: words(r.text) for r in documents.collect()}
-    grams = {i: collections.Counter(tuple(w[k : k + n]) for n in (1, 2) for k in range(len(w) - n + 1)) for i, w in texts.items()}
+    grams = {i: collections.Counter(tuple(w[k : k + n]) for n in range(1, order + 1) for k in range(len(w) - n + 1)) for i, w in texts.items()}
     every, total = sum(grams.values(), collections.Counter()), sum(map(len, texts.values()))
-    for row in backoff.score_documents(documents).collect():
-        text, count = texts[row.doc_id], lambda *g: every[g] - grams[row.doc_id][g]
-        single = lambda w: max(count(w), 0.5) / max(total - len(text), 1)
-        chances = [count(a, b) / count(a) if count(a, b) else 0.4 * single(b) for a, b in zip(text, text[1:])]
-        expected = sum(map(math.log, ([single(text[0])] if text else []) + chances))
+    for row in backoff.score_documents(documents, order).collect():
+        text, count = texts[row.doc_id], lambda g: every[g] - grams[row.doc_id][g]
+
+        def chance(gram):
+            if len(gram) == 1:
+                return max(count(gram), 0.5) / max(total - len(text), 1)
+            return count(gram) / count(gram[:-1]) if count(gram) else 0.4 * chance(gram[1:])
+
+        expected = sum(math.log(chance(tuple(text[max(0, k - order + 1) : k + 1]))) for k in range(len(text)))
         assert row.log_score == pytest.approx(expected) and row.n_words == len(text)
 
 
+def test_unseen_run_of_seen_pairs_costs_a_discount(spark, tmp_path):
+    rows = ["a b x", "z b c", "a b c"]
+    spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    scores = {r.doc_id: r.log_score for r in queries.language_model_scores(spark, str(tmp_path)).collect()}
+    assert scores[2] == pytest.approx(math.log(1 / 6 * 1 * 0.4 * 1 / 2))
+
+
 def test_urls_meet_the_longest_rule(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x", "block"), ("org", "/x", "allow")], "host string, path string, verdict string")
     rows = ["http://b.A.org/xy?q", "http://a.org/y", "http://za.org/x", "http://a.org", "a.org/x", None]
