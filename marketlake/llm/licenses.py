@@ -81,8 +81,20 @@ class LicenseModel:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
+def windows(first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of the half-overlapping windows over runs of ``size`` words."""
+    count = np.where(size > WINDOW, -(-(size - WINDOW) // (WINDOW // 2)) + 1, size > 0)
+    run = np.repeat(np.arange(len(size)), count)
+    start = first[run] + (np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)) * (WINDOW // 2)
+    return start, np.minimum(start + WINDOW, first[run] + size[run])
+
+
 class Passages:
-    """The passages of several texts: lines, long ones in half-overlapping windows of ``WINDOW`` words."""
+    """The passages of several texts: their lines, then their paragraphs of several lines.
+
+    Long ones are taken in half-overlapping windows of ``WINDOW`` words.  Lines without
+    words end a paragraph.  The first ``lines`` passages are those of lines.
+    """
 
     def __init__(self, texts: pa.Array):
         data, self.at = text_bytes(texts)
@@ -94,12 +106,13 @@ class Passages:
         pairs = mix(hashes[:-1] * np.uint64(3) + hashes[1:])
         self.words = (hashes >> np.uint64(46)).astype(np.int64)
         self.pairs = (pairs >> np.uint64(46)).astype(np.int64)
-        first, size = bounds[:-1], np.diff(bounds)
-        windows = np.where(size > WINDOW, -(-(size - WINDOW) // (WINDOW // 2)) + 1, size > 0)
-        line = np.repeat(np.arange(len(size)), windows)
-        step = np.arange(len(line)) - np.repeat(np.cumsum(windows) - windows, windows)
-        self.first = first[line] + step * (WINDOW // 2)
-        self.last = np.minimum(self.first + WINDOW, first[line] + size[line])
+        held = np.diff(bounds) > 0
+        opens = held & (np.append(True, ~held[:-1]) | np.isin(edges[:-1], self.at))[: len(held)]
+        several = np.diff(np.append(np.flatnonzero(opens[held]), held.sum())) > 1
+        paragraphs = np.append(bounds[:-1][opens], len(hashes))
+        firsts, lasts = zip(windows(bounds[:-1], np.diff(bounds)), windows(paragraphs[:-1][several], np.diff(paragraphs)[several]))
+        self.lines = len(firsts[0])
+        self.first, self.last = np.concatenate(firsts), np.concatenate(lasts)
 
     def sums(self, weights: np.ndarray) -> np.ndarray:
         """The added weights of each passage's words and pairs."""
@@ -180,8 +193,9 @@ def find_licenses(documents: DataFrame, model: LicenseModel, chance: float = 0.5
     Takes ``doc_id`` and ``text``, other columns are ignored.  Returns one row per
     notice: ``doc_id, family, start`` (in characters), ``passage, probability,
     agreement`` (share of the closest notice's words that the passage holds).
-    Overlapping windows of a long line may report the same notice twice.  Null and
-    blank texts have no notices.
+    Overlapping windows of a long line may report the same notice twice.  A notice
+    wrapped over several lines is reported with the closest window of its paragraph,
+    unless one of the lines already tells the family.  Null and blank texts have no notices.
     """
 
     def run(batches):
@@ -189,7 +203,7 @@ def find_licenses(documents: DataFrame, model: LicenseModel, chance: float = 0.5
             for piece in pieces(batch, "text"):
                 texts, found = piece.column("text"), Passages(piece.column("text"))
                 chances = model.chances(found.sums(model.weights), found.last - found.first)
-                out = []
+                hits = []
                 for i in np.flatnonzero(chances[:, :-1].max(axis=1, initial=0) >= chance):
                     family, start = int(chances[i, :-1].argmax()), found.starts[found.first[i]]
                     row = int(np.searchsorted(found.at, start, "right")) - 1
@@ -197,7 +211,13 @@ def find_licenses(documents: DataFrame, model: LicenseModel, chance: float = 0.5
                     passage = data[start - found.at[row] : found.ends[found.last[i] - 1] - found.at[row]].decode()
                     if (shared := _agreement(passage, family)) >= agreement:
                         before = len(data[: start - found.at[row]].decode())
-                        out.append((piece.column("doc_id")[row].as_py(), FAMILIES[family], before, passage, float(chances[i, family]), shared))
+                        hits.append((i, family, (piece.column("doc_id")[row].as_py(), FAMILIES[family], before, passage, float(chances[i, family]), shared)))
+                out, told = [], np.zeros((len(FAMILIES), len(found.words)), bool)
+                for i, family, hit in sorted(hits, key=lambda h: (h[0] >= found.lines, -h[2][-1], h[0])):
+                    here = told[family, found.first[i] : found.last[i]]
+                    if i < found.lines or not here.any():
+                        out.append(hit)
+                        here[:] = True
                 kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.float64(), pa.float64()]
                 columns = list(zip(*out)) or [[]] * len(kinds)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "family", "start", "passage", "probability", "agreement"])

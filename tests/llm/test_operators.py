@@ -131,6 +131,40 @@ def test_licenses_are_found(spark):
     assert next(r.start for r in found if r.doc_id == 1) == 5
 
 
+WRAPPED = {
+    "mit": """MIT License
+
+Copyright (c) 2020 A. Nobody
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:""",
+    "bsd": """Copyright (c) 2020, A. Nobody
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.""",
+    "gpl": """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.""",
+}
+
+
+def test_wrapped_licenses_are_found_once(spark):
+    """The usual texts with a made-up holder, alone and between other paragraphs."""
+    rows = [(family, text) for family, text in WRAPPED.items()] + [(family, f"Some words\nof prose.\n\n{text}\n\nMore\nprose.") for family, text in WRAPPED.items()]
+    documents = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id bigint, text string")
+    found = licenses.find_licenses(documents, licenses.fit(["some other text"] * 20)).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [(i, family) for i, (family, _) in enumerate(rows)]
+    assert all(rows[r.doc_id][1][r.start :].startswith(r.passage) for r in found)
+
+
 def test_quality_on_held_out_rows(spark, sf01):
     documents, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
     model = quality.train(documents, labels.where("doc_id % 5 != 0"))
