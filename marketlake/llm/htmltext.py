@@ -31,6 +31,8 @@ PARTS = set(
     "outbrain pager pagination popup promo promoted promotion recommended related reply respond share sharing sidebar signup "
     "social sponsor sponsored subscribe taboola toolbar widget widgets".split()
 )
+# Of these, parts that hold prose of their own, often more than the article.
+PROSE_PARTS = set("comment comments consent cookie cookies disqus gdpr modal newsletter popup reply respond signup subscribe".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -41,10 +43,13 @@ LIKE_TEXT = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure".split
 
 
 class Element:
-    __slots__ = ("tag", "parent", "outside", "link", "score")
+    __slots__ = ("tag", "parent", "outside", "link", "score", "marks", "whole")
 
-    def __init__(self, tag: str, parent: Element | None, outside: bool):
+    def __init__(self, tag: str, parent: Element | None, outside: bool, marks: frozenset[str] = frozenset()):
         self.tag, self.parent, self.outside, self.score = tag, parent, outside, 0.0
+        self.whole = tag in ("article", "main") or parent is not None and parent.whole
+        # Names, its own and those around it, that hint at a part around an article.
+        self.marks = marks | parent.marks if marks and parent else parent.marks if parent else marks
         self.link = tag == "a" or parent is not None and parent.link
 
 
@@ -53,13 +58,21 @@ def is_outside(tag: str, attributes: dict[str, str | None]) -> bool:
         return True
     if tag in WHOLE and attributes.get("role") != "dialog":
         return tag == "article" and bool(PARTS & {"comment", "comments"} & names(attributes))
-    return attributes.get("role") in ROLES or bool(PARTS & names(attributes))
+    return attributes.get("role") in ROLES or tag in INLINE and bool(PARTS & names(attributes))
 
 
-def names(attributes: dict[str, str | None]) -> set[str]:
+def name_words(name: str) -> set[str]:
+    return {w.lower() for w in NAME_WORD.findall(name)}
+
+
+def full_names(attributes: dict[str, str | None]) -> list[str]:
     both = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
     # "has-sidebar" and "no-ads" describe a page, not a part of it.
-    return {w.lower() for name in both.split() if not re.match(r"(has|no|with|without)[-_]", name) for w in NAME_WORD.findall(name)}
+    return [name for name in both.split() if not re.match(r"(has|no|with|without)[-_]", name)]
+
+
+def names(attributes: dict[str, str | None]) -> set[str]:
+    return {w for name in full_names(attributes) for w in name_words(name)}
 
 
 class Page(HTMLParser):
@@ -75,6 +88,7 @@ class Page(HTMLParser):
         self.feed(html)
         self.close()
         self.end_block()
+        self.drop_parts()
 
     def end_block(self) -> None:
         if self.parts:
@@ -86,6 +100,29 @@ class Page(HTMLParser):
                 self.blocks.append((text, holder, self.linked))
             self.parts, self.linked = [], 0
 
+    def drop_parts(self) -> None:
+        """Drop the blocks of elements named like parts around an article.
+
+        A name says nothing where it wraps the main element or the only article, or else most of the prose there or on the page.
+        """
+        whole = [e for e in self.elements if e.tag in ("article", "main") and not e.outside]
+        whole = [e for e in whole if e.tag == "main"] or whole * (len(whole) == 1)
+        prose, total = {}, 0
+        for text, holder, linked in whole and [b for b in self.blocks if b[1].whole] or self.blocks:
+            if not any(PROSE_PARTS & name_words(m) for m in holder.marks):
+                total += len(text) - linked
+                for mark in holder.marks:
+                    prose[mark] = prose.get(mark, 0) + len(text) - linked
+        wraps = {m for m, size in prose.items() if 2 * size > total}.union(*(e.marks for e in whole))
+
+        def is_part(mark: str) -> bool:
+            # Of "x-widget-menu" only "menu" counts where "x-widget" wraps the text.
+            rest = mark[max((len(w) for w in wraps if mark.startswith(w)), default=0) :]
+            return bool(PARTS & name_words(rest))
+
+        parts = {m for m in {m for _, holder, _ in self.blocks for m in holder.marks} if is_part(m)}
+        self.blocks = [b for b in self.blocks if not parts & b[1].marks]
+
     def leave(self, tags: set[str], within: set[str]) -> None:
         """Close the nearest open element among ``tags``, unless one of ``within`` comes first."""
         found = self.at
@@ -109,7 +146,9 @@ class Page(HTMLParser):
                 self.leave(CLOSES[tag], SCOPES - CLOSES[tag])
         if tag in VOID:
             return
-        self.at = Element(tag, self.at, self.at.outside or is_outside(tag, dict(attrs)))
+        attributes = dict(attrs)
+        marks = frozenset() if tag in WHOLE or tag in INLINE else frozenset(n for n in full_names(attributes) if PARTS & name_words(n))
+        self.at = Element(tag, self.at, self.at.outside or is_outside(tag, attributes), marks)
         self.elements.append(self.at)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

@@ -110,6 +110,8 @@ def test_bpe_equals_tokenizers():
     ("<nav><a href=x>Menu</a></nav><article><h1>T &amp; t</h1><p><b>One,\n two<br><p>Three</article><footer>F</footer>", "T & t\nOne, two\nThree"),
     ("<div id=top-menu>m</div><div><h1>T</h1><div><p>Some, text.<p>More</div></div><div class=comments><p>Long, comment, with, many, commas</div>", "T\nSome, text.\nMore"),
     ("<script>var a='</p>'</script>", ""), ("<div>" * 2000 + "deep", "deep"), ("plain", "plain"),
+    ("<div class=content-sidebar-wrap><main><p>Short text.</main><div class=sidebar><p>Side, side, side, side.</div></div>", "Short text."),
+    ("<div class='x-widget x-widget-menu'>Menu</div><div class=x-widget><p>One, two, three.<p>Four, five.</div>", "One, two, three.\nFour, five."),
 ])
 def test_main_text(html, text):
     assert htmltext.main_text(html) == text
