@@ -2,8 +2,8 @@
 
 Every text block of a page passes points for its length and commas to the
 elements around it, fewer the more of it is links.  The element with most points
-is the main container; siblings that look like text of the same article are
-kept with it.  Menus, notices, adverts, forms and the like never take part.
+is the main container; where no element is marked as the article, whatever else
+around it holds paragraphs and few links is kept with it.  Menus, notices, adverts, forms and the like never take part.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ CLOSES = {
     "tbody": {"tr", "td", "th", "thead", "tbody"}, "tfoot": {"tr", "td", "th", "tbody"}, "option": {"option"},
 }
 SCOPES = set("ul ol dl table html body article section div td th".split())
+# Characters outside links from which text in any element is a paragraph rather than a label.
+PROSE = 80
 LIKE_TEXT = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure".split())
 
 
@@ -182,15 +184,27 @@ def main_text(html: str) -> str:
     while whole and whole.tag not in ("article", "main"):
         whole = whole.parent
     best = whole or best
-    links, sizes = {}, {}
+    links, sizes, prose = {}, {}, set()
     for text, holder, linked in page.blocks:
-        while holder.parent and holder.parent is not best.parent:
-            holder = holder.parent
         links[holder], sizes[holder] = links.get(holder, 0) + linked, sizes.get(holder, 0) + len(text)
-    kept = {best} | {
-        e for e in sizes
-        if e.parent is best.parent and links[e] < sizes[e] / 2 and (e.tag in LIKE_TEXT and not whole or e.score >= max(best.score / 5, 5))
-    }
+        if len(text) - linked >= PROSE or holder.tag in LIKE_TEXT and 2 * linked < len(text):
+            prose.add(holder)
+    for element in reversed(page.elements):
+        if element in sizes and element.parent:
+            above = element.parent
+            links[above], sizes[above] = links.get(above, 0) + links[element], sizes.get(above, 0) + sizes[element]
+            if element in prose:
+                prose.add(above)
+    around, above = set(), best.parent
+    while above:
+        around.add(above)
+        above = above.parent
+    kept = {best}
+    for e in sizes:
+        if e not in around and e.parent in around and links[e] < sizes[e] / 2:
+            # Sections of one article may be wrapped several times, each on its own.
+            if e.parent is best.parent and e.score >= max(best.score / 5, 5) or not whole and (e in prose or e.tag in LIKE_TEXT):
+                kept.add(e)
     for element in page.elements:  # parents come before their children
         if element.parent in kept:
             kept.add(element)

@@ -112,6 +112,8 @@ def test_bpe_equals_tokenizers():
     ("<script>var a='</p>'</script>", ""), ("<div>" * 2000 + "deep", "deep"), ("plain", "plain"),
     ("<div class=content-sidebar-wrap><main><p>Short text.</main><div class=sidebar><p>Side, side, side, side.</div></div>", "Short text."),
     ("<div class='x-widget x-widget-menu'>Menu</div><div class=x-widget><p>One, two, three.<p>Four, five.</div>", "One, two, three.\nFour, five."),
+    (f"<div><div>{'<p>' + 'long ' * 100}{'<p>' + 'more ' * 100}</div><div><p>{'last ' * 20}</div><div><a href=x>{'Link ' * 30}</a></div></div>", "\n".join(" ".join([w] * n) for w, n in [("long", 100), ("more", 100), ("last", 20)])),
+    (f"<div><section><div>{('<p>' + 'long, ' * 50) * 3}</div></section><section><div><p>The end.</div></section></div>", "\n".join([" ".join(["long,"] * 50)] * 3 + ["The end."])),
 ])
 def test_main_text(html, text):
     assert htmltext.main_text(html) == text
