@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from marketlake.llm import backoff, bitsliced, bpe, htmltext, jaccard, licenses, mixing, quality
+from marketlake.llm import backoff, bitsliced, bpe, htmltext, jaccard, leaks, licenses, mixing, quality
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -80,3 +80,12 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How predictable every document is from all others, by runs of up to three words."""
     return backoff.score_documents(table(spark, root, "documents"), order=3)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document stand in ten-word passages of test items, and a digest of those items' ids."""
+    found = leaks.find_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"), size=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
