@@ -63,8 +63,8 @@ def fetch_status(fetch_log: DataFrame) -> DataFrame:
     return fetch_log.select("stock_code", "start_date", "end_date", "status", "records_fetched", "updated_at")
 
 
-def load_log_rows(valid_counts: DataFrame, load_time) -> DataFrame:
-    """One load-log row per processed payload (from ``payload_valid_counts``)."""
+def load_log_rows(valid_counts: DataFrame, load_time, *more) -> DataFrame:
+    """One load-log row per processed payload (from ``payload_valid_counts``), with ``more`` columns behind."""
     table = F.when(F.col("feed") == "INST_ALL", F.lit(FLOW_LOG_TABLE)).otherwise(F.lit(QUOTE_LOG_TABLE))
     return valid_counts.select(
         table.alias("table_name"),
@@ -75,6 +75,7 @@ def load_log_rows(valid_counts: DataFrame, load_time) -> DataFrame:
         F.col("records").alias("records_fetched"),
         F.lit(None).cast("string").alias("error_message"),
         F.lit(load_time).cast("timestamp_ntz").alias("updated_at"),
+        *more,
     )
 
 

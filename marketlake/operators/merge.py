@@ -24,6 +24,8 @@ def merge_by_key(
     update_cols: Sequence[str],
     insert_defaults: Mapping[str, Column] | None = None,
     replace_when: Column | None = None,
+    change: str | None = None,
+    unwatched: Sequence[str] = (),
 ) -> DataFrame:
     """Full outer merge of a batch (one row per key) into a target.
 
@@ -31,7 +33,9 @@ def merge_by_key(
     expression over batch columns (referenced as ``F.col(name)``; key columns by
     their own name).  ``replace_when`` optionally restricts which matched rows
     take the batch values; it may reference target columns as ``__t_<name>``
-    and batch columns as ``__b_<name>``.
+    and batch columns as ``__b_<name>``.  ``change`` names a further column that says
+    'inserted' or 'changed', 'confirmed' where only ``unwatched`` columns differ, NULL for
+    rows that stay as they were.
     """
     insert_defaults = dict(insert_defaults or {})
     keys = list(keys)
@@ -54,6 +58,13 @@ def merge_by_key(
             out.append(F.when(in_t, F.col(f"__t_{c}")).otherwise(insert_defaults[c]).alias(c))
         else:
             out.append(F.col(f"__t_{c}").alias(c))
+    if change:
+        def differ(cols):
+            return ~F.struct(*[F.col(f"__t_{c}") for c in cols]).eqNullSafe(F.struct(*[F.col(f"__b_{c}").alias(f"__t_{c}") for c in cols]))
+
+        watched = [c for c in update_cols if c not in unwatched]
+        what = F.when(in_b & ~in_t, "inserted").when(take_batch & differ(watched), "changed")
+        out.append((what.when(take_batch & differ(unwatched), "confirmed") if unwatched else what).alias(change))
     return j.select(*out)
 
 

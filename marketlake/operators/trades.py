@@ -214,6 +214,20 @@ def activity_sessions(trades: DataFrame, gap: str = SESSION_GAP, bucket: str = "
     )
 
 
+def combine_sessions(partial: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+    """Join sessions found in separate sets of trades wherever less than ``gap`` lies between them.
+
+    A symbol has few sessions however many trades it has, since each takes a stretch of time.
+    """
+    before = Window.partitionBy("symbol").orderBy("session_start", "session_end").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = before.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    quiet = F.col("session_start") - F.max("session_end").over(before) >= F.expr(gap)
+    marked = partial.withColumn("opens", F.when(F.coalesce(quiet, F.lit(True)), F.col("session_start")))
+    return marked.withColumn("session", F.max("opens").over(so_far)).groupBy("symbol", F.col("session").alias("session_start")).agg(
+        F.max("session_end").alias("session_end"), F.sum("trades").alias("trades"), F.sum("volume").alias("volume")
+    )
+
+
 TRADE_DAILY_BARS_SQL = """
 WITH t AS (
   SELECT DISTINCT ON (trade_id) trade_id, trim(symbol) AS symbol, traded_at, price, quantity

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import audits, merge, movers, sectors
 from marketlake.operators.prices import _date
+from marketlake.plans.kept import KeptLog, KeptTable, new_load
 from marketlake.plans.store import append_table, new_run_dir, spread_for_write, write_table
 from marketlake.sources import index_bars as idx
 from marketlake.sources import quarterly, quotes, revenue, statements
-from marketlake.streaming.versions import PartitionVersions, VersionedTable
-from marketlake.tables import DERIVED_SCHEMAS, empty_table, read_table, schema_of
+from marketlake.tables import empty_table, read_table, schema_of
 
 log = logging.getLogger(__name__)
 
@@ -43,40 +43,22 @@ def _read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
 
-def _new_version() -> int:
-    return int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
-
-
 def _merge_table(spark: SparkSession, name: str, batch: DataFrame, keys: list[str], updates: list[str], run: str,
                  table_path: str | None, insert_defaults=None) -> DataFrame:
-    """Merge a batch into the stored table ``name`` and return the table.
+    """Merge a batch into the table ``name`` and return the table.
 
-    ``table_path`` is where the table is kept from load to load; each load
-    commits a new version, of the touched months only if rows have a trade
-    date.  Without it the merge starts empty and writes to the run folder.
+    ``table_path`` is where a table is kept from load to load (see :mod:`marketlake.plans.kept`).
+    Without it the merge starts empty and writes to the run folder.
     """
     columns, monthly = schema_of(name).names, "trade_date" in schema_of(name).names
-
-    def merged_into(target: DataFrame) -> DataFrame:
-        merged = merge.merge_by_key(target.select(*columns), batch, keys, updates, insert_defaults)
-        return merged.select("*", _month()) if monthly else merged
-
     if table_path is None:
-        write_table(merged_into(empty_table(spark, name)), f"{run}/{name}", ["month"] if monthly else None)
+        merged = merge.merge_by_key(empty_table(spark, name), batch, keys, updates, insert_defaults)
+        write_table(merged.select("*", _month()) if monthly else merged, f"{run}/{name}", ["month"] if monthly else None)
         return _read_back(spark, f"{run}/{name}", columns)
     write_table(batch, f"{run}/{name}_batch")
-    batch = spark.read.parquet(f"{run}/{name}_batch")
-    if monthly:
-        months_table = PartitionVersions(spark, table_path, f"{DERIVED_SCHEMAS[name]}, month string", "month")
-        batch = batch.where(F.col("trade_date").isNotNull())
-        months = [r["month"] for r in batch.select(_month()).distinct().collect()]
-        if months:
-            months_table.replace(merged_into(months_table.current(months)), _new_version(), months)
-        return months_table.current().select(*columns)
-    table = VersionedTable(spark, table_path)
-    current = table.current()
-    table.commit(merged_into(empty_table(spark, name) if current is None else current), _new_version())
-    return table.current().select(*columns)
+    table = KeptTable(spark, table_path, name)
+    table.merge(spark.read.parquet(f"{run}/{name}_batch"), updates, new_load(), insert_defaults)
+    return table.current()
 
 
 def sector_prefix(code):
@@ -118,26 +100,38 @@ def merge_quotes(target: DataFrame, payloads: DataFrame, load_time=DEFAULT_LOAD_
     return untouched.unionByName(merged)
 
 
-BARS_TABLE_SCHEMA = (
-    "stock_code string, trade_date date, open decimal(10,2), high decimal(10,2), low decimal(10,2), "
-    "close decimal(10,2), volume bigint, sector_code string, created_at timestamp_ntz, month string"
-)
+ARRIVAL = list(quotes.ORDER_COLUMNS)
+
 
+def with_arrival(bars: DataFrame) -> DataFrame:
+    """Stored bars as rows of a kept table: any landed row is newer than they are."""
+    kinds = {f.name: f.dataType for f in schema_of("daily_kline")}
+    return bars.select(*BAR_COLUMNS, *[F.lit(None).cast(kinds[c]).alias(c) for c in ARRIVAL])
 
-def bars_table(spark: SparkSession, table_path: str):
-    """A month-partitioned bars table whose loads replace only the months they touch (never deleting)."""
-    return PartitionVersions(spark, table_path, BARS_TABLE_SCHEMA, "month")
+
+def merge_kept_quotes(table: KeptTable, valid: DataFrame, load: int, load_time, staged: str) -> None:
+    """Merge valid quote rows into kept bars.
+
+    Each bar remembers the landed row that set it, and only a row that landed later
+    replaces it, so the order in which payloads are loaded does not matter.
+    """
+    latest = quotes.latest_per_key(valid, BAR_KEYS, BAR_MEASURES)
+    write_table(latest.withColumnsRenamed({f"__ord_{c}": c for c in ARRIVAL}), staged)
+    stored, landed = (F.struct(*[side(c).alias(c) for c in ARRIVAL]) for side in (merge.target_col, merge.batch_col))
+    table.merge(
+        table.spark.read.parquet(staged), BAR_MEASURES + ARRIVAL, load,
+        {"sector_code": sector_prefix(F.col("stock_code")), "created_at": F.lit(load_time).cast("timestamp_ntz")},
+        replace_when=merge.target_col("payload_id").isNull() | (landed > stored), unwatched=ARRIVAL,
+    )
 
 
 def load_daily_quotes(spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIME, out: str | None = None,
-                      table_path: str | None = None, version: int | None = None) -> DataFrame:
+                      table_path: str | None = None) -> DataFrame:
     """Parse landed quote payloads, quarantine rejects, merge into the bars and log each payload.
 
-    Without ``table_path`` the merged table is written whole to the run
-    folder.  With ``table_path`` (a table kept by :func:`bars_table`) the merge
-    happens in place: only the touched months are recomputed and committed as
-    a new version of those months; untouched months are neither read in full
-    nor rewritten, and nothing is deleted.
+    Without ``table_path`` the merged table is written whole to the run folder.  With it, the bars are kept
+    there from load to load, starting from those below ``root``; a load reads only the months it touches
+    and appends only the bars it changes.
     """
     run = out or new_run_dir(spark, "load_daily_quotes")
     payloads = read_table(spark, root, "daily_payloads")
@@ -156,29 +150,29 @@ def load_daily_quotes(spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIM
         merged = merge_quotes(read_table(spark, root, "price_bars"), payloads, load_time, parsed=parsed)
         write_table(merged.select(*BAR_COLUMNS, _month()), f"{run}/daily_kline", ["month"])
         return _read_back(spark, f"{run}/daily_kline", BAR_COLUMNS)
-    table = bars_table(spark, table_path)
-    valid = parsed.where(F.col("reason").isNull())
-    months = [r["month"] for r in valid.select(_month()).distinct().collect()]
-    if months:
-        current = table.current(months).select(*BAR_COLUMNS)
-        touched, _ = _quote_merge_parts(current, payloads, load_time, parsed)
-        next_version = version if version is not None else _new_version()
-        table.replace(touched.select(*BAR_COLUMNS, _month()), next_version, months)
+    table = KeptTable(spark, table_path, "daily_kline")
+    table.start(with_arrival(read_table(spark, root, "price_bars")))
+    merge_kept_quotes(table, parsed.where(F.col("reason").isNull()), new_load(), load_time, f"{run}/quote_batch")
     return table.current().select(*BAR_COLUMNS)
 
 
-def load_audit_log(spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIME, out: str | None = None) -> DataFrame:
+def load_audit_log(spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIME, out: str | None = None,
+                   table_path: str | None = None, run_id: str | None = None) -> DataFrame:
     """Append one load-log row per landed daily payload; existing rows are kept as they are.
 
-    New rows are appended to the run's load-log folder (never rewriting
-    earlier rows); the result is the existing log followed by the new rows.
+    With ``table_path`` the new rows go to a log kept from run to run, in which the run ``run_id`` (by default a new one)
+    has one row for each payload, however often it is repeated.  The result is the log
+    below ``root`` followed by the appended rows.
     """
     run = out or new_run_dir(spark, "load_audit_log")
-    payloads = read_table(spark, root, "daily_payloads")
-    append_table(audits.load_log_rows(quotes.payload_valid_counts(payloads), load_time), f"{run}/fetch_log")
-    existing = read_table(spark, root, "fetch_log")
-    appended = spark.read.schema(schema_of("fetch_log")).parquet(f"{run}/fetch_log")
-    return existing.unionByName(appended)
+    log_table = KeptLog(spark, table_path or f"{run}/fetch_log")
+    log_table.append(payload_log_rows(read_table(spark, root, "daily_payloads"), load_time), run_id or run.rsplit("/", 1)[-1])
+    return read_table(spark, root, "fetch_log").unionByName(log_table.rows().drop("entry", "run"))
+
+
+def payload_log_rows(payloads: DataFrame, load_time, parsed: DataFrame | None = None) -> DataFrame:
+    """One log row for each payload, named by its id."""
+    return audits.load_log_rows(quotes.payload_valid_counts(payloads, parsed), load_time, F.col("payload_id").cast("string").alias("entry"))
 
 
 def _quoted_stocks(payloads: DataFrame) -> DataFrame:
@@ -191,37 +185,51 @@ def _quoted_stocks(payloads: DataFrame) -> DataFrame:
     ).select("stock_code", "v.stock_name", "v.market")
 
 
-def register_new_stocks(spark: SparkSession, root: str, as_of="2026-05-15", out: str | None = None) -> DataFrame:
-    """Append stocks seen in the quote feeds but missing from the master; existing ones never change."""
+def register_new_stocks(spark: SparkSession, root: str, as_of="2026-05-15", load_time=DEFAULT_LOAD_TIME,
+                        out: str | None = None, table_path: str | None = None) -> DataFrame:
+    """Append stocks seen in the quote feeds but missing from the master; existing ones never change.
+
+    The master is kept at ``table_path``, by default in the run folder, and starts from the ``listed_stocks``
+    below ``root``.  Returns the stocks that this run added.
+    """
     run = out or new_run_dir(spark, "register_new_stocks")
+    master = KeptTable(spark, table_path or f"{run}/listed_stocks", "listed_stocks")
+    master.start(read_table(spark, root, "listed_stocks"))
     seen = _quoted_stocks(read_table(spark, root, "daily_payloads"))
-    new = merge.register_new_stocks(read_table(spark, root, "listed_stocks"), seen, _date(as_of))
-    append_table(new, f"{run}/listed_stocks_new")
-    return _read_back(spark, f"{run}/listed_stocks_new", ["stock_code", "stock_name", "market", "list_date"])
+    write_table(merge.register_new_stocks(master.current(), seen, _date(as_of)), f"{run}/listed_stocks_new")
+    new = spark.read.parquet(f"{run}/listed_stocks_new")
+    master.append(_master_rows(new, load_time), new_load())
+    return new.select("stock_code", "stock_name", "market", "list_date")
+
+
+def _master_rows(new: DataFrame, load_time) -> DataFrame:
+    """New stocks as rows of the master: names without surrounding white space, no industry yet."""
+    return new.select(
+        "stock_code", F.regexp_replace("stock_name", r"(?U)^\s+|\s+$", "").alias("stock_name"), "market",
+        F.lit(None).cast("string").alias("industry"), "list_date", F.lit(load_time).cast("timestamp_ntz").alias("created_at"),
+    )
 
 
 def refresh_stock_master(spark: SparkSession, root: str, as_of="2026-05-15", load_time=DEFAULT_LOAD_TIME,
                          out: str | None = None, table_path: str | None = None) -> DataFrame:
     """Add newly quoted stocks to the master, then fill industries from the revenue feed.
 
-    With ``table_path`` the master grows there from run to run, starting from the
+    With ``table_path`` the master is kept there from run to run, starting from the
     ``listed_stocks`` below ``root``.  Returns the whole master; ``is_new`` and
     ``industry_changed`` mark what this run did.
     """
     run = out or new_run_dir(spark, "refresh_stock_master")
-    kept = VersionedTable(spark, table_path) if table_path else None
-    master = kept.current() if kept else None
-    master = (read_table(spark, root, "listed_stocks") if master is None else master).select(*schema_of("listed_stocks").names)
-    new = merge.register_new_stocks(master, _quoted_stocks(read_table(spark, root, "daily_payloads")), _date(as_of)).select(
-        "stock_code", F.regexp_replace("stock_name", r"(?U)^\s+|\s+$", "").alias("stock_name"), "market",
-        F.lit(None).cast("string").alias("industry"), "list_date", F.lit(load_time).cast("timestamp_ntz").alias("created_at"),
-    )
+    kept = KeptTable(spark, table_path, "listed_stocks") if table_path else None
+    if kept:
+        kept.start(read_table(spark, root, "listed_stocks"))
+    master = kept.current() if kept else read_table(spark, root, "listed_stocks")
+    new = _master_rows(merge.register_new_stocks(master, _quoted_stocks(read_table(spark, root, "daily_payloads")), _date(as_of)), load_time)
     grown = master.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     feed = revenue.feed_industries(read_table(spark, root, "revenue_files"), "TSE")
     write_table(merge.sync_stock_industry(grown, feed).withColumnRenamed("changed", "industry_changed"), f"{run}/listed_stocks")
     result = spark.read.parquet(f"{run}/listed_stocks")
     if kept:
-        kept.commit(result.drop("is_new", "industry_changed"), _new_version())
+        kept.replace(result.drop("is_new", "industry_changed"), new_load())
     added, changed = result.agg(F.count_if("is_new"), F.count_if("industry_changed")).first()
     log.info("refresh_stock_master: %d stocks added, %d industries changed", added, changed)
     return result
@@ -285,9 +293,9 @@ def load_quarterly_filings(spark: SparkSession, root: str, out: str | None = Non
     run = out or new_run_dir(spark, "load_quarterly_filings")
     files = read_table(spark, root, "quarterly_files")
     write_table(quarterly.quarterly_rejects(files), f"{run}/quarterly_quarantine")
-    batch = quarterly.quarterly_filings(files)
+    batch = quarterly.quarterly_filings(files).withColumn("source", F.lit("filing"))
     keys = ["stock_code", "year", "quarter"]
-    stored = _merge_table(spark, "quarterly_profit", batch, keys, quarterly.QUARTERLY_COLUMNS[3:], run, table_path)
+    stored = _merge_table(spark, "quarterly_profit", batch, keys, [*quarterly.QUARTERLY_COLUMNS[3:], "source"], run, table_path)
     return stored.select(*quarterly.QUARTERLY_COLUMNS)
 
 
@@ -296,32 +304,50 @@ def backfill_quarterly_statements(spark: SparkSession, root: str, revenue_scale:
     """Statement payloads -> quarterly rows merged into quarterly profit, leaving stock_name alone."""
     run = out or new_run_dir(spark, "backfill_quarterly_statements")
     payloads = read_table(spark, root, "statement_payloads")
-    rows = statements.statement_rows(payloads, revenue_scale)
+    rows = statements.statement_rows(payloads, revenue_scale).withColumn("source", F.lit("statement"))
     keys = ["stock_code", "year", "quarter"]
-    updates = ["revenue", "gross_margin", "operating_margin", "pretax_margin", "aftertax_margin", "eps"]
+    updates = ["revenue", "gross_margin", "operating_margin", "pretax_margin", "aftertax_margin", "eps", "source"]
     stored = _merge_table(spark, "quarterly_profit", rows.drop("stock_name"), keys, updates, run, table_path)
     result = stored.select(*quarterly.QUARTERLY_COLUMNS)
     write_table(statements.statement_load_summary(payloads, result), f"{run}/load_summary")
     return result
 
 
+def consolidate_quarterly_profit(spark: SparkSession, root: str, out: str | None = None, table_path: str | None = None) -> DataFrame:
+    """The quarterly profit table from both of its sources: filings first, then statements merged over them.
+
+    ``source`` says which of the two supplied a row's figures.  With ``table_path`` the table is kept there from run to run.
+    """
+    run = out or new_run_dir(spark, "consolidate_quarterly_profit")
+    path = table_path or f"{run}/quarterly_profit"
+    load_quarterly_filings(spark, root, f"{run}/filings", path)
+    backfill_quarterly_statements(spark, root, out=f"{run}/statements", table_path=path)
+    return KeptTable(spark, path, "quarterly_profit").current()
+
+
 # ---- index bars ---------------------------------------------------------
 
 def load_index_bars(spark: SparkSession, root: str, cutoff="2025-12-31", end_date="2026-05-15",
-                    out: str | None = None) -> DataFrame:
-    """Build the stored index bars up to ``cutoff``, then append only bars newer than each watermark."""
+                    out: str | None = None, table_path: str | None = None) -> DataFrame:
+    """Append the index bars newer than each symbol's latest stored one.
+
+    The table is kept at ``table_path``, by default in the run folder, and starts with the bars up to ``cutoff``.
+    """
     run = out or new_run_dir(spark, "load_index_bars")
-    history = idx.with_row_position(read_table(spark, root, "index_history"))
-    cleaned = idx.clean_index_history(history)
-    path = f"{run}/us_index_kline"
-    write_table(idx.first_per_key(cleaned.where(F.col("trade_date") <= _date(cutoff))), path)
-    stored = spark.read.parquet(path)
-    new = idx.index_increment(cleaned, stored, end_date)
-    write_table(new, f"{run}/staged_increment")
-    staged = spark.read.parquet(f"{run}/staged_increment")
-    append_table(staged, path)
-    write_table(staged.groupBy("symbol").agg(F.count(F.lit(1)).alias("inserted")), f"{run}/inserted_per_symbol")
-    return _read_back(spark, path, idx.INDEX_BAR_COLUMNS)
+    table = KeptTable(spark, table_path or f"{run}/us_index_kline", "us_index_kline")
+    inserted = append_index_bars(table, read_table(spark, root, "index_history"), cutoff, end_date, new_load(), f"{run}/staged_increment")
+    write_table(inserted.groupBy("symbol").agg(F.count(F.lit(1)).alias("inserted")), f"{run}/inserted_per_symbol")
+    return table.current().select(*idx.INDEX_BAR_COLUMNS)
+
+
+def append_index_bars(table: KeptTable, history: DataFrame, cutoff, end_date, load: int, staged: str) -> DataFrame:
+    """Append newer index bars to a kept table, and return them."""
+    cleaned = idx.clean_index_history(idx.with_row_position(history))
+    table.start(idx.first_per_key(cleaned.where(F.col("trade_date") <= _date(cutoff))))
+    write_table(idx.index_increment(cleaned, table.current(), end_date), staged)
+    new = table.spark.read.parquet(staged)
+    table.append(new, load)
+    return new
 
 
 # ---- sectors ------------------------------------------------------------
@@ -395,35 +421,35 @@ def top50_history(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 def publish_daily_top50(spark: SparkSession, root: str, trade_date="2026-03-31", ranking_path: str | None = None,
                         out: str | None = None) -> DataFrame:
-    """Rank one day and replace that day's (day, category) slices of the stored ranking.
+    """Rank one day and replace that day in the kept ranking.
 
-    An empty ranking still clears its slice; other days are unchanged.  The
-    stored ranking is read from ``ranking_path`` when given (else it starts empty).
+    An empty ranking still clears the day; other days are neither read nor written.  The
+    ranking is kept at ``ranking_path``, by default in the run folder.
     """
     run = out or new_run_dir(spark, "publish_daily_top50")
     bars = read_table(spark, root, "price_bars")
-    day = movers.resolve_ranking_day(bars, _date(trade_date))
-    new = movers.daily_top50(bars, read_table(spark, root, "listed_stocks"), trade_date)
-    write_table(new, f"{run}/new_slices")
+    day = spark.range(1).select(movers.resolve_ranking_day(bars, _date(trade_date))).first()[0]
+    write_table(movers.daily_top50(bars, read_table(spark, root, "listed_stocks"), trade_date), f"{run}/new_slices")
     new = spark.read.parquet(f"{run}/new_slices").select(*RANK_COLUMNS)
-    target = (spark.read.schema(schema_of("daily_top50")).parquet(ranking_path) if ranking_path
-              else empty_table(spark, "daily_top50"))
-    requested = spark.range(1).select(day.alias("trade_date")).withColumn(
-        "category", F.explode(F.array(*[F.lit(c) for c in movers.CATEGORIES]))
-    )
-    replaced = merge.replace_slices(target, new, requested, ["trade_date", "category"])
-    write_table(replaced.transform(lambda d: spread_for_write(d, "trade_date")), f"{run}/daily_top50", ["trade_date"])
+    KeptTable(spark, ranking_path or f"{run}/daily_top50", "daily_top50").replace(new, new_load(), F.col("part") == str(day))
     return new
 
 
+def refresh_kept_rankings(ranking: KeptTable, before: DataFrame, after: DataFrame, stocks: DataFrame, start, load: int, staged: str) -> DataFrame:
+    """Recompute the kept ranking from the day ``start`` on, and return those days' rankings."""
+    write_table(movers.refresh_rankings(before, after, stocks, start=F.lit(start).cast("date")), staged)
+    refreshed = ranking.spark.read.parquet(staged).select(*RANK_COLUMNS)
+    if start is not None:
+        ranking.replace(refreshed, load, F.col("part") >= str(start))
+    return refreshed
+
+
 def refresh_rankings_after_corrections(spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIME,
                                        ranking_path: str | None = None, out: str | None = None) -> DataFrame:
     """Merge landed quotes into the bars, then recompute rankings from the earliest affected day.
 
-    The stored ranking (read from ``ranking_path``, or derived from the bars as
-    they stood before the merge) keeps every day before the earliest change;
-    only later days are replaced, and the new ranking table is written to the
-    run folder partitioned by day.
+    The ranking is kept at ``ranking_path``, by default in the run folder, and starts as the ranking of the bars before the
+    merge.  Days before the earliest change are neither read nor written.
     """
     run = out or new_run_dir(spark, "refresh_rankings_after_corrections")
     stocks = read_table(spark, root, "listed_stocks")
@@ -435,11 +461,7 @@ def refresh_rankings_after_corrections(spark: SparkSession, root: str, load_time
                 f"{run}/daily_kline", ["month"])
     after = spark.read.parquet(f"{run}/daily_kline").select(*BAR_COLUMNS)
     batch = quotes.latest_per_key(parsed.where(F.col("reason").isNull()), BAR_KEYS, BAR_MEASURES).select(*BAR_KEYS, *BAR_MEASURES)
-    start = movers.earliest_batch_change(before, batch)
-    write_table(movers.refresh_rankings(before, after, stocks, start=start), f"{run}/refreshed")
-    refreshed = spark.read.parquet(f"{run}/refreshed").select(*RANK_COLUMNS)
-    stored = (spark.read.schema(schema_of("daily_top50")).parquet(ranking_path) if ranking_path
-              else movers.top50_history(before, stocks)).select(*RANK_COLUMNS)
-    kept = stored.where(F.coalesce(F.col("trade_date") < start, F.lit(True)))
-    write_table(kept.unionByName(refreshed).transform(lambda d: spread_for_write(d, "trade_date")), f"{run}/daily_top50", ["trade_date"])
-    return refreshed
+    start = spark.range(1).select(movers.earliest_batch_change(before, batch)).first()[0]
+    ranking = KeptTable(spark, ranking_path or f"{run}/daily_top50", "daily_top50")
+    ranking.start(movers.top50_history(before, stocks))
+    return refresh_kept_rankings(ranking, before, after, stocks, start, new_load(), f"{run}/refreshed")

@@ -2,16 +2,13 @@
 
 Payload files are read with a file ``readStream`` as they land; each
 micro-batch is parsed with the same rules as the batch load and merged into
-the bars table.  Late days are never discarded (there is no watermark): a
+the kept bars table.  Late days are never discarded (there is no watermark): a
 payload for an old day merges like any other.
 
-Order independence: every stored bar remembers the arrival order
-``(landed_at, payload_id, position)`` of the row that set it, and a batch row
-replaces a stored bar only when it arrived later.  The final table therefore
-equals the batch load over all payloads, whatever the batch boundaries.
-Exactly once: progress is in the stream checkpoint and each batch commits one
-table version (see :mod:`marketlake.streaming.versions`), so a restart neither
-reloads nor skips a payload.
+Every stored bar remembers the landed row that set it, and only a row that landed
+later replaces it.  The final table therefore equals the batch load over all payloads,
+whatever the batch boundaries, and a batch that runs again after a failure changes
+nothing that it has already written.  Progress is in the stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -19,59 +16,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import merge
-from marketlake.plans.loads import BAR_COLUMNS, BAR_KEYS, BAR_MEASURES, DEFAULT_LOAD_TIME, sector_prefix
+from marketlake.plans.kept import KeptTable
+from marketlake.plans.loads import BAR_COLUMNS, DEFAULT_LOAD_TIME, merge_kept_quotes, with_arrival
 from marketlake.plans.store import new_run_dir
 from marketlake.sources import quotes
-from marketlake.streaming.versions import PartitionVersions
 from marketlake.tables import read_table, schema_of, stream_path
 
-ORDER = [f"__ord_{c}" for c in quotes.ORDER_COLUMNS]
-
-
-def apply_payload_batch(current: DataFrame, payloads: DataFrame, load_time=DEFAULT_LOAD_TIME) -> DataFrame:
-    """Merge one batch of landed payloads into bars that carry their arrival order.
-
-    Returns the full new contents of the months the batch touches.
-    """
-    valid = quotes.valid_quotes(payloads)
-    rows = quotes.latest_per_key(valid, BAR_KEYS, BAR_MEASURES)
-    t_order = F.struct(*[merge.target_col(c) for c in ORDER])
-    b_order = F.struct(*[merge.batch_col(c) for c in ORDER])
-    later = merge.target_col(ORDER[0]).isNull() | (b_order > t_order)
-    merged, _ = merge.merge_touched_partitions(
-        current, rows, BAR_KEYS, BAR_MEASURES + ORDER, F.trunc("trade_date", "month"),
-        insert_defaults={
-            "sector_code": sector_prefix(F.col("stock_code")),
-            "created_at": F.lit(load_time).cast("timestamp_ntz"),
-        },
-        replace_when=later,
-    )
-    return merged
-
-
-def with_arrival_columns(bars: DataFrame) -> DataFrame:
-    """Stored bars plus empty arrival-order columns (any landed row supersedes them)."""
-    types = {"__ord_landed_at": "timestamp_ntz", "__ord_payload_id": "bigint", "__ord_position": "int"}
-    return bars.select(*BAR_COLUMNS, *[F.lit(None).cast(types[c]).alias(c) for c in ORDER])
-
-
-STORED_SCHEMA = (
-    "stock_code string, trade_date date, open decimal(10,2), high decimal(10,2), low decimal(10,2), "
-    "close decimal(10,2), volume bigint, sector_code string, created_at timestamp_ntz, "
-    "__ord_landed_at timestamp_ntz, __ord_payload_id bigint, __ord_position int, month string"
-)
-
-
-def _month(col: str = "trade_date"):
-    return F.date_format(F.col(col), "yyyy-MM")
-
 
 def run_quote_stream(
     spark: SparkSession,
     source: str,
     base_bars: DataFrame,
-    table_root: str,
+    table_path: str,
     checkpoint: str,
     *,
     load_time=DEFAULT_LOAD_TIME,
@@ -79,30 +35,18 @@ def run_quote_stream(
 ) -> DataFrame:
     """Process every payload file of ``source``, one file or a folder of them, and stop; returns the bars table.
 
-    The bars table is partitioned by month; each micro-batch reads and
-    rewrites only the months its payloads touch.
+    Each micro-batch reads only the months that its payloads touch and appends only the bars that it changes.
     """
-    table = PartitionVersions(spark, table_root, STORED_SCHEMA, "month")
-    if not table.has_versions():
-        base = with_arrival_columns(base_bars).withColumn("month", _month())
-        months = [r["month"] for r in base.select("month").distinct().collect()]
-        table.replace(base, 0, months)
+    table = KeptTable(spark, table_path, "daily_kline")
+    table.start(with_arrival(base_bars))
     reader = spark.readStream.schema(schema_of("daily_payloads"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source).where(F.col("feed").isin(*quotes.QUOTE_FEEDS))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if table.committed(version):
-            return
-        # The months a batch touches are few (bounded by the days it covers).
-        months = [r["month"] for r in batch.select(_month().alias("month")).distinct().collect()]
-        if not months:
-            return  # no quote payloads in this batch: the table is unchanged
-        current = table.current(months).drop("month")
-        merged = apply_payload_batch(current, batch, load_time).withColumn("month", _month())
-        table.replace(merged, version, months)
+        staged = f"{new_run_dir(spark, 'quote_stream')}/batch"
+        merge_kept_quotes(table, quotes.valid_quotes(batch), batch_id + 1, load_time, staged)
 
     query = (
         stream.writeStream.foreachBatch(apply)

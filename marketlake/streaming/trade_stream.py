@@ -1,102 +1,86 @@
 """Streaming jobs over executed trades: one-minute bars and activity sessions.
 
 Both read the trade files with a file ``readStream``; no watermark is set,
-because no trade may be dropped for arriving late.  Neither keeps streaming
-state: each job keeps its own trade store partitioned by month and drops
-repeated deliveries against it (a copy is an identical row, so it lies in the
-same month as the original; the check reads only the batch's months).
-
-* Minute bars: each batch's new trades become partial bars that keep their
-  first and last ordering keys; they are folded into the stored bars of the
-  days they touch (an associative merge), and only those days are rewritten.
-* Sessions: only sessions within one gap of the new trades can change, so
-  those are recomputed from the stored trades in their time range and
-  replace the old ones.
-
-Every sink commits through a commit log, so a replayed batch writes nothing
-twice and an interrupted attempt is never read.
+because no trade may be dropped for arriving late.  Each micro-batch
+
+1. appends the trades not seen before to a store, by month (a repeated delivery is an
+   identical row, so only the batch's months are searched for it);
+2. sums its own new trades up into partial bars or partial sessions and appends those.
+
+Partial results combine in any order, so the current bars or sessions are one
+aggregate over them; no batch reads or rewrites what others have made.  A batch that runs again
+after a failure finds its trades stored, adds those that are missing, and appends equal partial rows,
+which count once.  Progress is in the stream's checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.cells import clean_cell
 from marketlake.operators import trades as trade_ops
 from marketlake.plans.store import new_run_dir
-from marketlake.streaming.versions import AppendLog, PartitionVersions, VersionedTable
 from marketlake.tables import schema_of, stream_path
 
 MINUTE_BAR_COLUMNS = ["symbol", "minute_start", "open", "high", "low", "close", "volume", "trades"]
 SESSION_COLUMNS = ["symbol", "session_start", "session_end", "trades", "volume"]
 
+STORE_SCHEMA = (
+    "trade_id bigint, symbol string, traded_at timestamp_ntz, price decimal(10,2), quantity int, batch_id bigint, trade_month date"
+)
+PARTIAL_BARS_SCHEMA = (
+    "symbol string, minute_start timestamp_ntz, first_key decimal(38,0), last_key decimal(38,0), "
+    "open decimal(10,2), high decimal(10,2), low decimal(10,2), close decimal(10,2), volume bigint, trades bigint, batch_id bigint"
+)
+SESSIONS_SCHEMA = (
+    "symbol string, session_start timestamp_ntz, session_end timestamp_ntz, trades bigint, volume bigint, batch_id bigint"
+)
 
-def _raw_trade_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
-    """Trades as their files arrive; ``source`` is one file or a folder of part files."""
-    reader = spark.readStream.schema(schema_of("stock_trades"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source).withColumn("symbol", clean_cell(F.col("symbol")))
 
+def _appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
-TRADE_STORE_SCHEMA = (
-    "trade_id bigint, symbol string, traded_at timestamp_ntz, quantity int, batch_id bigint, trade_month date"
-)
 
+def store_new_trades(spark: SparkSession, path: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Append the trades of a micro-batch that no earlier delivery brought; returns all that this batch has stored."""
+    months = [r[0] for r in batch.select(F.trunc("traded_at", "month")).distinct().collect()]
+    rows = batch.distinct().withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "trade_month": F.trunc("traded_at", "month")})
+    seen = _appended(spark, path, STORE_SCHEMA).where(F.col("trade_month").isin(months)).select("trade_id")
+    rows.join(seen, "trade_id", "left_anti").write.mode("append").partitionBy("trade_month", "batch_id").parquet(path)
+    return _appended(spark, path, STORE_SCHEMA).where((F.col("batch_id") == batch_id) & F.col("trade_month").isin(months))
 
-MINUTE_STORED_SCHEMA = (
-    "symbol string, minute_start timestamp_ntz, first_key decimal(38,0), last_key decimal(38,0), "
-    "open decimal(10,2), high decimal(10,2), low decimal(10,2), close decimal(10,2), volume bigint, "
-    "trades bigint, day string"
-)
-TRADE_ROWS_SCHEMA = (
-    "trade_id bigint, symbol string, traded_at timestamp_ntz, price decimal(10,2), quantity int, "
-    "batch_id bigint, trade_month date"
-)
 
+def run_trade_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, summarise: Callable[[DataFrame], DataFrame],
+                     schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the trades of ``source``, one file or a folder of them, and return the partial rows of all batches."""
+    reader = spark.readStream.schema(schema_of("stock_trades"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    trades = reader.parquet(source).select("trade_id", clean_cell(F.col("symbol")).alias("symbol"), "traded_at", "price", "quantity")
 
-def _store_new_trades(spark: SparkSession, store: AppendLog, batch: DataFrame, batch_id: int, columns: list[str]) -> DataFrame:
-    """Append the batch's first deliveries to the month-partitioned store; return them.
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        partial = summarise(store_new_trades(spark, f"{out_dir}/trades", batch, batch_id))
+        partial.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{out_dir}/partial")
 
-    A repeated delivery is an identical row, so it lies in the same month as
-    its original: duplicates are removed within the batch and against the
-    stored rows of the batch's months only.
-    """
-    if not store.committed(batch_id):
-        rows = batch.distinct().withColumn("trade_month", F.trunc("traded_at", "month"))
-        months = [r["trade_month"] for r in rows.select("trade_month").distinct().collect()]
-        seen = store.read().where(F.col("trade_month").isin(months)).select("trade_id")
-        fresh = rows.join(seen, "trade_id", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        store.append(fresh.select(*columns), batch_id, partition_by=["trade_month"], values=len(months))
-    return store.read().where(F.col("batch_id") == batch_id)
+    query = trades.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return _appended(spark, f"{out_dir}/partial", schema).distinct().drop("batch_id")
 
 
 def run_minute_bars(spark: SparkSession, source: str, out_dir: str, checkpoint: str, *,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    trades = _raw_trade_stream(spark, source, max_files_per_trigger).select(
-        "trade_id", "symbol", "traded_at", "price", "quantity"
+    partial = run_trade_stream(
+        spark, source, out_dir, checkpoint, lambda new: trade_ops.partial_minute_bars(new.where(F.col("quantity").isNotNull())),
+        PARTIAL_BARS_SCHEMA, max_files_per_trigger,
     )
-    store = AppendLog(spark, f"{out_dir}/trades", TRADE_ROWS_SCHEMA)
-    bars = PartitionVersions(spark, f"{out_dir}/bars", MINUTE_STORED_SCHEMA, "day")
-    store_cols = [c.split()[0] for c in TRADE_ROWS_SCHEMA.split(", ")]
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if bars.committed(version):
-            return
-        fresh = _store_new_trades(spark, store, batch, batch_id, store_cols).where(F.col("quantity").isNotNull())
-        partial = trade_ops.partial_minute_bars(fresh).withColumn("day", F.date_format("minute_start", "yyyy-MM-dd"))
-        days = [r["day"] for r in partial.select("day").distinct().collect()]
-        if not days:
-            return
-        existing = bars.current(days).drop("day")
-        merged = trade_ops.combine_minute_bars(existing.unionByName(partial.drop("day")))
-        bars.replace(merged.withColumn("day", F.date_format("minute_start", "yyyy-MM-dd")), version, days)
-
-    q = trades.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    return bars.current().select(*MINUTE_BAR_COLUMNS)
+    return trade_ops.combine_minute_bars(partial).select(*MINUTE_BAR_COLUMNS)
 
 
 def intraday_minute_bars_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -105,61 +89,13 @@ def intraday_minute_bars_stream(spark: SparkSession, root: str, out: str | None
     return run_minute_bars(spark, stream_path(root, "stock_trades"), f"{run}/minute_bars", f"{run}/checkpoint")
 
 
-def refresh_sessions(current: DataFrame | None, stored_trades: DataFrame, new_trades: DataFrame,
-                     gap: str = trade_ops.SESSION_GAP) -> DataFrame:
-    """Sessions after ``new_trades`` joined ``stored_trades`` (which already include them).
-
-    Only sessions of touched symbols lying within one gap of the new trades'
-    time span can change; trades in the combined span are re-sessionised and
-    replace those sessions, the rest are kept as they are.
-    """
-    gap_c = F.expr(gap)
-    span = new_trades.groupBy("symbol").agg(F.min("traded_at").alias("lo"), F.max("traded_at").alias("hi"))
-    if current is None:
-        affected = current_kept = None
-        bounds = span
-    else:
-        c = current.join(span, "symbol", "left")
-        hit = F.col("lo").isNotNull() & (F.col("session_end") >= F.col("lo") - gap_c) & (F.col("session_start") <= F.col("hi") + gap_c)
-        affected = c.where(hit).groupBy("symbol").agg(F.min("session_start").alias("a"), F.max("session_end").alias("b"))
-        current_kept = c.where(~F.coalesce(hit, F.lit(False))).select(*SESSION_COLUMNS)
-        bounds = span.join(affected, "symbol", "left").select(
-            "symbol", F.least("lo", "a").alias("lo"), F.greatest("hi", "b").alias("hi")
-        )
-    # The store is partitioned by month: the overall span of the bounds
-    # (two values from a table with one row per touched symbol) prunes the read.
-    span = bounds.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).collect()[0]
-    if span["lo"] is not None and "trade_month" in stored_trades.columns:
-        first_month = span["lo"].date().replace(day=1)
-        stored_trades = stored_trades.where(F.col("trade_month").between(first_month, span["hi"].date()))
-    in_range = stored_trades.join(bounds, "symbol").where(F.col("traded_at").between(F.col("lo"), F.col("hi")))
-    fresh = trade_ops.activity_sessions(in_range.select("trade_id", "symbol", "traded_at", "quantity"), gap)
-    fresh = fresh.select(*SESSION_COLUMNS)
-    return fresh if current_kept is None else current_kept.unionByName(fresh)
-
-
 def run_sessions(spark: SparkSession, source: str, out_dir: str, checkpoint: str, *,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    trades = _raw_trade_stream(spark, source, max_files_per_trigger).select(
-        "trade_id", "symbol", "traded_at", "quantity"
+    partial = run_trade_stream(
+        spark, source, out_dir, checkpoint, lambda new: trade_ops.activity_sessions(new).select(*SESSION_COLUMNS),
+        SESSIONS_SCHEMA, max_files_per_trigger,
     )
-    store = AppendLog(spark, f"{out_dir}/trades", TRADE_STORE_SCHEMA)
-    sessions = VersionedTable(spark, f"{out_dir}/sessions")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if sessions.committed(version):
-            return
-        new = _store_new_trades(spark, store, batch, batch_id, [c.split()[0] for c in TRADE_STORE_SCHEMA.split(", ")])
-        stored = store.read()
-        sessions.commit(refresh_sessions(sessions.current(), stored, new), version)
-
-    q = trades.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    current = sessions.current()
-    if current is None:
-        return spark.createDataFrame([], "symbol string, session_start timestamp_ntz, session_end timestamp_ntz, trades bigint, volume bigint")
-    return current.select(*SESSION_COLUMNS)
+    return trade_ops.combine_sessions(partial).select(*SESSION_COLUMNS)
 
 
 def trade_activity_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

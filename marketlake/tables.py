@@ -50,6 +50,8 @@ SCHEMAS: dict[str, str] = {
 
 # Schemas of the tables the jobs derive and store.
 DERIVED_SCHEMAS: dict[str, str] = {
+    # Daily bars with the landed row that set them; none for bars older than the feeds.
+    "daily_kline": SCHEMAS["price_bars"] + ", landed_at timestamp_ntz, payload_id bigint, position int",
     "institutional_investors": (
         "stock_code string, trade_date date, foreign_buy bigint, trust_buy bigint, "
         "dealer_buy bigint, total bigint"
@@ -72,7 +74,7 @@ DERIVED_SCHEMAS: dict[str, str] = {
     "quarterly_profit": (
         "stock_code string, year int, quarter string, stock_name string, revenue decimal(20,2), "
         "gross_margin decimal(10,2), operating_margin decimal(10,2), pretax_margin decimal(10,2), "
-        "aftertax_margin decimal(10,2), eps decimal(10,2)"
+        "aftertax_margin decimal(10,2), eps decimal(10,2), source string"
     ),
     "us_index_kline": (
         "symbol string, trade_date date, open decimal(10,2), high decimal(10,2), "

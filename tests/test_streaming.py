@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from marketlake.operators import trades as trade_ops
+from marketlake.plans import loads
+from marketlake.plans.kept import KeptTable
 from marketlake.plans.loads import BAR_COLUMNS, merge_quotes
 from marketlake.streaming import quote_stream, trade_stream
 from marketlake.tables import read_table
@@ -55,25 +57,37 @@ def test_minute_bars_and_sessions_stream_equal_batch(spark, sf001, tmp_path):
     assert sorted(sessions.collect()) == sorted(trade_ops.activity_sessions(trades).select(*trade_stream.SESSION_COLUMNS).collect())
 
 
-def test_in_place_load_rewrites_only_touched_months(spark, sf01, tmp_path):
-    from marketlake.plans import loads
-
-    base = read_table(spark, sf01, "price_bars")
+def test_kept_bars_grow_only_in_touched_months(spark, sf01, tmp_path):
     table_path = str(tmp_path / "bars")
-    table = loads.bars_table(spark, table_path)
-    seeded = base.select(*BAR_COLUMNS, F.date_format("trade_date", "yyyy-MM").alias("month"))
-    months = [r.month for r in seeded.select("month").distinct().collect()]
-    table.replace(seeded, 0, months)
-    data = tmp_path / "bars" / "data"
-    untouched_before = {p.name: sorted(x.name for x in p.iterdir()) for p in data.iterdir() if p.name.startswith("month=2023")}
-    result = loads.load_daily_quotes(spark, sf01, out=str(tmp_path / "run"), table_path=table_path, version=1)
-    expected = merge_quotes(base, read_table(spark, sf01, "daily_payloads")).select(*BAR_COLUMNS)
-    assert sorted(result.collect()) == sorted(expected.collect())
-    untouched_after = {p.name: sorted(x.name for x in p.iterdir()) for p in data.iterdir() if p.name.startswith("month=2023")}
-    assert untouched_before == untouched_after
-    # Loading the same payloads again as the same version changes nothing.
-    again = loads.load_daily_quotes(spark, sf01, out=str(tmp_path / "run2"), table_path=table_path, version=1)
-    assert sorted(again.collect()) == sorted(expected.collect())
+    base, payloads = read_table(spark, sf01, "price_bars"), read_table(spark, sf01, "daily_payloads")
+    table = KeptTable(spark, table_path, "daily_kline")
+    table.start(loads.with_arrival(base))
+
+    def files():
+        return {part.name: sorted(f.name for f in part.iterdir()) for part in (tmp_path / "bars").iterdir() if part.is_dir()}
+
+    before = files()
+    result = loads.load_daily_quotes(spark, sf01, table_path=table_path)
+    expected = sorted(merge_quotes(base, payloads).select(*BAR_COLUMNS).collect())
+    assert sorted(result.collect()) == expected
+    after = files()
+    assert all(set(names) <= set(after[part]) for part, names in before.items())
+    months = {f"part={r[0]:%Y-%m}" for r in payloads.select("trade_date").distinct().collect()}
+    assert {part for part in after if after[part] != before.get(part)} <= months
+    # The same payloads again change no bar.
+    assert sorted(loads.load_daily_quotes(spark, sf01, table_path=table_path).collect()) == expected
+    assert files() == after
+
+
+def test_a_repeated_batch_counts_once(spark, sf001, tmp_path):
+    """What a sink has written before a failure stays, and the batch runs again."""
+    trades = read_table(spark, sf001, "stock_trades").select("trade_id", F.trim("symbol").alias("symbol"), "traded_at", "price", "quantity")
+    store = str(tmp_path / "trades")
+    trade_stream.store_new_trades(spark, store, trades.where("trade_id % 3 = 0"), 0)
+    again = trade_stream.store_new_trades(spark, store, trades.where("trade_id % 3 < 2"), 0)
+    assert again.count() == trades.where("trade_id % 3 < 2").distinct().count()
+    later = trade_stream.store_new_trades(spark, store, trades, 1)
+    assert later.count() == trades.where("trade_id % 3 = 2").distinct().count()
 
 
 def test_daily_pipeline_runs_every_step(spark, sf01, tmp_path):
