@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, or a bare fraction.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# A signed integer.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# A signed whole number; feeds sometimes write one with a fraction of zeros.
+INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 # A stock code: exactly four ASCII digits.
 STOCK_CODE_PATTERN = r"^[0-9]{4}$"
 # Cell values that stand for "no value".
@@ -52,7 +52,7 @@ def parse_long(cleaned: Column, *, missing_as_zero: bool = True):
     """Return ``(value, malformed)`` for a cleaned integer cell; missing -> 0 or NULL."""
     text = F.regexp_replace(cleaned, ",", "")
     ok = text.rlike(INTEGER_PATTERN)
-    parsed = (text).try_cast("bigint")
+    parsed = F.substring_index(text, ".", 1).try_cast("bigint")
     missing_value = F.lit(0).cast("bigint") if missing_as_zero else F.lit(None).cast("bigint")
     value = F.when(is_missing(cleaned) | cleaned.isNull(), missing_value).when(ok, parsed)
     malformed = cleaned.isNotNull() & ~is_missing(cleaned) & (~ok | parsed.isNull())

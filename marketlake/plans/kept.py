@@ -28,7 +28,7 @@ KEPT_TABLES: dict[str, tuple[list[str], str]] = {
     "daily_kline": (["stock_code", "trade_date"], _BY_MONTH),
     "institutional_investors": (["stock_code", "trade_date"], _BY_MONTH),
     "sector_kline": (["sector_code", "trade_date"], _BY_MONTH),
-    "daily_top50": (["trade_date", "category", "rank"], "string(trade_date)"),
+    "daily_top50": (["trade_date", "category", "rank"], _BY_MONTH),
     "us_index_kline": (["symbol", "trade_date"], "'all'"),
     "monthly_revenue": (["stock_code", "year_month"], "year_month"),
     "quarterly_profit": (["stock_code", "year", "quarter"], "concat(year, quarter)"),
@@ -54,7 +54,7 @@ class KeptTable:
         self.values = [c for c in self.schema.names if c not in self.keys]
 
     def history(self, within: Column | None = None) -> DataFrame:
-        """Every change so far with its ``load`` and ``change``; ``within`` is a condition on the partition, ``part``."""
+        """Every change so far with its ``load`` and ``change``; ``within`` is a condition on the partition, ``part``, and on keys."""
         schema = StructType([*self.schema, *StructType.fromDDL("load bigint, change string, part string")])
         try:
             rows = self.spark.read.schema(schema).parquet(self.path)
@@ -101,7 +101,7 @@ class KeptTable:
             self._write(merged.where("change is not null"), load)
 
     def replace(self, rows: DataFrame, load: int, within: Column | None = None) -> None:
-        """Make ``rows`` the whole contents of the partitions ``within``, or of the table; what they lack is removed."""
+        """Make ``rows`` the whole contents of what is ``within``, or of the table; what they lack is removed."""
         was = self.current(within).select(*self.keys, F.struct(*self.values).alias("was"))
         now = rows.select(*self.keys, F.struct(*self.values).alias("now")).dropDuplicates(self.keys)
         change = (

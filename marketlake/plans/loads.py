@@ -170,9 +170,10 @@ def load_audit_log(spark: SparkSession, root: str, load_time=DEFAULT_LOAD_TIME,
     return read_table(spark, root, "fetch_log").unionByName(log_table.rows().drop("entry", "run"))
 
 
-def payload_log_rows(payloads: DataFrame, load_time, parsed: DataFrame | None = None) -> DataFrame:
+def payload_log_rows(payloads: DataFrame, load_time, parsed: DataFrame | None = None, flows: DataFrame | None = None) -> DataFrame:
     """One log row for each payload, named by its id."""
-    return audits.load_log_rows(quotes.payload_valid_counts(payloads, parsed), load_time, F.col("payload_id").cast("string").alias("entry"))
+    counts = quotes.payload_valid_counts(payloads, parsed, flows)
+    return audits.load_log_rows(counts, load_time, F.col("payload_id").cast("string").alias("entry"))
 
 
 def _quoted_stocks(payloads: DataFrame) -> DataFrame:
@@ -431,16 +432,18 @@ def publish_daily_top50(spark: SparkSession, root: str, trade_date="2026-03-31",
     day = spark.range(1).select(movers.resolve_ranking_day(bars, _date(trade_date))).first()[0]
     write_table(movers.daily_top50(bars, read_table(spark, root, "listed_stocks"), trade_date), f"{run}/new_slices")
     new = spark.read.parquet(f"{run}/new_slices").select(*RANK_COLUMNS)
-    KeptTable(spark, ranking_path or f"{run}/daily_top50", "daily_top50").replace(new, new_load(), F.col("part") == str(day))
+    KeptTable(spark, ranking_path or f"{run}/daily_top50", "daily_top50").replace(
+        new, new_load(), (F.col("part") == f"{day:%Y-%m}") & (F.col("trade_date") == F.lit(day))
+    )
     return new
 
 
-def refresh_kept_rankings(ranking: KeptTable, before: DataFrame, after: DataFrame, stocks: DataFrame, start, load: int, staged: str) -> DataFrame:
+def refresh_kept_rankings(ranking: KeptTable, bars: DataFrame, stocks: DataFrame, start, load: int, staged: str) -> DataFrame:
     """Recompute the kept ranking from the day ``start`` on, and return those days' rankings."""
-    write_table(movers.refresh_rankings(before, after, stocks, start=F.lit(start).cast("date")), staged)
+    write_table(movers.refresh_rankings(bars, bars, stocks, start=F.lit(start).cast("date")), staged)
     refreshed = ranking.spark.read.parquet(staged).select(*RANK_COLUMNS)
     if start is not None:
-        ranking.replace(refreshed, load, F.col("part") >= str(start))
+        ranking.replace(refreshed, load, (F.col("part") >= f"{start:%Y-%m}") & (F.col("trade_date") >= F.lit(start)))
     return refreshed
 
 
@@ -464,4 +467,4 @@ def refresh_rankings_after_corrections(spark: SparkSession, root: str, load_time
     start = spark.range(1).select(movers.earliest_batch_change(before, batch)).first()[0]
     ranking = KeptTable(spark, ranking_path or f"{run}/daily_top50", "daily_top50")
     ranking.start(movers.top50_history(before, stocks))
-    return refresh_kept_rankings(ranking, before, after, stocks, start, new_load(), f"{run}/refreshed")
+    return refresh_kept_rankings(ranking, after, stocks, start, new_load(), f"{run}/refreshed")

@@ -200,16 +200,14 @@ def landing_summary(payloads: DataFrame) -> DataFrame:
     ).withColumn("late", F.to_date("last_landed_at") > F.col("trade_date"))
 
 
-def payload_valid_counts(payloads: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+def payload_valid_counts(payloads: DataFrame, parsed: DataFrame | None = None, flows: DataFrame | None = None) -> DataFrame:
     """Valid row count per payload (0 for an unusable body), before any merging.
 
-    ``parsed`` holds the validated quote rows if they are already written.
+    ``parsed`` and ``flows`` hold the validated quote and flow rows if they are already written.
     """
-    quotes = valid_quotes(payloads) if parsed is None else parsed.where(F.col("reason").isNull())
-    q = quotes.groupBy("payload_id").agg(F.count(F.lit(1)).alias("n"))
-    i = inst_rows(payloads).where(F.col("reason").isNull()).groupBy("payload_id").agg(F.count(F.lit(1)).alias("n"))
-    counts = q.unionByName(i)
-    return payloads.select("payload_id", "feed", "trade_date").join(counts, "payload_id", "left").select(
+    rows = [validate_quotes(quote_rows(payloads)) if parsed is None else parsed, inst_rows(payloads) if flows is None else flows]
+    q, i = (r.where(F.col("reason").isNull()).groupBy("payload_id").agg(F.count(F.lit(1)).alias("n")) for r in rows)
+    return payloads.select("payload_id", "feed", "trade_date").join(q.unionByName(i), "payload_id", "left").select(
         "payload_id", "feed", "trade_date", F.coalesce("n", F.lit(0)).cast("bigint").alias("records")
     )
 

@@ -36,15 +36,17 @@ def test_tse_codes_and_cells(spark):
         tse_row("2330"), tse_row("0050"), tse_row("00878"), tse_row("AAPL"),
         tse_row("1101", open_="-"), tse_row("1102", open_="--"), tse_row("1103", volume="0"),
         tse_row("1104", close="1,005.00"), tse_row(" 1105 "), ["1106", "short"],
+        tse_row("1107", volume="1,000.0"), tse_row("1108", volume="1,000.5"),
     ])
     df = payloads(spark, [(1, "TSE_ALL", DAY, LANDED, body)])
     valid = {r.stock_code: r for r in quotes.valid_quotes(df).collect()}
-    assert set(valid) == {"2330", "0050", "1101", "1104", "1105"}
+    assert set(valid) == {"2330", "0050", "1101", "1104", "1105", "1107"}
     assert valid["1101"].open is None
+    assert valid["1107"].volume == 1000
     assert valid["1104"].close == Decimal("1005.00")
     rejects = {r.raw_code: r.reason for r in quotes.quote_rejects(df).collect()}
     assert rejects == {"00878": "bad_code", "AAPL": "bad_code", "1102": "bad_number", "1103": "no_volume",
-                       "1106": "short_row"}
+                       "1106": "short_row", "1108": "bad_number"}
 
 
 def test_unusable_bodies_give_no_rows(spark):

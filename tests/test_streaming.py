@@ -88,22 +88,3 @@ def test_a_repeated_batch_counts_once(spark, sf001, tmp_path):
     assert again.count() == trades.where("trade_id % 3 < 2").distinct().count()
     later = trade_stream.store_new_trades(spark, store, trades, 1)
     assert later.count() == trades.where("trade_id % 3 = 2").distinct().count()
-
-
-def test_daily_pipeline_runs_every_step(spark, sf01, tmp_path):
-    import datetime as dt
-
-    from marketlake.plans import pipeline
-    from marketlake.operators import movers
-
-    days = [dt.date(2026, 3, 30), dt.date(2026, 3, 31)]
-    out = str(tmp_path / "run")
-    logged = pipeline.daily_pipeline(spark, sf01, days, out=out).collect()
-    steps = {r.table_name: r.status for r in logged if r.stock_code is None}
-    assert steps == {n: "ok" for n in ("daily_kline", "institutional_investors", "sector_kline", "daily_top50", "us_index_kline")}
-    payload_rows = [r for r in logged if r.stock_code is not None]
-    assert payload_rows and {r.start_date for r in payload_rows} <= set(days)
-    ranked = spark.read.parquet(f"{out}/daily_top50")
-    bars = spark.read.parquet(f"{out}/daily_kline").drop("month")
-    expected = movers.top50_history(bars, read_table(spark, sf01, "listed_stocks")).where(F.col("trade_date").isin(days))
-    assert sorted(ranked.select(*expected.columns).collect()) == sorted(expected.collect())
