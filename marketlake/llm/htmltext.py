@@ -3,7 +3,8 @@
 Every text block of a page passes points for its length and commas to the
 elements around it, fewer the more of it is links.  The element with most points
 is the main container; where no element is marked as the article, whatever else
-around it holds paragraphs and few links is kept with it.  Menus, notices, adverts, forms and the like never take part.
+around it holds paragraphs and few links is kept with it.  Menus, headers (an article's own too), notices, adverts and the like
+never take part, nor do forms, unless one wraps most of the page.
 """
 
 from __future__ import annotations
@@ -19,20 +20,22 @@ from marketlake.llm.words import pieces
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rt rp s samp small span strike strong sub sup time tt u var wbr".split())
 OUTSIDE = set(
-    "aside audio button canvas datalist dialog embed fieldset footer form head header iframe input menu nav noscript "
+    "aside audio button canvas datalist dialog embed fieldset footer head header iframe input menu nav noscript "
     "object optgroup option progress script search select style svg template textarea title video".split()
 )
 WHOLE = {"html", "body", "main", "article"}
 ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 # Words in class names and ids that mark parts around an article.
 PARTS = set(
-    "ad ads adsense advert advertisement advertisements adverts alert banner breadcrumb breadcrumbs comment comments consent "
+    "ad ads adsense advert advertisement advertisements adverts alert banner breadcrumb breadcrumbs comment commentlist comments consent "
     "cookie cookies disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notification "
     "outbrain pager pagination popup promo promoted promotion recommended related reply respond share sharing sidebar signup "
     "social sponsor sponsored subscribe taboola toolbar widget widgets".split()
 )
 # Of these, parts that hold prose of their own, often more than the article.
-PROSE_PARTS = set("comment comments consent cookie cookies disqus gdpr modal newsletter popup reply respond signup subscribe".split())
+PROSE_PARTS = set("comment commentlist comments consent cookie cookies disqus gdpr modal newsletter popup reply respond signup subscribe".split())
+# Stands for a form among the names of parts.
+FORM = "<form>"
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -120,7 +123,7 @@ class Page(HTMLParser):
         def is_part(mark: str) -> bool:
             # Of "x-widget-menu" only "menu" counts where "x-widget" wraps the text.
             rest = mark[max((len(w) for w in wraps if mark.startswith(w)), default=0) :]
-            return bool(PARTS & name_words(rest))
+            return rest.endswith(FORM) or bool(PARTS & name_words(rest))
 
         parts = {m for m in {m for _, holder, _ in self.blocks for m in holder.marks} if is_part(m)}
         self.blocks = [b for b in self.blocks if not parts & b[1].marks]
@@ -150,6 +153,8 @@ class Page(HTMLParser):
             return
         attributes = dict(attrs)
         marks = frozenset() if tag in WHOLE or tag in INLINE else frozenset(n for n in full_names(attributes) if PARTS & name_words(n))
+        if tag == "form":
+            marks |= {f"{len(self.elements)}{FORM}"}
         self.at = Element(tag, self.at, self.at.outside or is_outside(tag, attributes), marks)
         self.elements.append(self.at)
 
@@ -203,7 +208,8 @@ def main_text(html: str) -> str:
     for e in sizes:
         if e not in around and e.parent in around and links[e] < sizes[e] / 2:
             # Sections of one article may be wrapped several times, each on its own.
-            if e.parent is best.parent and e.score >= max(best.score / 5, 5) or not whole and (e in prose or e.tag in LIKE_TEXT):
+            beside = e.parent is best.parent and e.score >= max(best.score / 5, 5)
+            if beside and e.tag == best.tag or not whole and (beside or e in prose or e.tag in LIKE_TEXT):
                 kept.add(e)
     for element in page.elements:  # parents come before their children
         if element.parent in kept:

@@ -184,6 +184,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     ``doc_id`` reachable over links.  Null and blank texts have an empty set and
     link with nothing.  Rows without ``doc_id`` take no part and have no component.
     """
+    # Ids are hashed later on, and the hash of a number depends on its type.
+    documents = documents.select(F.col("doc_id").cast("bigint"), "text")
     profile = profiles(documents, size, percent)
     classes = stored(
         profile.where("doc_id is not null and set_id is not null")

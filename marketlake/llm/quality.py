@@ -8,12 +8,13 @@ bins' entries, so every part of a score can be read off a table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from marketlake.llm.words import SHAPES, byte_shares, ngrams, pieces, words
 
@@ -152,18 +153,21 @@ def train(documents: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> Q
     return fit(measured[order], rows["quality"].to_numpy()[order])
 
 
+def scorer(model: QualityModel) -> Callable[[Column], Column]:
+    """A function from a column of texts to their scores, from 0 to 1, the higher the better.  Only scores come back from Python."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        return pa.array(np.concatenate([np.empty(0), *(model.score(measure(piece.column("text"))) for piece in pieces(batch, "text"))]))
+
+    return score
+
+
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score`` (0 to 1, higher is better) to every row of ``documents``, judged by its whole ``text`` alone.
+    """Add ``score`` to every row of ``documents``, judged by its whole ``text`` alone.
 
     All columns are kept, but an input column named ``score`` is replaced.  Null and
     blank texts are scored like any other.
     """
-    kept = [c for c in documents.columns if c != "score"]
-
-    def run(batches):
-        for batch in batches:
-            for piece in pieces(batch, "text"):
-                yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in kept), pa.array(model.score(measure(piece.column("text"))))], [*kept, "score"])
-
-    schema = ", ".join([*(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in kept), "score double"])
-    return documents.select(*(f"`{c}`" for c in kept)).mapInArrow(run, schema)
+    return documents.withColumn("score", scorer(model)(F.col("text")))

@@ -51,6 +51,11 @@ def test_near_duplicates_equal_brute_force(documents):
     assert found == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_near_duplicates_do_not_depend_on_the_type_of_ids(documents):
+    by_type = [{(r.doc_id, r.component_id) for r in jaccard.near_duplicates(documents.withColumn("doc_id", F.col("doc_id").cast(t)), 3, 90).collect()} for t in ("int", "bigint")]
+    assert by_type[0] == by_type[1]
+
+
 def test_near_duplicates_of_no_rows(documents):
     assert jaccard.near_duplicates(documents.where("false")).collect() == []
 
@@ -113,6 +118,11 @@ def test_bpe_equals_tokenizers():
     ("<div class=content-sidebar-wrap><main><p>Short text.</main><div class=sidebar><p>Side, side, side, side.</div></div>", "Short text."),
     ("<div class='x-widget x-widget-menu'>Menu</div><div class=x-widget><p>One, two, three.<p>Four, five.</div>", "One, two, three.\nFour, five."),
     (f"<div><div>{'<p>' + 'long ' * 100}{'<p>' + 'more ' * 100}</div><div><p>{'last ' * 20}</div><div><a href=x>{'Link ' * 30}</a></div></div>", "\n".join(" ".join([w] * n) for w, n in [("long", 100), ("more", 100), ("last", 20)])),
+    (f"<form><input name=state><div>{'<p>' + 'long, ' * 50}</div><div><label>Name</label><button>Send</button></div></form>", " ".join(["long,"] * 50)),
+    (f"<div>{'<p>' + 'long, ' * 50}</div><form><label>Your name, please</label><input></form>", " ".join(["long,"] * 50)),
+    (f"<div><article><p>{'long ' * 60}</article><ol class=commentlist><li><p>{'I, too, say, ' * 20}</ol></div>", " ".join(["long"] * 60)),
+    (f"<div><div><p>{'long ' * 60}</div><ol class=commentlist><li><p>{'I, too, say, ' * 20}</ol></div>", " ".join(["long"] * 60)),
+    (f"<article><header><h1>Title</h1></header><p>{'long ' * 60}</article>", " ".join(["long"] * 60)),
     (f"<div><section><div>{('<p>' + 'long, ' * 50) * 3}</div></section><section><div><p>The end.</div></section></div>", "\n".join([" ".join(["long,"] * 50)] * 3 + ["The end."])),
 ])
 def test_main_text(html, text):
