@@ -19,14 +19,23 @@ LEAST_QUALITY = 0.3
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model scores below ``LEAST_QUALITY``."""
-    model = quality.train(docs, table(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, model).where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
+    score = quality.scorer(quality.train(docs, table(spark, sf_dir, "labels")))
+    return docs.where(score(F.col("text")) >= LEAST_QUALITY)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates; those without an id stay."""
-    others = jaccard.near_duplicates(docs, size=5, percent=80).where("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of every group of near duplicates, whether or not their ids are missing or repeated.
+
+    Documents are told apart by a hash of id and text, so that only equal rows share one.
+    """
+    row = F.xxhash64("doc_id", "text")
+    found = jaccard.near_duplicates(docs.select(row.alias("doc_id"), "text"), size=5, percent=80)
+    found = found.select(F.col("doc_id").alias("_row"), "component_id")
+    kept = docs.withColumn("_row", row).join(found.where("component_id != _row").select("_row"), "_row", "left_anti")
+    # Equal rows are few, and only they are moved.
+    equal = found.groupBy("_row").count().where("count > 1").select("_row")
+    once = kept.join(equal, "_row", "left_semi").dropDuplicates(["_row", "doc_id", "text"])
+    return kept.join(equal, "_row", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
