@@ -8,10 +8,12 @@ is encoded whole.
 
 from __future__ import annotations
 
+import gc
 import json
 import unicodedata
 from functools import lru_cache
 from itertools import chain
+from threading import Timer
 
 import pyarrow as pa
 import regex
@@ -22,6 +24,7 @@ from marketlake.llm.words import pieces
 CACHED_WORDS = 1 << 18
 CACHED_LENGTH = 64
 NONE = 1 << 62
+IDLE_SECONDS = 3
 
 
 def byte_letters() -> dict[int, str]:
@@ -132,6 +135,30 @@ def vocabulary(definition: str) -> WordBpe:
     return WordBpe(definition)
 
 
+def forget() -> None:
+    """Give the vocabulary's memory back; it is over a hundred megabytes once words are remembered."""
+    vocabulary.cache_clear()
+    gc.collect()
+
+
+class Idle:
+    """Forgets the vocabulary when a worker has had no task for a while, since workers outlive their stage."""
+
+    timer: Timer | None = None
+
+    @classmethod
+    def over(cls) -> None:
+        if cls.timer:
+            cls.timer.cancel()
+
+    @classmethod
+    def begins(cls) -> None:
+        cls.over()
+        cls.timer = Timer(IDLE_SECONDS, forget)
+        cls.timer.daemon = True
+        cls.timer.start()
+
+
 def encode(documents: DataFrame, definition: str) -> DataFrame:
     """Encode every whole ``text`` and decode the ids again.
 
@@ -140,6 +167,7 @@ def encode(documents: DataFrame, definition: str) -> DataFrame:
     """
 
     def run(batches):
+        Idle.over()
         bpe = vocabulary(definition)
         for batch in batches:
             for piece in pieces(batch, "text"):
@@ -148,6 +176,7 @@ def encode(documents: DataFrame, definition: str) -> DataFrame:
                     [piece.column("doc_id").cast(pa.int64()), pa.array(ids, pa.list_(pa.int32())), pa.array([bpe.decode(i) for i in ids], pa.string())],
                     ["doc_id", "ids", "decoded"],
                 )
+        Idle.begins()
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id bigint, ids array<int>, decoded string")
 

@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from marketlake.llm import backoff, bitsliced, bpe, htmltext, jaccard, leaks, licenses, mixing, quality
 
 
+# What Spark sends to a Python worker at once; by default ten thousand rows, however long their texts.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table below ``root``, read in a session whose tasks hold a few megabytes of text at a time."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
