@@ -90,6 +90,30 @@ def job_log_rows(spark, steps, load_time, start_date=None, end_date=None) -> Dat
     return spark.createDataFrame(rows, schema_of("fetch_log"))
 
 
+PROFIT_FIGURES = ["revenue", "gross_margin", "operating_margin", "pretax_margin", "aftertax_margin", "eps"]
+
+
+def quarterly_profit_gaps(bars: DataFrame, profit: DataFrame, requests: DataFrame, first=(2023, "Q1"), last=(2025, "Q4")) -> DataFrame:
+    """The quarters in which a stock traded but some of its profit figures are missing.
+
+    ``profit`` is the consolidated quarterly table; ``requests`` has ``stock_code`` and ``answered`` for
+    each statement request.  Turnover and past requests help to decide what to request next.
+    """
+    quarter = F.concat(F.lit("Q"), F.quarter("trade_date"))
+    traded = bars.groupBy("stock_code", F.year("trade_date").alias("year"), quarter.alias("quarter")).agg(
+        F.coalesce(F.sum(F.col("close") * F.col("volume")), F.lit(0)).cast("decimal(38,2)").alias("turnover")
+    )
+    at = F.struct("year", "quarter")
+    traded = traded.where(at.between(*[F.struct(F.lit(y).alias("year"), F.lit(q).alias("quarter")) for y, q in (first, last)]))
+    missing = sum((F.col(c).isNull().cast("int") for c in PROFIT_FIGURES), F.lit(0))
+    asked = requests.groupBy("stock_code").agg(F.count("*").alias("requests"), F.count_if("answered").alias("answered"))
+    found = traded.join(profit, ["stock_code", "year", "quarter"], "left").withColumn("missing", missing).where("missing > 0")
+    return found.join(asked, "stock_code", "left").select(
+        "stock_code", "year", "quarter", "missing", "source", F.coalesce("requests", F.lit(0)).alias("requests"),
+        F.coalesce("answered", F.lit(0)).alias("answered"), "turnover",
+    )
+
+
 RANKING_CATEGORIES = ("gainer", "loser")
 RANKING_MAX_RANK = 50
 

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import audits, calendar, movers, prices, sectors, trades
+from marketlake.operators import audits, calendar, movers, point_in_time, prices, sectors, trades
+from marketlake.plans import loads
+from marketlake.plans.store import new_run_dir, write_table
 from marketlake.sources import index_bars as idx
-from marketlake.sources import quarterly, quotes, revenue
+from marketlake.sources import quarterly, quotes, revenue, statements
 from marketlake.tables import read_table
 
 AS_OF = "2026-03-31"
@@ -432,3 +434,23 @@ def approx_trade_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def heavy_hitter_symbols(spark: SparkSession, root: str, threshold: float = 0.05) -> DataFrame:
     """Symbols holding at least ``threshold`` of all trades."""
     return trades.heavy_hitter_symbols(_trades(spark, root), threshold)
+
+
+def price_bar_versions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every version of each daily bar with the time it was valid, and return them."""
+    path = f"{out or new_run_dir(spark, 'price_bar_versions')}/price_bar_versions"
+    versions = point_in_time.price_bar_versions(_bars(spark, root), quotes.valid_quotes(read_table(spark, root, "daily_payloads")))
+    return spark.read.parquet(write_table(versions, path))
+
+
+def point_in_time_fundamentals(spark: SparkSession, root: str) -> DataFrame:
+    """Every bar with the newest revenue and quarterly figures that had landed before its day."""
+    revenue_rows = revenue.valid_revenue_rows(read_table(spark, root, "revenue_files"), None)
+    filings = quarterly.validate_quarterly(quarterly.quarterly_lines(read_table(spark, root, "quarterly_files"))).where("reason is null")
+    return point_in_time.point_in_time_fundamentals(_bars(spark, root), revenue_rows, filings, revenue.FILE_ORDER)
+
+
+def quarterly_profit_gaps(spark: SparkSession, root: str, first=(2023, "Q1"), last=(2025, "Q4")) -> DataFrame:
+    """Quarters of traded stocks whose profit figures are missing or incomplete."""
+    requests = statements.statement_requests(read_table(spark, root, "statement_payloads"))
+    return audits.quarterly_profit_gaps(_bars(spark, root), loads.consolidate_quarterly_profit(spark, root), requests, first, last)

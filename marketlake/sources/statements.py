@@ -40,6 +40,13 @@ def statement_items(payloads: DataFrame) -> DataFrame:
     ).where(F.col("type").isin(*ITEM_TYPES) & F.col("stmt_date").isNotNull())
 
 
+def statement_requests(payloads: DataFrame) -> DataFrame:
+    """Each statement request with whether its answer holds any item."""
+    decoded = payloads.select("stock_code", F.from_json("body", STATEMENT_BODY).alias("doc"))
+    held = (F.col("doc.status") == OK_STATUS) & (F.size("doc.data") > 0)
+    return decoded.select("stock_code", F.coalesce(held, F.lit(False)).alias("answered"))
+
+
 def statement_rows(payloads: DataFrame, revenue_scale: int = 1) -> DataFrame:
     """One quarterly profit row per (stock_code, year, quarter) from statement payloads.
 
