@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import audits, calendar, movers, point_in_time, prices, sectors, trades
+from marketlake.operators import audits, calendar, indicators, movers, point_in_time, prices, profit, research, sectors, trades
 from marketlake.plans import loads
 from marketlake.plans.store import new_run_dir, write_table
 from marketlake.sources import index_bars as idx
@@ -454,3 +454,37 @@ def quarterly_profit_gaps(spark: SparkSession, root: str, first=(2023, "Q1"), la
     """Quarters of traded stocks whose profit figures are missing or incomplete."""
     requests = statements.statement_requests(read_table(spark, root, "statement_payloads"))
     return audits.quarterly_profit_gaps(_bars(spark, root), loads.consolidate_quarterly_profit(spark, root), requests, first, last)
+
+
+# ---- research -----------------------------------------------------------
+
+def technical_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """MACD, stochastic K and D, and relative strength for every stock and day."""
+    return indicators.technical_indicators(_bars(spark, root))
+
+
+def momentum_backtest(spark: SparkSession, root: str, lookback: int = 6, groups: int = 10) -> DataFrame:
+    """Next month's mean return of stocks grouped by their past return."""
+    return research.momentum_backtest(stock_monthly_bars(spark, root), lookback, groups)
+
+
+def stock_screener(spark: SparkSession, root: str, as_of=FEED_AS_OF) -> DataFrame:
+    """One row of price, value, growth and flow figures per registered stock."""
+    return research.stock_screener(
+        _stocks(spark, root), _bars(spark, root), eps_trailing_four(spark, root), monthly_revenue(spark, root), institutional_recent(spark, root, as_of)
+    )
+
+
+def stock_feature_table(spark: SparkSession, root: str, horizon: int = 5, out: str | None = None) -> DataFrame:
+    """Write one wide row of features per stock and day, with the following return as target, and return the table."""
+    path = f"{out or new_run_dir(spark, 'stock_feature_table')}/stock_feature_table"
+    features = research.stock_feature_table(
+        daily_change(spark, root), moving_averages(spark, root), rolling_volatility(spark, root), sector_relative_strength(spark, root),
+        stock_vs_index_change(spark, root), institutional_flows(spark, root), point_in_time_fundamentals(spark, root), horizon,
+    )
+    return spark.read.parquet(write_table(features, path))
+
+
+def trading_profit(spark: SparkSession, root: str) -> DataFrame:
+    """Realised profit and open position per symbol and day, first in, first out."""
+    return profit.trading_profit(_trades(spark, root))

@@ -1,13 +1,13 @@
-"""Streaming jobs over executed trades: one-minute bars and activity sessions.
+"""Streaming jobs over executed trades: one-minute bars, activity sessions and price alerts.
 
-Both read the trade files with a file ``readStream``; no watermark is set,
+All read the trade files with a file ``readStream``; no watermark is set,
 because no trade may be dropped for arriving late.  Each micro-batch
 
 1. appends the trades not seen before to a store, by month (a repeated delivery is an
    identical row, so only the batch's months are searched for it);
-2. sums its own new trades up into partial bars or partial sessions and appends those.
+2. sums its own new trades up into partial bars, sessions or alerts and appends those.
 
-Partial results combine in any order, so the current bars or sessions are one
+Partial results combine in any order, so the current bars, sessions or alerts are one
 aggregate over them; no batch reads or rewrites what others have made.  A batch that runs again
 after a failure finds its trades stored, adds those that are missing, and appends equal partial rows,
 which count once.  Progress is in the stream's checkpoint.
@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.cells import clean_cell
-from marketlake.operators import trades as trade_ops
+from marketlake.operators import alerts, trades as trade_ops
 from marketlake.plans.store import new_run_dir
-from marketlake.tables import schema_of, stream_path
+from marketlake.tables import read_table, schema_of, stream_path
 
 MINUTE_BAR_COLUMNS = ["symbol", "minute_start", "open", "high", "low", "close", "volume", "trades"]
 SESSION_COLUMNS = ["symbol", "session_start", "session_end", "trades", "volume"]
@@ -39,6 +39,10 @@ PARTIAL_BARS_SCHEMA = (
 SESSIONS_SCHEMA = (
     "symbol string, session_start timestamp_ntz, session_end timestamp_ntz, trades bigint, volume bigint, batch_id bigint"
 )
+ALERTS_SCHEMA = (
+    "symbol string, trade_date date, direction string, order_key decimal(38,0), alerted_at timestamp_ntz, "
+    "price decimal(10,2), prev_close decimal(10,2), change_pct decimal(20,2), batch_id bigint"
+)
 
 
 def _appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -102,3 +106,18 @@ def trade_activity_sessions(spark: SparkSession, root: str, out: str | None = No
     """Stream the trades under ``root`` into activity sessions and return the final sessions."""
     run = out or new_run_dir(spark, "trade_activity_sessions")
     return run_sessions(spark, stream_path(root, "stock_trades"), f"{run}/sessions", f"{run}/checkpoint")
+
+
+def run_alerts(spark: SparkSession, source: str, bars: DataFrame, out_dir: str, checkpoint: str, threshold: float = 5, *,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    partial = run_trade_stream(
+        spark, source, out_dir, checkpoint, lambda new: alerts.first_moves(new, bars, threshold), ALERTS_SCHEMA, max_files_per_trigger
+    )
+    return alerts.earliest_alerts(partial).select(*alerts.ALERT_COLUMNS)
+
+
+def price_move_alerts(spark: SparkSession, root: str, threshold: float = 5, out: str | None = None) -> DataFrame:
+    """Stream the trades under ``root`` and return one alert per stock, day and direction of a large move."""
+    run = out or new_run_dir(spark, "price_move_alerts")
+    bars = read_table(spark, root, "price_bars")
+    return run_alerts(spark, stream_path(root, "stock_trades"), bars, f"{run}/alerts", f"{run}/checkpoint", threshold)

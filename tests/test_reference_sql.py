@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlake.operators import audits, calendar, movers, prices, sectors, trades
+from marketlake.operators import audits, calendar, movers, prices, research, sectors, trades
 from marketlake.plans import loads
 from marketlake.plans import queries as q
 from marketlake.sources import quotes
@@ -55,6 +55,7 @@ CASES = {
     "trade_bar_reconciliation": (q.trade_bar_reconciliation, trades.TRADE_BAR_RECONCILIATION_SQL, False),
     "trade_activity_sessions": (trade_stream.trade_activity_sessions, trades.TRADE_ACTIVITY_SESSIONS_SQL, False),
     "intraday_minute_bars_stream": (trade_stream.intraday_minute_bars_stream, trades.INTRADAY_MINUTE_BARS_SQL, False),
+    "momentum_backtest": (q.momentum_backtest, research.MOMENTUM_BACKTEST_SQL, False),
     "constraint_violations": (q.constraint_violations, audits.CONSTRAINT_VIOLATIONS_SQL, False),
     "fetch_status": (q.fetch_status, audits.FETCH_STATUS_SQL, False),
     "landing_summary": (q.landing_summary, quotes.LANDING_SUMMARY_SQL, False),
