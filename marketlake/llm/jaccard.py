@@ -174,6 +174,25 @@ def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
     return met.where(F.col("common") >= F.least(F.lit(COMMON), F.ceil(percent * F.least("n", "m") / 100))).select("g", "h")
 
 
+def _first_may_link(percent: int):
+    """Whether two similar enough groups can have this shingle as the first that they share.
+
+    All that they share then lies at or behind it in both orders.
+    """
+    room = F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j"))
+    return (100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & ((100 + percent) * room >= percent * (F.col("n") + F.col("m")))
+
+
+def _with_common(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
+    """Those of the group pairs ``(g, h, n, m)`` whose prefixes share as many shingles as a link needs."""
+    ends = pairs.select(F.col("g").alias("group_id")).union(pairs.select("h")).distinct()
+    held = entries.join(ends, "group_id", "left_semi").groupBy("group_id").agg(F.collect_list("shingle").alias("held"))
+    both = pairs.join(held.toDF("g", "of_g"), "g").join(held.toDF("h", "of_h"), "h")
+    # Shingles are shortened hashes, so one may stand twice in a prefix; this counts it as often.
+    common = F.size("of_g") - F.size(F.array_except("of_g", "of_h"))
+    return both.where(common >= F.least(F.lit(COMMON), F.ceil(percent * F.least("n", "m") / 100))).select("g", "h")
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` in a hundred.
 
@@ -213,12 +232,14 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     placed = classes.join(roots.toDF("set_id", "root"), "set_id", "left").select("group_id", "set_id", F.coalesce("root", "set_id").alias("root"))
     placed = stored(placed, "placed")
     spread = placed.groupBy("group_id").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    entry = shared.join(spread, "group_id").select("shingle", "pos", "before", "n_shingles", "group_id", "low", "high")
+    # Behind these places no shingle is the first that two similar groups share.
+    entry = shared.where(100 * (F.col("n_shingles") - F.col("pos")) >= percent * F.col("n_shingles")).join(spread, "group_id").select("shingle", "pos", "n_shingles", "group_id", "low", "high")
     mixed = entry.groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l != h").select("shingle")
     entry = entry.join(mixed, "shingle", "left_semi")
-    x, y = entry.toDF("shingle", "i", "r", "n", "g", "low", "high"), entry.toDF("shingle", "j", "q", "m", "h", "low_h", "high_h")
+    x, y = entry.toDF("shingle", "i", "n", "g", "low", "high"), entry.toDF("shingle", "j", "m", "h", "low_h", "high_h")
     apart = F.expr("g < h and not (low = high and low_h = high_h and low = low_h)")
-    apart_groups = _candidates(x.join(y, "shingle").where(apart & _may_link(percent)), percent)
+    meetings = x.join(y, "shingle").where(apart & _first_may_link(percent)).select("g", "h", "n", "m").distinct()
+    apart_groups = _with_common(stored(meetings, "meetings"), shared, percent)
     apart_groups = apart_groups.union(spread.where("low != high").select("group_id", "group_id"))
     left, right = placed.toDF("g", "a", "root_a"), placed.toDF("h", "b", "root_b")
     late = _linked(documents, classes, apart_groups.join(left, "g").join(right, "h").where("root_a != root_b").select("a", "b"), size, percent)
