@@ -1,10 +1,10 @@
 """Stupid-backoff scores of documents under an n-gram model of the whole corpus.
 
-The n-gram count table is partitioned by hash.  Documents are taken in blocks;
-each block's distinct n-grams are sent to the table's partitions with their
-counts, summed over all blocks, and what the other blocks hold is joined back to the
-block that asked, where they are looked up for every word and added up per document.  A
-common n-gram is one row per block, however often it occurs.
+Documents are taken in blocks, and each block's distinct n-grams become rows with
+their counts.  These rows are partitioned by the n-gram's hash and summed to the
+corpus's count table, which is joined back to them; what a block learns of its
+n-grams is then looked up for every word and added up per document.  A common
+n-gram is one row per block, however often it occurs.
 """
 
 from __future__ import annotations
@@ -19,22 +19,7 @@ from marketlake.llm.mixing import word_count
 from marketlake.llm.words import mix, ngrams, words
 
 BLOCK_BYTES = 16 << 20
-BYTES = pa.list_(pa.binary())
-
-
-def packed(values: np.ndarray) -> list[bytes]:
-    """Whole numbers as eight byte strings, lowest bytes first, each compressed on its own; one of zeros is empty."""
-    places = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return [pa.compress(place.tobytes(), "zstd", asbytes=True) if place.any() else b"" for place in places]
-
-
-def unpacked(places: list[bytes], count: int) -> np.ndarray:
-    """The ``count`` numbers that ``packed`` was given."""
-    values = np.zeros((count, 8), np.uint8)
-    for i, place in enumerate(places):
-        if place:
-            values[:, i] = np.frombuffer(pa.decompress(place, count, "zstd"), np.uint8)
-    return values.view("<u8").ravel()
+BATCH_ROWS = 1 << 17
 
 
 class BlockGrams:
@@ -59,11 +44,14 @@ class BlockGrams:
             self.starts.append(self.starts[-1] + len(each))
         self.keys, self.counts = np.concatenate(keys), np.concatenate(counts)
 
-    def parts(self, count: int) -> np.ndarray:
-        """Where each of ``count`` equal ranges of hashes starts among the keys of each length, then the end."""
-        edges = np.array([(p << 64) // count for p in range(count)], np.uint64)
-        found = [start + np.searchsorted(self.keys[start:stop], edges) for start, stop in zip(self.starts, self.starts[1:])]
-        return np.append(np.concatenate(found), len(self.keys))
+    def totals(self, keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The whole corpus's count of each n-gram, from what other blocks hold of those in ``keys``."""
+        order = np.argsort(keys)
+        keys, totals = keys[order], self.counts.astype(np.int64)
+        if len(keys):
+            at = np.minimum(np.searchsorted(keys, self.keys), len(keys) - 1)
+            totals += np.where(keys[at] == self.keys, others[order][at], 0)
+        return totals
 
     def scores(self, totals: np.ndarray, corpus_words: int, discount: float) -> np.ndarray:
         """Each document's log score, counting only what other documents hold."""
@@ -103,41 +91,24 @@ def score_documents(documents: DataFrame, order: int = 3, discount: float = 0.4)
     rows = documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text")), F.sum(word_count(F.col("text")))).first()
     blocks, corpus_words = max(1, -(-(size[0] or 0) // BLOCK_BYTES)), size[1] or 0
-    blocked = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
+    # Rows without an id, or with the same one, are told apart by their texts.
+    blocked = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
 
-    def ask(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def explode(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = BlockGrams(pa.Table.from_batches(batches)["text"].combine_chunks(), order)
-        edges = grams.parts(blocks)
-        held = np.flatnonzero(np.diff(edges))
-        # Sorted keys are close to each other: their steps take fewer bytes.
-        keys = [packed(np.diff(grams.keys[edges[p] : edges[p + 1]], prepend=np.uint64(0))) for p in held]
-        counts = [packed(grams.counts[edges[p] : edges[p + 1]]) for p in held]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(held, pa.int32()), pa.array([key[0].as_py()] * len(held), pa.int32()), pa.array(np.diff(edges)[held], pa.int32()), pa.array(keys, BYTES), pa.array(counts, BYTES)],
-            ["part", "block", "size", "keys", "counts"],
-        )
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = pa.Table.from_batches(batches)
-        sizes = asked["size"].to_pylist()
-        keys = np.concatenate([np.cumsum(unpacked(k.as_py(), n), dtype=np.uint64) for k, n in zip(asked["keys"], sizes)])
-        counts = np.concatenate([unpacked(c.as_py(), n) for c, n in zip(asked["counts"], sizes)]).astype(np.int64)
-        _, at = np.unique(keys, return_inverse=True)
-        others = np.bincount(at, counts).astype(np.int64)[at] - counts
-        split = [packed(o) for o in np.split(others, np.cumsum(sizes)[:-1])]
-        yield pa.RecordBatch.from_arrays(
-            [*(asked[c].combine_chunks() for c in ("block", "part", "size")), pa.array(split, BYTES)], ["block", "part", "size", "others"]
-        )
+        for start in range(0, len(grams.keys), BATCH_ROWS):
+            keys, counts = (pa.array(a[start : start + BATCH_ROWS].view(np.int64)) for a in (grams.keys, grams.counts))
+            yield pa.RecordBatch.from_arrays([keys, pa.repeat(key[0].cast(pa.int32()), len(keys)), counts], ["gram", "block", "own"])
 
     def look_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
         grams = BlockGrams(texts["text"].combine_chunks(), order)
-        answers = answers.sort_by("part")
-        others = [unpacked(o.as_py(), n) for o, n in zip(answers["others"], answers["size"].to_pylist())]
-        totals = grams.counts + np.concatenate([np.empty(0, np.uint64), *others]).astype(np.int64)
+        totals = grams.totals(answers["gram"].to_numpy().view(np.uint64), answers["others"].to_numpy())
         scores = grams.scores(totals, corpus_words, discount)
         return pa.table({"doc_id": texts["doc_id"], "n_words": np.diff(grams.bounds).astype(np.int64), "log_score": scores})
 
-    asked = blocked.groupBy("block").applyInArrow(ask, "part int, block int, size int, keys array<binary>, counts array<binary>")
-    answers = asked.groupBy("part").applyInArrow(add, "block int, part int, size int, others array<binary>")
+    grams = blocked.groupBy("block").applyInArrow(explode, "gram bigint, block int, own bigint").repartition("gram")
+    # An n-gram of one block only has nothing to tell it.
+    counts = grams.groupBy("gram").agg(F.sum("own").alias("total"), F.count("block").alias("blocks")).where("blocks > 1")
+    answers = grams.join(counts, "gram").select("block", "gram", (F.col("total") - F.col("own")).alias("others"))
     scored = blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(look_up, "doc_id bigint, n_words bigint, log_score double")
     return scored.withColumn("perplexity", F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))))
