@@ -22,36 +22,66 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "SPDX-License-Identifier: Apache-2.0",
+        "Apache License Version 2.0, January 2004",
+        "Apache 2.0 license",
     ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Use of this source code is governed by a BSD-style license",
         "SPDX-License-Identifier: BSD-3-Clause",
         "Released under the BSD License",
+        "BSD 2-Clause License",
+        "BSD 3-Clause License",
+        "BSD licensed",
     ],
     "cc": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License",
         "Licensed under CC BY 4.0",
         "Licensed under CC BY-SA 4.0",
         "Licensed under CC BY-NC 4.0",
+        "Creative Commons Attribution-ShareAlike License",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     ],
+    "epl": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Eclipse Public License - v 2.0",
+        "SPDX-License-Identifier: EPL-2.0",
+    ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
         "SPDX-License-Identifier: GPL-3.0-or-later",
         "Licensed under the GNU Lesser General Public License, version 2.1",
         "Released under the GNU Affero General Public License",
+        "GNU General Public License Version 3, 29 June 2007",
+        "GNU General Public License Version 2, June 1991",
+        "Licensed under GPL version 2 or later",
+    ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Licensed under the ISC License",
+        "ISC licensed",
+        "SPDX-License-Identifier: ISC",
     ],
     "mit": [
         "Released under the MIT License",
         "Licensed under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
         "SPDX-License-Identifier: MIT",
+        "MIT licensed",
     ],
     "mpl": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
         "SPDX-License-Identifier: MPL-2.0",
+        "Mozilla Public License 2.0",
+    ],
+    "public": [
+        "This is free and unencumbered software released into the public domain",
+        "CC0 1.0 Universal",
+        "The author has dedicated this work to the public domain",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+        "SPDX-License-Identifier: CC0-1.0",
+        "SPDX-License-Identifier: Unlicense",
     ],
     "reserved": ["All rights reserved", "Copyright. All rights reserved", "Unauthorized copying of this file is strictly prohibited"],
 }
@@ -134,7 +164,7 @@ def fit(others: list[str], rounds: int = 300, rate: float = 2.0) -> LicenseModel
             for text in (notice, f"{notice} and more", " ".join(words[: max(4, 2 * len(words) // 3)]), f"see file {notice} for details"):
                 texts.append(text)
                 labels.append(family)
-    unlike = ["the driver has a license", "permission to enter was granted", "a licensed doctor", "general public transport, version 2", "all rights of way", "under the", "version 2.0 of the program", "released under pressure", "source code and binary forms"]
+    unlike = ["the driver has a license", "permission to enter was granted", "a licensed doctor", "general public transport, version 2", "all rights of way", "under the", "version 2.0 of the program", "released under pressure", "the eclipse was public", "free and open to the public", "universal rules", "a mit student", "any purpose with or without a fee", "source code and binary forms"]
     texts += unlike * 4 + others
     labels += [len(FAMILIES)] * (len(texts) - len(labels))
     rows = [np.concatenate([p.words, p.pairs]) for p in (Passages(pa.array([t.replace("\n", " ")])) for t in texts)]
@@ -165,13 +195,13 @@ def fit(others: list[str], rounds: int = 300, rate: float = 2.0) -> LicenseModel
     return LicenseModel(full, bias, min(np.geomspace(0.1, 3, 30), key=loss))
 
 
-def train(documents: DataFrame, most_passages: int = 2000) -> LicenseModel:
-    """Train against passages of ``documents``: the first words of at most ``most_passages`` texts, one for each range of hashes.
+def train(documents: DataFrame, most_passages: int = 2000, passage_chars: int = 300) -> LicenseModel:
+    """Train against passages of ``documents``: the first ``passage_chars`` of at most ``most_passages`` texts, one for each range of hashes.
 
     Texts with words used in notices may hold one and are left out of the training, not of the search.
     """
-    said = F.lower(F.substring("text", 1, 300))
-    rows = documents.select(said.alias("said")).where("said is not null and not said rlike 'licen|copyright|rights|permi|redistrib|spdx|unauthori'")
+    said = F.lower(F.substring("text", 1, passage_chars))
+    rows = documents.select(said.alias("said")).where("said is not null and not said rlike 'licen|copyright|rights|permi|redistrib|spdx|unauthori|public domain|waive'")
     hashed_text = F.xxhash64("said")
     picked = rows.groupBy(F.pmod(hashed_text, F.lit(most_passages))).agg(F.min_by("said", hashed_text).alias("said")).collect()
     # The order in which rows arrive must not change the model.

@@ -179,6 +179,65 @@ def test_wrapped_licenses_are_found_once(spark):
     assert all(rows[r.doc_id][1][r.start :].startswith(r.passage) for r in found)
 
 
+# Known notices in their usual surroundings, with made-up names.
+USUAL_NOTICES = [
+    ("isc", "Copyright 2020 A. Nobody\n\nPermission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+    ("public", "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it."),
+    ("public", "CC0 1.0 Universal\n\nStatement of Purpose"),
+    ("epl", "Eclipse Public License - v 2.0\n\nTHE ACCOMPANYING PROGRAM IS PROVIDED"),
+    ("bsd", "BSD 2-Clause License\n\nCopyright (c) 2020, A. Nobody"),
+    ("mit", "The tool is small. MIT licensed."),
+    ("gpl", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n"),
+    ("apache", "                                 Apache License\n                           Version 2.0, January 2004\n"),
+    ("mit", "This library is distributed and released under the terms of the MIT License, see below."),
+    ("apache", "The code here is licensed under the Apache License, Version 2.0 as of last year."),
+    ("gpl", "You may share it: this work is licensed under version 3 of the GNU General Public License."),
+    ("mit", "You can use this project under the terms of the MIT license."),
+    ("apache", "This project uses the Apache 2.0 license."),
+    ("bsd", "Distributed under the 3-clause BSD license."),
+    ("cc", "Text is available under the Creative Commons Attribution-ShareAlike License."),
+    ("gpl", "It is free software, licensed under GPL version 2 or later."),
+    ("public", "The author has dedicated this work to the public domain."),
+    ("mpl", "Covered by the Mozilla Public License 2.0."),
+]
+# Made-up wording that differs from every notice the classifier learns from.
+REWORDED_NOTICES = [
+    ("mit", "MIT is the license of this package."),
+    ("mit", "All code in this folder falls under the MIT license unless noted."),
+    ("apache", "We publish the source under Apache License 2.0."),
+    ("apache", "License: Apache 2.0"),
+    ("bsd", "You may copy it under a BSD license."),
+    ("gpl", "This package is GPL version 3 software, licensed to everyone."),
+    ("gpl", "The GNU General Public License applies to all files."),
+    ("cc", "Photos: Creative Commons Attribution 4.0"),
+    ("cc", "The text may be reused under CC BY 4.0."),
+    ("isc", "The ISC license covers this module."),
+    ("isc", "ISC licensed, like most of its dependencies."),
+    ("public", "I place this program in the public domain."),
+    ("mpl", "Files are under the Mozilla Public License, version 2.0."),
+    ("epl", "Made available under the Eclipse Public License 2.0."),
+    ("reserved", "(c) 2020 A. Nobody, all rights are reserved."),
+]
+UNLIKE_NOTICES = [
+    "She got her pilot license in June 1991.", "The library is open to the public, with or without a fee.", "He studied at MIT and was licensed as an engineer.",
+    "The eclipse drew a large public.", "Version 2.0 came out in January 2004.", "They waived the fee for all neighboring towns.", "Universal rights were granted to any person.",
+    "The general public may use the software for any purpose.", "Drivers need a licence from the state, renewed every five years.",
+    "Copyright law changed twice in the last century.", "The source of the river is in the mountains; its use is restricted.", "An apache helicopter needs a license to land.", "The permission of the owner is required.",
+]
+
+
+def test_licenses_in_other_wording(spark):
+    """Known notices are all found, two fifths of the reworded ones too, and look-alikes are left alone."""
+    texts = [*USUAL_NOTICES, *REWORDED_NOTICES, *((None, text) for text in UNLIKE_NOTICES)]
+    documents = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id bigint, text string")
+    told = {(r.doc_id, r.family) for r in licenses.find_licenses(documents, licenses.fit(["some other text"] * 20)).collect()}
+    right = [(i, family) in told for i, (family, _) in enumerate(texts)]
+    known, new = len(USUAL_NOTICES), len(REWORDED_NOTICES)
+    assert all(right[:known])
+    assert sum(right[known : known + new]) >= 0.4 * new
+    assert not [i for i, _ in told if i >= known + new]
+
+
 def test_quality_on_held_out_rows(spark, sf01):
     documents, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
     model = quality.train(documents, labels.where("doc_id % 5 != 0"))
