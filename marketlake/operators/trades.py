@@ -71,14 +71,18 @@ def minute_bar_aggregate(t: DataFrame) -> DataFrame:
     )
 
 
-def partial_minute_bars(t: DataFrame) -> DataFrame:
-    """Minute bars that keep their first and last ordering keys, so they can be combined later."""
+def minute_start() -> Column:
+    return F.date_trunc("minute", "traded_at").cast("timestamp_ntz")
+
+
+def partial_minute_bars(t: DataFrame, *more: Column) -> DataFrame:
+    """Bars per ``symbol`` and ``minute_start`` that keep their first and last ordering keys, so they can be combined later."""
     key = time_then_id_key(F.col("traded_at"), F.col("trade_id"))
-    return t.groupBy("symbol", F.date_trunc("minute", "traded_at").cast("timestamp_ntz").alias("minute_start")).agg(
+    return t.groupBy("symbol", "minute_start").agg(
         F.min(key).alias("first_key"), F.max(key).alias("last_key"),
         F.min_by("price", key).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
         F.max_by("price", key).alias("close"),
-        F.sum("quantity").cast("bigint").alias("volume"), F.count(F.lit(1)).alias("trades"),
+        F.sum("quantity").cast("bigint").alias("volume"), F.count(F.lit(1)).alias("trades"), *more,
     )
 
 

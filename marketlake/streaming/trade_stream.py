@@ -1,16 +1,19 @@
 """Streaming jobs over executed trades: one-minute bars, activity sessions and price alerts.
 
 All read the trade files with a file ``readStream``; no watermark is set,
-because no trade may be dropped for arriving late.  Each micro-batch
+because no trade may be dropped for arriving late.  For sessions and alerts, each micro-batch
 
 1. appends the trades not seen before to a store, by month (a repeated delivery is an
    identical row, so only the batch's months are searched for it);
-2. sums its own new trades up into partial bars, sessions or alerts and appends those.
+2. sums its own new trades up into partial sessions or alerts and appends those.
+
+A batch that runs again after a failure finds its trades stored, adds those that are missing, and
+appends equal partial rows, which count once.  Minute bars are nearly as many as the trades, so their
+trades are not stored beside them: each partial bar carries the ids of its trades, and a batch that runs again
+appends bars of those trades only that no stored bar holds.
 
 Partial results combine in any order, so the current bars, sessions or alerts are one
-aggregate over them; no batch reads or rewrites what others have made.  A batch that runs again
-after a failure finds its trades stored, adds those that are missing, and appends equal partial rows,
-which count once.  Progress is in the stream's checkpoint.
+aggregate over them; no batch rewrites what others have made.  Progress is in the stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -34,7 +37,8 @@ STORE_SCHEMA = (
 )
 PARTIAL_BARS_SCHEMA = (
     "symbol string, minute_start timestamp_ntz, first_key decimal(38,0), last_key decimal(38,0), "
-    "open decimal(10,2), high decimal(10,2), low decimal(10,2), close decimal(10,2), volume bigint, trades bigint, batch_id bigint"
+    "open decimal(10,2), high decimal(10,2), low decimal(10,2), close decimal(10,2), volume bigint, trades bigint, "
+    "trade_ids array<bigint>, trade_month date"
 )
 SESSIONS_SCHEMA = (
     "symbol string, session_start timestamp_ntz, session_end timestamp_ntz, trades bigint, volume bigint, batch_id bigint"
@@ -61,29 +65,49 @@ def store_new_trades(spark: SparkSession, path: str, batch: DataFrame, batch_id:
     return _appended(spark, path, STORE_SCHEMA).where((F.col("batch_id") == batch_id) & F.col("trade_month").isin(months))
 
 
-def run_trade_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, summarise: Callable[[DataFrame], DataFrame],
-                     schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the trades of ``source``, one file or a folder of them, and return the partial rows of all batches."""
+def append_new_bars(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    """Append partial bars of those trades of a micro-batch that no stored bar holds."""
+    month = F.trunc("traded_at", "month")
+    months = [r[0] for r in batch.select(month).distinct().collect()]
+    rows = batch.where(F.col("traded_at").isNotNull() & F.col("quantity").isNotNull())
+    stored = _appended(spark, path, PARTIAL_BARS_SCHEMA).where(F.col("trade_month").isin(months))
+    if not stored.isEmpty():
+        rows = rows.join(stored.select(F.explode("trade_ids").alias("trade_id")), "trade_id", "left_anti")
+    # Copies of a trade are in the same minute, so one exchange serves both to drop them and to build the bars.
+    rows = rows.withColumn("minute_start", trade_ops.minute_start()).repartition("symbol", "minute_start").distinct()
+    bars = trade_ops.partial_minute_bars(rows, F.collect_list("trade_id").alias("trade_ids"))
+    bars = bars.withColumn("trade_month", F.trunc("minute_start", "month"))
+    bars.write.mode("append").partitionBy("trade_month").option("compression", "zstd").parquet(path)
+
+
+def _run_trades(spark: SparkSession, source: str, checkpoint: str, sink: Callable[[DataFrame, int], None],
+                max_files_per_trigger: int | None) -> None:
+    """Give the new trades of ``source``, one file or a folder of them, to ``sink`` batch by batch."""
     reader = spark.readStream.schema(schema_of("stock_trades"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     trades = reader.parquet(source).select("trade_id", clean_cell(F.col("symbol")).alias("symbol"), "traded_at", "price", "quantity")
+    trades.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+def run_trade_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, summarise: Callable[[DataFrame], DataFrame],
+                     schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the trades of ``source`` and return the partial rows of all batches."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         partial = summarise(store_new_trades(spark, f"{out_dir}/trades", batch, batch_id))
         partial.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{out_dir}/partial")
 
-    query = trades.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    _run_trades(spark, source, checkpoint, sink, max_files_per_trigger)
     return _appended(spark, f"{out_dir}/partial", schema).distinct().drop("batch_id")
 
 
 def run_minute_bars(spark: SparkSession, source: str, out_dir: str, checkpoint: str, *,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    partial = run_trade_stream(
-        spark, source, out_dir, checkpoint, lambda new: trade_ops.partial_minute_bars(new.where(F.col("quantity").isNotNull())),
-        PARTIAL_BARS_SCHEMA, max_files_per_trigger,
-    )
+    path = f"{out_dir}/partial"
+    _run_trades(spark, source, checkpoint, lambda batch, _: append_new_bars(spark, path, batch), max_files_per_trigger)
+    # Only bars of different batches combine, so summing up before the exchange would widen the rows and save none.
+    partial = _appended(spark, path, PARTIAL_BARS_SCHEMA).drop("trade_ids", "trade_month").repartition("symbol", "minute_start")
     return trade_ops.combine_minute_bars(partial).select(*MINUTE_BAR_COLUMNS)
 
 

@@ -88,3 +88,19 @@ def test_a_repeated_batch_counts_once(spark, sf001, tmp_path):
     assert again.count() == trades.where("trade_id % 3 < 2").distinct().count()
     later = trade_stream.store_new_trades(spark, store, trades, 1)
     assert later.count() == trades.where("trade_id % 3 = 2").distinct().count()
+
+
+def test_bars_hold_each_trade_once_after_a_lost_checkpoint(spark, sf001, tmp_path):
+    """The partial bars are all that is stored, so the trades are written once."""
+    trades = read_table(spark, sf001, "stock_trades")
+    landing, out = str(tmp_path / "landing"), tmp_path / "bars"
+    parts = land_in_parts(trades, "trade_id", 3, str(tmp_path / "parts"))
+    copy_files(spark, parts[:2], landing)
+    trade_stream.run_minute_bars(spark, landing, str(out), str(tmp_path / "first"), max_files_per_trigger=1)
+    copy_files(spark, parts[2:], landing)
+    bars = trade_stream.run_minute_bars(spark, landing, str(out), str(tmp_path / "second"))
+    assert sorted(bars.collect()) == sorted(trade_ops.minute_bars(trades).select(*trade_stream.MINUTE_BAR_COLUMNS).collect())
+    assert [p.name for p in out.iterdir()] == ["partial"]
+    held = spark.read.parquet(str(out / "partial")).select(F.explode("trade_ids").alias("trade_id"))
+    counted = trades.where("quantity is not null").select("trade_id").distinct()
+    assert held.count() == counted.count() == held.join(counted, "trade_id").count()
