@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import defaultdict, deque
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -107,6 +108,14 @@ def test_profit_of_short_sales_within_a_minute(spark):
     assert_same(profit.trading_profit(trades).collect(), expected)
 
 
+def test_profit_exchanges_trades_twice_and_else_only_hours(spark, sf001):
+    result = profit.trading_profit(read_table(spark, sf001, "stock_trades"))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    keys = {re.sub(r"#\d+", "", k) for k in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)}
+    of_trades, of_hours = {"symbol, hour", "symbol, side, hour"}, {"symbol", "symbol, side", "symbol, _groupingexpression"}
+    assert keys == of_trades | of_hours
+
+
 def alerts_by_hand(trades, lines, threshold):
     found = {}
     for t in sorted({(t.symbol.strip(), t.traded_at, t.trade_id, t.price) for t in trades}):
