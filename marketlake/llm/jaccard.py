@@ -186,7 +186,8 @@ def _first_may_link(percent: int):
 def _with_common(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
     """Those of the group pairs ``(g, h, n, m)`` whose prefixes share as many shingles as a link needs."""
     ends = pairs.select(F.col("g").alias("group_id")).union(pairs.select("h")).distinct()
-    held = entries.join(ends, "group_id", "left_semi").groupBy("group_id").agg(F.collect_list("shingle").alias("held"))
+    # Both ends of the pairs look up the same prefixes, which are gathered once.
+    held = stored(entries.join(ends, "group_id", "left_semi").groupBy("group_id").agg(F.collect_list("shingle").alias("held")), "prefixes")
     both = pairs.join(held.toDF("g", "of_g"), "g").join(held.toDF("h", "of_h"), "h")
     # Shingles are shortened hashes, so one may stand twice in a prefix; this counts it as often.
     common = F.size("of_g") - F.size(F.array_except("of_g", "of_h"))
