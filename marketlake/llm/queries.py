@@ -12,6 +12,9 @@ from marketlake.llm import backoff, bitsliced, bpe, htmltext, jaccard, leaks, li
 # What Spark sends to a Python worker at once; by default ten thousand rows, however long their texts.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
+# Whether tables that are partitioned by some of a join's keys are exchanged again by all of them; true by default.
+JOIN_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table below ``root``, read in a session whose tasks hold a few megabytes of text at a time."""
@@ -86,6 +89,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How predictable every document is from all others, by runs of up to three words."""
+    spark.conf.set(JOIN_SETTING, False)
     return backoff.score_documents(table(spark, root, "documents"), order=3)
 
 

@@ -270,6 +270,30 @@ def test_unseen_run_of_seen_pairs_costs_a_discount(spark, tmp_path):
     assert scores[2] == pytest.approx(math.log(1 / 6 * 1 * 0.4 * 1 / 2))
 
 
+def test_runs_of_words_are_exchanged_in_groups(spark, sf01):
+    scored = queries.language_model_scores(spark, str(sf01))
+    n_words = sum(r.n_words for r in scored.select("n_words").toLocalIterator())
+    scored.collect()
+
+    def sent(node):
+        held = node.metrics().get("shuffleRecordsWritten")
+        inside = [node.plan()] if "QueryStage" in node.getClass().getSimpleName() else []
+        below = node.children()
+        return (held.get().value() if held.isDefined() else 0) + sum(map(sent, inside + [below.apply(i) for i in range(below.size())]))
+
+    assert 0 < sent(scored._jdf.queryExecution().executedPlan().executedPlan()) < n_words / 2
+
+
+def test_frequent_runs_and_odd_texts_are_counted_exactly(spark):
+    # Made-up texts: one word very often, none, only white space, characters of several bytes.
+    texts = ["a " * 70_000, "a a b", None, "", " \t", "\u00e9 \u6f22 A", "\u00e9 \u6f22 a"]
+    rows = spark.createDataFrame([*enumerate(texts), (None, "a b")], "doc_id bigint, text string")
+    found = {r.doc_id: r for r in backoff.score_documents(rows, order=1).collect()}
+    assert {i: r.n_words for i, r in found.items()} == {0: 70_000, 1: 3, 2: 0, 3: 0, 4: 0, 5: 3, 6: 3, None: 2}
+    assert found[1].log_score == pytest.approx(2 * math.log(70_003 / 70_008) + math.log(1 / 70_008))
+    assert found[2].log_score == 0 and found[2].perplexity is None
+
+
 def test_urls_meet_the_longest_rule(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x", "block"), ("org", "/x", "allow")], "host string, path string, verdict string")
     rows = ["http://b.A.org/xy?q", "http://a.org/y", "http://za.org/x", "http://a.org", "a.org/x", None]
